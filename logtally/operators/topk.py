@@ -25,3 +25,8 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """The first ``k`` rows overall, numbered from 1 (a distributed take-ordered)."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def by_count() -> list[Column]:
+    """Count descending, then word ascending in code-point order (UTF-8 byte order)."""
+    return [F.desc("count"), F.asc("word")]

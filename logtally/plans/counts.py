@@ -9,13 +9,12 @@ from logtally.functions.text import split_words
 from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, message_words, tokens
 from logtally.operators.sequence import previous_in_partition
-from logtally.operators.topk import top_k, top_k_per_group
+from logtally.operators.topk import by_count, top_k, top_k_per_group
 from logtally.schema import WORD_COUNT_SCHEMA
 from logtally.session import new_work_dir
 from logtally.sinks.tables import write_capped
 from logtally.sources.archive import read_messages
 
-BY_COUNT = [F.desc("count"), F.asc("word")]
 
 
 def word_counts(messages: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words of the log, with their share of all tokens."""
     counts = count_words(message_words(read_messages(spark, tables_dir)), wide=True)
     total = counts.select(F.sum("count")).scalar()
-    ranked = top_k(counts, BY_COUNT, k)
+    ranked = top_k(counts, by_count(), k)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "word", "count", (F.col("count") / total).cast("double").alias("share")
     )
@@ -56,7 +55,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 def top_words_per_topic(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words of each topic."""
     counts = word_count_by_topic(spark, tables_dir)
-    ranked = top_k_per_group(counts, ["topic"], BY_COUNT, k)
+    ranked = top_k_per_group(counts, ["topic"], by_count(), k)
     return ranked.select("topic", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 

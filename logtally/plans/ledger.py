@@ -12,13 +12,12 @@ from logtally.operators.ledger import BATCH_ID, batch_ranges, compact, positions
 from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.ranges import coverage_segments, gaps, range_join
 from logtally.operators.sizing import fits_broadcast
-from logtally.operators.topk import top_k_per_group
+from logtally.operators.topk import by_count, top_k_per_group
 from logtally.functions.text import split_words
 from logtally.schema import LOG_TOPICS, PARTITION_ID
 from logtally.sources.archive import read_ledger, read_messages, table_path
 from logtally.sources.subscription import parse_topics
 
-BY_COUNT = [F.desc("count"), F.asc("word")]
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,5 +206,131 @@ def committed_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_preview(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of every committed batch, in a repeatable order."""
-    ranked = top_k_per_group(ledger_batch_word_count(spark, tables_dir), BATCH_ID, BY_COUNT, k)
+    ranked = top_k_per_group(ledger_batch_word_count(spark, tables_dir), BATCH_ID, by_count(), k)
     return ranked.select(*BATCH_ID, F.col("rank").cast("int").alias("rank"), "word", "count")
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+_POSITIONS = """pos AS (
+  SELECT topic, "partition", until_offset AS next_offset, run_id AS last_run_id, batch_id AS last_batch_id
+  FROM offset_ledger
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition"
+                             ORDER BY until_offset DESC, committed_at DESC, batch_id DESC, run_id DESC) = 1)"""
+
+RESTORE_POSITIONS_SQL = f"""
+WITH {_POSITIONS}
+SELECT * FROM pos
+"""
+
+KAFKA_STARTING_OFFSETS_SQL = f"""
+WITH {_POSITIONS},
+parts AS (SELECT DISTINCT topic, "partition" FROM messages
+          WHERE topic IN ('feed.posts', 'feed.comments', 'support.chat', 'search.queries',
+                          'search.queries.v2', 'ops.alerts'))
+SELECT parts.topic, parts."partition", coalesce(pos.next_offset, -2) AS start_offset
+FROM parts LEFT JOIN pos ON pos.topic = parts.topic AND pos."partition" = parts."partition"
+"""
+
+LEDGER_COMPACT_SQL = """
+SELECT run_id, batch_id, topic, "partition", from_offset, until_offset, committed_at FROM offset_ledger
+QUALIFY row_number() OVER (PARTITION BY run_id, batch_id, topic, "partition"
+                           ORDER BY committed_at DESC, until_offset DESC, from_offset ASC) = 1
+"""
+
+LEDGER_RUN_SUMMARY_SQL = """
+WITH per AS (SELECT run_id, batch_id, topic, "partition", count(*) AS n FROM offset_ledger GROUP BY ALL),
+rep AS (SELECT run_id, count(DISTINCT batch_id) AS repeated_batches FROM per WHERE n > 1 GROUP BY run_id)
+SELECT l.run_id, count(DISTINCT batch_id) AS batches, min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+       min(committed_at) AS first_commit, max(committed_at) AS last_commit,
+       count(DISTINCT (topic, "partition")) AS partitions,
+       coalesce(any_value(rep.repeated_batches), 0) AS repeated_batches
+FROM offset_ledger l LEFT JOIN rep ON rep.run_id = l.run_id GROUP BY l.run_id
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_POSITIONS},
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM messages)
+SELECT m.topic, m."partition", max(m."offset") + 1 AS log_end_offset, any_value(pos.next_offset) AS committed_offset,
+       greatest(max(m."offset") + 1 - coalesce(any_value(pos.next_offset), min(m."offset")), 0) AS lag_offsets,
+       count(*) FILTER (WHERE pos.next_offset IS NULL OR m."offset" >= pos.next_offset) AS lag_messages
+FROM m LEFT JOIN pos ON pos.topic = m.topic AND pos."partition" = m."partition"
+GROUP BY m.topic, m."partition"
+"""
+
+OFFSET_RANGE_SCAN_SQL = """
+WITH r AS (SELECT DISTINCT run_id, batch_id, topic, "partition", from_offset, until_offset FROM offset_ledger),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM messages)
+SELECT r.run_id, r.batch_id, m.topic, m."partition", m."offset"
+FROM r JOIN m ON m.topic = r.topic AND m."partition" = r."partition"
+              AND m."offset" >= r.from_offset AND m."offset" < r.until_offset
+"""
+
+UNREAD_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages)
+SELECT * FROM m WHERE NOT EXISTS (
+  SELECT 1 FROM offset_ledger l
+  WHERE l.topic = m.topic AND l."partition" = m."partition"
+    AND m."offset" >= l.from_offset AND m."offset" < l.until_offset)
+"""
+
+RESUME_FROM_POSITIONS_SQL = f"""
+WITH {_POSITIONS},
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM messages)
+SELECT m.topic, m."partition", m."offset"
+FROM m LEFT JOIN pos ON pos.topic = m.topic AND pos."partition" = m."partition"
+WHERE pos.next_offset IS NULL OR m."offset" >= pos.next_offset
+"""
+
+LEDGER_GAP_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", from_offset, until_offset FROM offset_ledger),
+o AS (
+  SELECT *, max(until_offset) OVER (PARTITION BY topic, "partition" ORDER BY from_offset, until_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM r),
+g AS (SELECT topic, "partition", reach AS gap_from, from_offset AS gap_until FROM o
+      WHERE reach IS NOT NULL AND from_offset > reach),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM messages)
+SELECT g.topic, g."partition", g.gap_from, g.gap_until, count(m."offset") AS lost_messages
+FROM g LEFT JOIN m ON m.topic = g.topic AND m."partition" = g."partition"
+                   AND m."offset" >= g.gap_from AND m."offset" < g.gap_until
+GROUP BY g.topic, g."partition", g.gap_from, g.gap_until
+"""
+
+LEDGER_OVERLAP_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT run_id, batch_id, topic, "partition", from_offset, until_offset FROM offset_ledger),
+o AS (
+  SELECT *, max(until_offset) OVER (PARTITION BY run_id, batch_id, topic, "partition"
+                                    ORDER BY from_offset, until_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM r),
+i AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR from_offset > reach THEN 1 ELSE 0 END)
+            OVER (PARTITION BY run_id, batch_id, topic, "partition" ORDER BY from_offset, until_offset
+                  ROWS UNBOUNDED PRECEDING) AS isl
+  FROM o),
+merged AS (SELECT run_id, batch_id, topic, "partition", min(from_offset) AS lo, max(until_offset) AS hi
+           FROM i GROUP BY run_id, batch_id, topic, "partition", isl),
+ev AS (SELECT topic, "partition", lo AS pt, 1 AS d FROM merged
+       UNION ALL SELECT topic, "partition", hi AS pt, -1 AS d FROM merged),
+pts AS (SELECT topic, "partition", pt, sum(d) AS d FROM ev GROUP BY ALL),
+cov AS (
+  SELECT topic, "partition", pt AS s,
+         lead(pt) OVER (PARTITION BY topic, "partition" ORDER BY pt) AS e,
+         sum(d) OVER (PARTITION BY topic, "partition" ORDER BY pt ROWS UNBOUNDED PRECEDING) AS c
+  FROM pts),
+seg AS (SELECT * FROM cov WHERE e IS NOT NULL AND c >= 2),
+flag AS (
+  SELECT *, CASE WHEN lag(e) OVER w = s AND lag(c) OVER w = c THEN 0 ELSE 1 END AS new_run
+  FROM seg WINDOW w AS (PARTITION BY topic, "partition" ORDER BY s)),
+runs AS (SELECT *, sum(new_run) OVER (PARTITION BY topic, "partition" ORDER BY s ROWS UNBOUNDED PRECEDING) AS run
+         FROM flag),
+ov AS (SELECT topic, "partition", min(s) AS overlap_from, max(e) AS overlap_until, CAST(any_value(c) AS INTEGER) AS times_read
+       FROM runs GROUP BY topic, "partition", run),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM messages)
+SELECT ov.topic, ov."partition", overlap_from, overlap_until, times_read, count(m."offset") AS messages
+FROM ov LEFT JOIN m ON m.topic = ov.topic AND m."partition" = ov."partition"
+                    AND m."offset" >= overlap_from AND m."offset" < overlap_until
+GROUP BY ov.topic, ov."partition", overlap_from, overlap_until, times_read
+"""

@@ -138,3 +138,37 @@ def append_word_counts(counts: DataFrame, table: str, staging_dir: str | None =
     if staging_dir:
         spark.sql(f"SET hive.exec.stagingdir={staging_dir}")
     append_by_position(counts.select("word", "count"), table)
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+LEGACY_WORD_TOTALS_SQL = """
+SELECT word, CAST(sum("count") AS BIGINT) AS total, count(*) AS batches
+FROM word_counts WHERE "count" IS NOT NULL GROUP BY word
+"""
+
+_LEGACY_AUDIT = """audit AS (
+  SELECT t.topic, p.entry_value AS partition_value, o.entry_value AS offset_value,
+         CASE WHEN p.entry_value IS NULL OR o.entry_value IS NULL THEN 'missing'
+              WHEN regexp_full_match(p.entry_value, '"[+-]?[0-9]+"')
+                   AND regexp_full_match(o.entry_value, '"[+-]?[0-9]+"')
+                   AND try_cast(trim(p.entry_value, '"') AS INTEGER) IS NOT NULL
+                   AND try_cast(trim(o.entry_value, '"') AS BIGINT) IS NOT NULL THEN 'ok'
+              ELSE 'malformed' END AS status
+  FROM (VALUES ('feed.posts'), ('feed.comments'), ('support.chat'), ('search.queries'),
+               ('search.queries.v2'), ('ops.alerts')) AS t(topic)
+  LEFT JOIN kv_positions p ON p.entry_key = t.topic || '.partition'
+  LEFT JOIN kv_positions o ON o.entry_key = t.topic || '.offset')"""
+
+LEGACY_STORE_AUDIT_SQL = f"""
+WITH {_LEGACY_AUDIT}
+SELECT * FROM audit
+"""
+
+LEGACY_POSITION_IMPORT_SQL = f"""
+WITH {_LEGACY_AUDIT}
+SELECT topic, CAST(trim(partition_value, '"') AS INTEGER) AS "partition",
+       CAST(trim(offset_value, '"') AS BIGINT) AS next_offset
+FROM audit WHERE status = 'ok'
+"""

@@ -166,3 +166,74 @@ def offsets_for_time(spark: SparkSession, tables_dir: str, at: str = "2026-03-02
         F.coalesce(F.col("_first"), F.col("_last") + 1).alias("start_offset"),
         F.col("_first").isNotNull().alias("found"),
     )
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM messages
+"""
+
+TOPIC_SUBSCRIBE_SQL = """
+SELECT DISTINCT topic, "partition", "offset" FROM messages
+WHERE topic IN ('feed.posts', 'ops.alerts', 'search.queries')
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM messages),
+p AS (
+  SELECT *, lag("offset") OVER w AS po, lag(key) OVER w AS pk, lag(value) OVER w AS pv
+  FROM m WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", "offset", po AS previous_offset FROM p
+WHERE po IS NOT NULL AND key IS NOT DISTINCT FROM pk AND value IS NOT DISTINCT FROM pv
+"""
+
+MESSAGE_KEY_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key FROM messages),
+g AS (SELECT key, count(*) AS messages FROM m GROUP BY key)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, key ASC NULLS LAST) AS INTEGER) AS rank, key, messages,
+       messages / (SELECT count(*) FROM m) AS share
+FROM g QUALIFY rank <= 20
+"""
+
+PARTITION_MESSAGE_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM messages)
+SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS min_ts, max("timestamp") AS max_ts,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
+FROM m GROUP BY topic, "partition"
+"""
+
+MINUTE_MESSAGE_STATS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM messages)
+SELECT to_timestamp(floor(epoch_us("timestamp") / 60000000.0) * 60) AS window_start,
+       count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND try(decode(value)) IS NULL) AS invalid_utf8,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes,
+       count(*) FILTER (WHERE key = 'tenant-0042:dev-7'::BLOB) AS hot_key_messages,
+       count(*) FILTER (WHERE key IS NULL) AS keyless
+FROM m GROUP BY 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages WHERE "timestampType" <> -1),
+h AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hm
+  FROM m)
+SELECT topic, "partition", "offset", "timestamp", epoch_us(hm) - epoch_us("timestamp") AS lateness_us
+FROM h WHERE epoch_us(hm) - epoch_us("timestamp") > 600000000
+"""
+
+OFFSETS_FOR_TIME_SQL = """
+SELECT topic, "partition",
+       coalesce(min("offset") FILTER (WHERE "timestampType" <> -1
+                AND "timestamp" >= TIMESTAMPTZ '2026-03-02 12:00:00+00'), max("offset") + 1) AS start_offset,
+       (min("offset") FILTER (WHERE "timestampType" <> -1
+                AND "timestamp" >= TIMESTAMPTZ '2026-03-02 12:00:00+00')) IS NOT NULL AS found
+FROM messages GROUP BY topic, "partition"
+"""

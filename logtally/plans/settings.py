@@ -58,3 +58,39 @@ def subscriptions(settings: DataFrame) -> DataFrame:
 def resolve_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribed topics of every job in the settings table."""
     return subscriptions(read_job_settings(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating what the
+# jobs above return; the test suite compares each job with its statement. The data's
+# white space is ASCII, where RE2's ``\s`` and Java's white space agree.
+
+_EFFECTIVE = """eff AS (
+  SELECT job_name, setting, value FROM job_settings
+  QUALIFY row_number() OVER (PARTITION BY job_name, setting ORDER BY line_no DESC) = 1)"""
+
+VALIDATE_JOB_SETTINGS_SQL = f"""
+WITH {_EFFECTIVE},
+jobs AS (SELECT DISTINCT job_name FROM job_settings),
+f AS (
+  SELECT j.job_name, b.value AS broker, t.value AS topic, d.value AS db FROM jobs j
+  LEFT JOIN eff b ON b.job_name = j.job_name AND b.setting = 'kafka.broker'
+  LEFT JOIN eff t ON t.job_name = j.job_name AND t.setting = 'kafka.topic'
+  LEFT JOIN eff d ON d.job_name = j.job_name AND d.setting = 'hive.db.name'),
+r AS (
+  SELECT job_name,
+         CASE WHEN broker IS NULL OR regexp_full_match(broker, '\\s*') THEN 'no_broker'
+              WHEN topic IS NULL OR regexp_full_match(topic, '\\s*') THEN 'no_topic'
+              WHEN db IS NULL OR regexp_full_match(db, '\\s*') THEN 'no_database' END AS reason
+  FROM f)
+SELECT job_name, reason IS NULL AS valid, reason FROM r
+"""
+
+RESOLVE_SUBSCRIPTIONS_SQL = f"""
+WITH {_EFFECTIVE},
+s AS (
+  SELECT job_name,
+         list_sort(list_distinct(list_filter(regexp_split_to_array(coalesce(value, ''), '\\s+'), lambda x: x <> '')))
+           AS topics
+  FROM eff WHERE setting = 'kafka.topic')
+SELECT job_name, topics, CAST(len(topics) AS INTEGER) AS n_topics FROM s WHERE len(topics) > 0
+"""

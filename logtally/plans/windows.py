@@ -14,12 +14,11 @@ from logtally.functions.text import split_words
 from logtally.functions.windows import MINUTE_US, minute_start, sliding_starts
 from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, tokens
-from logtally.operators.topk import top_k_per_group
+from logtally.operators.topk import by_count, top_k_per_group
 from logtally.session import new_work_dir
 from logtally.sinks.tables import write_capped
 from logtally.sources.archive import read_messages
 
-BY_COUNT = [F.desc("count"), F.asc("word")]
 
 
 def _timed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def sliding_window_word_count(spark: SparkSession, tables_dir: str, size_minutes
 
 def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of every 60-second window."""
-    ranked = top_k_per_group(minute_word_count(spark, tables_dir), ["window_start"], BY_COUNT, k)
+    ranked = top_k_per_group(minute_word_count(spark, tables_dir), ["window_start"], by_count(), k)
     return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
@@ -153,3 +152,12 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str, out_dir: str | None
         (F.coalesce("tokens", F.lit(0)) > 0).alias("wrote_files"),
         "partitions_recorded",
     )
+
+
+# Reference SQL (DuckDB) stating what ``batch_offset_ranges`` returns.
+BATCH_OFFSET_RANGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages)
+SELECT to_timestamp(floor(epoch_us("timestamp") / 60000000.0) * 60) AS window_start, topic, "partition",
+       min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(*) AS messages
+FROM m GROUP BY 1, 2, 3
+"""

@@ -99,11 +99,6 @@ def append_by_position(df: DataFrame, table: str, view: str = "wc", columns: Seq
     spark.sql(f"INSERT INTO {table} SELECT {select} FROM `{view}`")
 
 
-def preview(df: DataFrame, n: int = 10, order: Sequence = (F.desc("count"), F.asc("word"))) -> list:
-    """The first ``n`` rows in a repeatable order, for the batch log."""
-    return df.orderBy(*order).limit(n).collect()
-
-
 def replace_table_atomically(df: DataFrame, table: str, root: str) -> str:
     """Replace the rows of catalog table ``table`` with ``df`` in one metadata switch.
 
