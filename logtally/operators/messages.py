@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.text import decode_utf8, split_words
@@ -40,7 +40,7 @@ def decode(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
     )
 
 
-def lines(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def lines(messages: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Payload projection: ``line`` is the decoded value; the key and metadata are dropped
     unless listed in ``keep``."""
     return messages.select(*keep, decode_utf8("value").alias("line"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.text import split_words
+from logtally.functions.text import decode_utf8, split_words
 from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, message_words, tokens
 from logtally.operators.sequence import previous_in_partition
 from logtally.operators.topk import by_count, top_k, top_k_per_group
-from logtally.schema import WORD_COUNT_SCHEMA
+from logtally.schema import MESSAGE_ID, WORD_COUNT_SCHEMA
 from logtally.session import new_work_dir
 from logtally.sinks.tables import write_capped
 from logtally.sources.archive import read_messages
@@ -113,13 +113,13 @@ def first_seen_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per topic, the 50th, 90th and 99th percentiles of tokens per record.
 
-    ``percentile_approx`` with accuracy 10,000 keeps the rank error within 1/10,000 of
-    the topic's records, well inside a 1% rank tolerance; its sketch merges across tasks
-    so a hot topic needs no single-task sort.
+    The token count of a record is computed before the dedup, so the dedup shuffles
+    record ids and counts, not values. ``percentile_approx`` with accuracy 10,000 keeps
+    the rank error within 1/10,000 of the topic's records, well inside a 1% rank
+    tolerance; its sketch merges across tasks, so a hot topic needs no single-task sort.
     """
-    msgs = distinct_messages(read_messages(spark, tables_dir), ["value"])
-    n = F.coalesce(F.size(split_words("line")), F.lit(0)).cast("long")
-    per_msg = lines(msgs, keep=["topic"]).select("topic", F.greatest(n, F.lit(0)).alias("n"))
+    n = F.greatest(F.coalesce(F.size(split_words(decode_utf8("value"))), F.lit(0)), F.lit(0)).cast("long")
+    per_msg = read_messages(spark, tables_dir).select(*MESSAGE_ID, n.alias("n")).distinct()
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return per_msg.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max("n").alias("max_tokens")

@@ -179,27 +179,35 @@ def ledger_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def committed_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per committed batch: records, tokens, distinct words and value bytes.
 
-    Batches whose ranges match no retained record are reported with zeros.
+    One pass over the batches' records: tokens are exploded with an outer position, so
+    each record contributes exactly one row with position 0 or null that carries its
+    record and byte counts; a (batch, word) aggregate then a per-batch aggregate give
+    every figure. Batches whose ranges match no retained record are reported with zeros.
     """
     recs = batch_records(spark, tables_dir)
-    lined = lines(recs, keep=[*BATCH_ID, "value"])
-    n = F.greatest(F.coalesce(F.size(split_words("line")), F.lit(0)), F.lit(0))
-    sizes = lined.groupBy(*BATCH_ID).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(n).cast("long").alias("tokens"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+    lined = lines(recs, keep=[*BATCH_ID, F.octet_length("value").alias("_len")])
+    toks = tokens(lined, keep=[*BATCH_ID, "_len"], with_pos=True, outer=True)
+    head = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_word = toks.groupBy(*BATCH_ID, "word").agg(
+        F.count("word").alias("_n"),
+        F.count_if(head).alias("_m"),
+        F.sum(F.when(head, F.coalesce("_len", F.lit(0)))).alias("_b"),
+    )
+    sizes = per_word.groupBy(*BATCH_ID).agg(
+        F.sum("_m").alias("messages"),
+        F.sum("_n").alias("tokens"),
+        F.count("word").alias("distinct_words"),
+        F.sum("_b").alias("value_bytes"),
     )
-    words = tokens(lined, keep=BATCH_ID).select(*BATCH_ID, "word").distinct()
-    distinct = words.groupBy(*BATCH_ID).agg(F.count(F.lit(1)).alias("distinct_words"))
     batches = _ledger(spark, tables_dir).select(*BATCH_ID).distinct()
-    out = batches.join(sizes, BATCH_ID, "left").join(distinct, BATCH_ID, "left")
+    out = batches.join(sizes, BATCH_ID, "left")
     zero = F.lit(0).cast("long")
     return out.select(
         *BATCH_ID,
-        F.coalesce("messages", zero).alias("messages"),
-        F.coalesce("tokens", zero).alias("tokens"),
-        F.coalesce("distinct_words", zero).alias("distinct_words"),
-        F.coalesce("value_bytes", zero).alias("value_bytes"),
+        F.coalesce(F.col("messages").cast("long"), zero).alias("messages"),
+        F.coalesce(F.col("tokens").cast("long"), zero).alias("tokens"),
+        F.coalesce(F.col("distinct_words").cast("long"), zero).alias("distinct_words"),
+        F.coalesce(F.col("value_bytes").cast("long"), zero).alias("value_bytes"),
         (F.coalesce("tokens", zero) == 0).alias("empty"),
     )
 

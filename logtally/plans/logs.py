@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logtally.functions.text import decode_utf8, is_well_formed_utf8
 from logtally.functions.windows import minute_start
 from logtally.operators.messages import decode, distinct_messages, lines, tokens
+from logtally.schema import MESSAGE_ID
 from logtally.operators.sequence import previous_in_partition, prior_max_in_partition
 from logtally.operators.topk import top_k
 from logtally.session import new_work_dir
@@ -89,7 +90,7 @@ def message_key_counts(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
     """The ``k`` busiest record keys (bytes compared exactly, null keys as one group)."""
     msgs = distinct_messages(read_messages(spark, tables_dir), ["key"])
     per_key = msgs.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
-    total = msgs.select(F.count(F.lit(1))).scalar()
+    total = per_key.select(F.sum("messages")).scalar()
     ranked = top_k(per_key, [F.desc("messages"), F.asc_nulls_last("key")], k)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
@@ -100,34 +101,54 @@ def message_key_counts(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 
 
 def partition_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile of every topic partition: records, offset and time span, nulls, bytes."""
-    msgs = distinct_messages(read_messages(spark, tables_dir), ["timestamp", "value"])
-    return msgs.groupBy("topic", "partition").agg(
+    """Profile of every topic partition: records, offset and time span, nulls, bytes.
+
+    Value length and nullness are computed before the dedup (copies agree in every
+    column), so the dedup shuffle carries a few numbers per record, not the values.
+    """
+    msgs = read_messages(spark, tables_dir).select(
+        *MESSAGE_ID,
+        "timestamp",
+        F.octet_length("value").alias("_len"),
+        F.col("value").isNull().alias("_null"),
+    )
+    recs = msgs.distinct()
+    return recs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("min_ts"),
         F.max("timestamp").alias("max_ts"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count_if("_null").alias("null_values"),
+        F.coalesce(F.sum("_len"), F.lit(0)).cast("long").alias("value_bytes"),
     )
 
 
 def minute_message_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Traffic of every 60-second window of record time."""
-    msgs = distinct_messages(read_messages(spark, tables_dir), ["key", "value", "timestamp"])
-    return (
-        msgs.withColumn("window_start", minute_start("timestamp"))
-        .groupBy("window_start")
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
-            F.count_if(F.octet_length("value") == 0).alias("empty_values"),
-            F.count_if(F.col("value").isNotNull() & ~is_well_formed_utf8("value")).alias("invalid_utf8"),
-            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
-            F.count_if(F.col("key") == F.lit(HOT_KEY)).alias("hot_key_messages"),
-            F.count_if(F.col("key").isNull()).alias("keyless"),
-        )
+    """Traffic of every 60-second window of record time.
+
+    Every per-record figure is derived before the dedup, which then shuffles only the
+    record id and a handful of flags.
+    """
+    msgs = read_messages(spark, tables_dir).select(
+        *MESSAGE_ID,
+        minute_start("timestamp").alias("window_start"),
+        F.col("value").isNull().alias("_null"),
+        (F.octet_length("value") == 0).alias("_empty"),
+        (F.col("value").isNotNull() & ~is_well_formed_utf8("value")).alias("_bad"),
+        F.octet_length("value").alias("_len"),
+        (F.col("key") == F.lit(HOT_KEY)).alias("_hot"),
+        F.col("key").isNull().alias("_keyless"),
+    )
+    recs = msgs.distinct()
+    return recs.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("_null").alias("null_values"),
+        F.count_if("_empty").alias("empty_values"),
+        F.count_if("_bad").alias("invalid_utf8"),
+        F.coalesce(F.sum("_len"), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count_if("_hot").alias("hot_key_messages"),
+        F.count_if("_keyless").alias("keyless"),
     )
 
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.text import split_words
+from logtally.functions.text import decode_utf8, split_words
 from logtally.functions.windows import MINUTE_US, minute_start, sliding_starts
 from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.topk import by_count, top_k_per_group
 from logtally.session import new_work_dir
 from logtally.sinks.tables import write_capped
+from logtally.schema import MESSAGE_ID
 from logtally.sources.archive import read_messages
 
 
@@ -54,19 +55,32 @@ def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
+def _window_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records with their window and token count, derived before the dedup so
+    that the dedup shuffle carries no values."""
+    n = F.greatest(F.coalesce(F.size(split_words(decode_utf8("value"))), F.lit(0)), F.lit(0))
+    msgs = read_messages(spark, tables_dir).select(*MESSAGE_ID, minute_start("timestamp").alias("window_start"), n.alias("_n"))
+    return msgs.distinct()
+
+
+def _window_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(window, word) of every token of every stored row, copies included: copies share
+    time and value, so they add no new (window, word) pair."""
+    msgs = read_messages(spark, tables_dir).select(minute_start("timestamp").alias("window_start"), "value")
+    return tokens(lines(msgs, keep=["window_start"]), keep=["window_start"])
+
+
 def distinct_words_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct words, tokens and records of every 60-second window.
 
-    Two aggregates joined on the window: records and tokens per window, and distinct
-    words from a (window, word) pre-aggregate. Both are keyed by window, so the join
-    reuses their partitioning.
+    Records and tokens come from distinct records (ids and counts only); distinct words
+    come from a (window, word) distinct over all rows, which needs no record dedup.
+    Both sides are aggregated by window and joined on it.
     """
-    timed = _timed_lines(spark, tables_dir).withColumn("window_start", minute_start("timestamp"))
-    n = F.coalesce(F.size(split_words("line")), F.lit(0))
-    per_window = timed.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum(F.greatest(n, F.lit(0))).cast("long").alias("tokens")
+    per_window = _window_records(spark, tables_dir).groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("_n").cast("long").alias("tokens")
     )
-    words = tokens(timed, keep=["window_start"]).select("window_start", "word").distinct()
+    words = _window_words(spark, tables_dir).distinct()
     distinct = words.groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_words"))
     return per_window.join(distinct, "window_start", "left").select(
         "window_start", "messages", "tokens", F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words")
@@ -74,18 +88,19 @@ def distinct_words_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_words_per_minute(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct words per 60-second window (HyperLogLog++, relative standard
-    error ``rsd``), with exact record counts, in one aggregate over the tokens.
+    """Estimated distinct words per 60-second window (HyperLogLog++ with relative
+    standard error ``rsd``) and exact record counts.
 
-    Records without tokens are kept as one row with a null word, so they count as
-    records and add nothing to the estimate; a window without words estimates 0.
+    The sketch is insensitive to repeated rows, so it runs over all stored rows with a
+    map-side partial; only the record count needs the (value-free) dedup. A window
+    whose records hold no words estimates 0.
     """
-    timed = _timed_lines(spark, tables_dir).withColumn("window_start", minute_start("timestamp"))
-    words = tokens(timed, keep=["window_start"], with_pos=True, outer=True)
-    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
-    return words.groupBy("window_start").agg(
-        F.count_if(first_row).alias("messages"),
-        F.approx_count_distinct("word", rsd).cast("long").alias("approx_distinct_words"),
+    per_window = _window_records(spark, tables_dir).groupBy("window_start").agg(F.count(F.lit(1)).alias("messages"))
+    sketch = _window_words(spark, tables_dir).groupBy("window_start").agg(
+        F.approx_count_distinct("word", rsd).alias("_est")
+    )
+    return per_window.join(sketch, "window_start", "left").select(
+        "window_start", "messages", F.coalesce("_est", F.lit(0)).cast("long").alias("approx_distinct_words")
     )
 
 
