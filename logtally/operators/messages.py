@@ -12,41 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.text import decode_utf8, split_words
-from logtally.operators.sizing import fits_broadcast
 from logtally.schema import MESSAGE_ID
 
 
-# Repeated record ids that may be broadcast to split unique from repeated records.
-REPEATED_IDS_BROADCAST_ROWS = 1_000_000
-
-
 def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record, keeping ``columns`` (default: all), identity columns included.
 
-    Copies agree in every column, so a ``distinct`` over the projected columns is exact.
-    To keep large values out of the shuffle, a key-only pass first finds the ids that
-    occur more than once. When that set is proven small it is broadcast: records with a
-    unique id pass through without any shuffle, and only the repeated ones are
-    de-duplicated. Otherwise a plain ``distinct`` runs, one hash aggregate whose
-    shuffle key includes the offset and therefore spreads evenly.
+    Because copies agree in every column, a plain ``distinct`` over the projected
+    columns is exact. It plans as one hash aggregate with a map-side partial that drops
+    copies before the shuffle, and the shuffle key (the whole projected row, offset
+    included) spreads evenly however skewed topics, partitions or keys are. Callers
+    project only what they need, and derive small per-record figures before calling,
+    so that large values enter the shuffle only when the job reads their text.
     """
     cols = list(columns) if columns is not None else list(messages.columns)
     for c in reversed(MESSAGE_ID):
         if c not in cols:
             cols.insert(0, c)
-    projected = messages.select(*cols)
-    if cols == MESSAGE_ID:
-        return projected.distinct()
-    repeated = (
-        messages.groupBy(*MESSAGE_ID).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*MESSAGE_ID)
-    ).persist()
-    if not fits_broadcast(repeated, REPEATED_IDS_BROADCAST_ROWS):
-        repeated.unpersist()
-        return projected.distinct()
-    ids = F.broadcast(repeated)
-    unique = projected.join(ids, MESSAGE_ID, "left_anti").select(*cols)
-    copies = projected.join(ids, MESSAGE_ID, "left_semi").select(*cols).distinct()
-    return unique.unionByName(copies)
+    return messages.select(*cols).distinct()
 
 
 def decode(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:

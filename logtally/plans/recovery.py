@@ -20,7 +20,7 @@ from logtally.operators.sizing import fits_broadcast
 from logtally.plans.ledger import unread_after
 from logtally.schema import LEDGER_SCHEMA, PARTITION_ID
 from logtally.session import new_work_dir
-from logtally.sinks.tables import write_capped
+from logtally.sinks.tables import write_batch_partition, write_capped
 from logtally.sources.archive import read_ledger, read_messages, table_path
 
 
@@ -77,7 +77,7 @@ def resume_word_count_job(
     recs = unread_after(distinct_messages(messages, ["value"]), pos).persist()
     try:
         counts = count_words(tokens(lines(recs))).select("word", "count", F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id"))
-        write_capped(counts, table_dir, max_files, hash_cols=["word"], partition_by=["run_id", "batch_id"], mode="overwrite")
+        write_batch_partition(counts, table_dir, ["run_id", "batch_id"], max_files, ["word"])
         ranges = ranges_of_batches(recs).select(
             F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id"), *PARTITION_ID,
             "from_offset", "until_offset", F.current_timestamp().alias("committed_at"),

@@ -143,13 +143,14 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     All batches are written in one job each for data and ledger: data partitioned by
     window (a window without tokens produces no rows, hence no partition and no file),
-    then the ledger, after the data. The report comes from what was written.
+    then the ledger rows of every window with records, after the data, as one small
+    table keyed by ``window_start``. The report comes from what was written.
     """
     out = out_dir or new_work_dir(spark, "skip_empty_batches")
     counts = minute_word_count(spark, tables_dir)
     write_capped(counts, f"{out}/counts", max_files=max_files, hash_cols=["word"], partition_by=["window_start"])
     ranges = batch_offset_ranges(spark, tables_dir)
-    write_capped(ranges, f"{out}/ledger", max_files=max_files, hash_cols=["topic", "partition"], partition_by=["window_start"])
+    write_capped(ranges, f"{out}/ledger", max_files=max_files, hash_cols=["window_start", "topic", "partition"])
 
     ledger = spark.read.schema(ranges.schema).parquet(f"{out}/ledger")
     batches = ledger.groupBy("window_start").agg(

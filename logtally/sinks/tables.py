@@ -78,6 +78,33 @@ def write_capped(
             c.unpersist()
 
 
+def write_batch_partition(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    max_files: int = 10,
+    hash_cols: Sequence[str] = (),
+) -> int:
+    """Replace one partition of a table with ``df``, whose ``partition_by`` columns hold
+    a single value (one micro-batch), in at most ``max_files`` files.
+
+    One count of the (cached) input decides both whether anything is written (an empty
+    batch writes no file at all) and how many files its rows need. Other partitions of
+    the table are left untouched. Returns the number of rows written.
+    """
+    df = df.persist()
+    try:
+        n = df.count()
+        if n == 0:
+            return 0
+        k = max(1, min(max_files, -(-n // ROWS_PER_FILE)))
+        cols = list(hash_cols) or [c for c in df.columns if c not in partition_by]
+        _write(df.repartition(k, *cols), path, partition_by, "overwrite")
+        return n
+    finally:
+        df.unpersist()
+
+
 def _write(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     out = df.write.mode(mode)
     if partition_by:

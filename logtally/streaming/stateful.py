@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.messages import lines, tokens
 from logtally.schema import MESSAGE_ID, MESSAGE_SCHEMA
-from logtally.sinks.tables import write_capped
+from logtally.sinks.tables import write_batch_partition
 from logtally.sources.subscription import select_topics
 
 TOTALS_SCHEMA = T.StructType(
@@ -67,7 +67,7 @@ def start_running_totals(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("word", "total", F.lit(batch_id).cast("long").alias("batch_id"))
-        write_capped(changed, changes_dir, max_files, hash_cols=["word"], partition_by=["batch_id"], mode="overwrite")
+        write_batch_partition(changed, changes_dir, ["batch_id"], max_files, ["word"])
 
     w = (
         running_totals(stream, topics)

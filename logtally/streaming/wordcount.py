@@ -32,7 +32,7 @@ from logtally.operators.counts import count_words
 from logtally.operators.ledger import ranges_of_batches
 from logtally.operators.messages import lines, tokens
 from logtally.schema import LEDGER_SCHEMA, MESSAGE_ID
-from logtally.sinks.tables import write_capped
+from logtally.sinks.tables import write_batch_partition
 from logtally.sources.subscription import select_topics
 
 log = logging.getLogger(__name__)
@@ -90,38 +90,31 @@ class WordCountStream:
         return stream.dropDuplicates(MESSAGE_ID) if self.dedup else stream
 
     def process_batch(self, batch: DataFrame, batch_id: int, run_id: str) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             counts = count_words(tokens(lines(batch))).select(
                 "word", "count", F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("long").alias("batch_id")
-            )
-            wrote = write_capped(
-                counts, self.table_dir, self.max_files, hash_cols=["word"], partition_by=["run_id", "batch_id"], mode="overwrite"
-            )
-            if self.after_data_write is not None:
-                self.after_data_write(batch_id)
-            ranges = ranges_of_batches(batch).select(
-                F.lit(run_id).alias("run_id"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                "topic",
-                "partition",
-                "from_offset",
-                "until_offset",
-                F.current_timestamp().alias("committed_at"),
-            )
-            write_capped(ranges, self.ledger_dir, 1, hash_cols=["topic"], partition_by=["run_id", "batch_id"], mode="overwrite")
-            if wrote and self.preview_rows:
-                top = (
-                    spark.read.schema(RESULT_SCHEMA)
-                    .parquet(self.table_dir)
-                    .where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
-                    .orderBy(F.desc("count"), F.asc("word"))
-                    .limit(self.preview_rows)
-                    .collect()
+            ).persist()
+            try:
+                written = write_batch_partition(counts, self.table_dir, ["run_id", "batch_id"], self.max_files, ["word"])
+                if self.after_data_write is not None:
+                    self.after_data_write(batch_id)
+                ranges = ranges_of_batches(batch).select(
+                    F.lit(run_id).alias("run_id"),
+                    F.lit(batch_id).cast("long").alias("batch_id"),
+                    "topic",
+                    "partition",
+                    "from_offset",
+                    "until_offset",
+                    F.current_timestamp().alias("committed_at"),
                 )
-                self.previews[batch_id] = [(r.word, r["count"]) for r in top]
-                log.info("batch %s preview: %s", batch_id, self.previews[batch_id])
+                write_batch_partition(ranges, self.ledger_dir, ["run_id", "batch_id"], 1, ["topic"])
+                if written and self.preview_rows:
+                    top = counts.orderBy(F.desc("count"), F.asc("word")).limit(self.preview_rows).collect()
+                    self.previews[batch_id] = [(r.word, r["count"]) for r in top]
+                    log.info("batch %s preview: %s", batch_id, self.previews[batch_id])
+            finally:
+                counts.unpersist()
         finally:
             batch.unpersist()
 
