@@ -13,7 +13,6 @@ from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.ranges import coverage_segments, gaps, range_join
 from logtally.operators.sizing import fits_broadcast
 from logtally.operators.topk import by_count, top_k_per_group
-from logtally.functions.text import split_words
 from logtally.schema import LOG_TOPICS, PARTITION_ID
 from logtally.sources.archive import read_ledger, read_messages, table_path
 from logtally.sources.subscription import parse_topics

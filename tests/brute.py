@@ -44,7 +44,6 @@ def word_counts(records: list[dict]) -> Counter:
     return c
 
 
-EPOCH = None
 
 
 def micros(ts) -> int:

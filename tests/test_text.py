@@ -3,7 +3,6 @@ documents without odd spacing never exercise."""
 
 from __future__ import annotations
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
