@@ -16,7 +16,7 @@ from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.topk import by_count, top_k_per_group
 from logtally.session import new_work_dir
-from logtally.sinks.tables import write_capped
+from logtally.sinks.tables import partition_file_stats, write_capped
 from logtally.schema import MESSAGE_ID
 from logtally.sources.archive import read_messages
 
@@ -130,11 +130,7 @@ def capped_write(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def written_files_report(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows and data files per ``window_start`` partition of a written table."""
-    back = spark.read.schema(schema).parquet(path)
-    return back.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.col("_metadata.file_path")).cast("int").alias("files"),
-    )
+    return partition_file_stats(spark, path, schema, ["window_start"])
 
 
 def skip_empty_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int = 10) -> DataFrame:

@@ -142,3 +142,16 @@ def replace_table_atomically(df: DataFrame, table: str, root: str) -> str:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     return location
+
+
+def partition_file_stats(spark, path: str, schema, keys: Sequence[str]) -> DataFrame:
+    """Rows and data files per partition value ``keys`` of a written Parquet table.
+
+    Files are counted from each row's ``_metadata.file_path``, so the figures describe
+    what is on storage, not what a plan intended to write.
+    """
+    back = spark.read.schema(schema).parquet(path)
+    return back.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.col("_metadata.file_path")).cast("int").alias("files"),
+    )

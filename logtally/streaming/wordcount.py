@@ -32,7 +32,7 @@ from logtally.operators.counts import count_words
 from logtally.operators.ledger import ranges_of_batches
 from logtally.operators.messages import lines, tokens
 from logtally.schema import LEDGER_SCHEMA, MESSAGE_ID
-from logtally.sinks.tables import write_batch_partition
+from logtally.sinks.tables import partition_file_stats, write_batch_partition
 from logtally.sources.subscription import select_topics
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,7 @@ class WordCountStream:
     preview_rows: int = 10
     dedup: bool = True
     after_data_write: Callable[[int], None] | None = None
+    show_preview: bool = False
     previews: dict = field(default_factory=dict)
 
     def prepare(self, stream: DataFrame, topics: str | Iterable[str] | None = None) -> DataFrame:
@@ -113,6 +114,8 @@ class WordCountStream:
                     top = counts.orderBy(F.desc("count"), F.asc("word")).limit(self.preview_rows).collect()
                     self.previews[batch_id] = [(r.word, r["count"]) for r in top]
                     log.info("batch %s preview: %s", batch_id, self.previews[batch_id])
+                    if self.show_preview:
+                        print(format_preview(batch_id, self.previews[batch_id]))
             finally:
                 counts.unpersist()
         finally:
@@ -144,6 +147,17 @@ class WordCountStream:
     def read_ledger(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_dir)
 
+    def output_stats(self, spark: SparkSession) -> DataFrame:
+        """Rows and data files of every batch in the result table (the small-file cap)."""
+        return partition_file_stats(spark, self.table_dir, RESULT_SCHEMA, ["run_id", "batch_id"])
+
+
+def format_preview(batch_id: int, rows: list[tuple[str, int]]) -> str:
+    """The batch preview as a small text table: batch header, then word and count."""
+    lines_out = [f"batch {batch_id}"]
+    lines_out += [f"  {word!r:<40} {count:>10}" for word, count in rows]
+    return "\n".join(lines_out)
+
 
 def replay_archive(
     spark: SparkSession,

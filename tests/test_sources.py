@@ -42,3 +42,16 @@ def test_kafka_options_require_brokers_and_topics():
 def test_starting_offsets_name_every_partition():
     spec = json.loads(starting_offsets_json([("a", 0, 17), ("a", 1, -2), ("b", 0, 5)]))
     assert spec == {"a": {"0": 17, "1": -2}, "b": {"0": 5}}
+
+
+def test_load_job_settings(spark, sf001):
+    from logtally.config import load_job_settings
+    from logtally.sources.archive import read_job_settings
+
+    settings = read_job_settings(spark, sf001)
+    job = load_job_settings(settings, "wc-override")
+    assert job.topics == ("ops.alerts", "search.queries") and job.database == "wc_ops"
+    assert job.interval == "60 seconds" and job.max_files == 10
+    for name in ("wc-alerts", "wc-notopic", "wc-nodb", "wc-search"):
+        with pytest.raises(ValueError):
+            load_job_settings(settings, name)

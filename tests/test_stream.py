@@ -46,6 +46,8 @@ def test_hand_worked_stream(spark, tmp_path):
     batch_dirs = [p.name for p in (tmp_path / "work" / "word_counts").glob("run_id=*/batch_id=*")]
     assert sorted(batch_dirs) == ["batch_id=0", "batch_id=2"]
     assert job.previews[0][:2] == [("a", 2), ("b", 2)]
+    stats = {r.batch_id: (r.rows, r.files) for r in job.output_stats(spark).collect()}
+    assert stats == {0: (3, 1), 2: (3, 1)}
 
     # A restart without new input changes nothing.
     again = replay_archive(spark, landing, str(tmp_path / "work"))
