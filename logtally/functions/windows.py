@@ -22,17 +22,3 @@ def window_start(ts: Column | str, width_us: int = MINUTE_US) -> Column:
 def minute_start(ts: Column | str) -> Column:
     """Start of the 60-second window of record time that holds ``ts``."""
     return window_start(ts, MINUTE_US)
-
-
-def sliding_starts(ts: Column | str, size_us: int, slide_us: int) -> Column:
-    """Array of the starts of every sliding window [start, start + size) holding ``ts``.
-
-    Starts fall on multiples of ``slide_us``; ``size_us`` must be a multiple of it.
-    """
-    if size_us % slide_us:
-        raise ValueError("window size must be a multiple of the slide")
-    c = F.col(ts) if isinstance(ts, str) else ts
-    us = F.unix_micros(c)
-    base = us - F.pmod(us, F.lit(slide_us))
-    n = size_us // slide_us
-    return F.array(*[F.timestamp_micros(base - F.lit(k * slide_us)) for k in range(n)])

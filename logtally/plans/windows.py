@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.text import decode_utf8, split_words
-from logtally.functions.windows import MINUTE_US, minute_start, sliding_starts
+from logtally.functions.windows import MINUTE_US, minute_start, window_start
 from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.topk import by_count, top_k_per_group
@@ -36,17 +36,25 @@ def minute_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sliding_window_word_count(spark: SparkSession, tables_dir: str, size_minutes: int = 5, slide_minutes: int = 1) -> DataFrame:
     """Word counts over windows of ``size_minutes`` that start every ``slide_minutes``.
 
-    Each token is counted in every window holding its record's time; the expansion
-    happens before the partial aggregate, so the shuffle carries partial counts only.
+    A roll-up: counts per 60-second window are computed first, then each (minute, word)
+    count is added to every sliding window holding that minute. The expansion runs on
+    aggregated rows, not on tokens, and the second aggregate shuffles only those.
     """
+    if size_minutes % slide_minutes:
+        raise ValueError("window size must be a multiple of the slide")
     size_us, slide_us = size_minutes * MINUTE_US, slide_minutes * MINUTE_US
-    timed = _timed_lines(spark, tables_dir)
-    words = tokens(timed, keep=["timestamp"]).select(
-        F.explode(sliding_starts("timestamp", size_us, slide_us)).alias("window_start"), "word"
+    per_slide = tokens(
+        _timed_lines(spark, tables_dir).withColumn("slide_start", window_start("timestamp", slide_us)), keep=["slide_start"]
+    )
+    base = per_slide.groupBy("slide_start", "word").agg(F.count(F.lit(1)).alias("_n"))
+    starts = F.array(
+        *[F.timestamp_micros(F.unix_micros("slide_start") - F.lit(k * slide_us)) for k in range(size_minutes // slide_minutes)]
+    )
+    rolled = base.select(F.explode(starts).alias("window_start"), "word", "_n").groupBy("window_start", "word").agg(
+        F.sum("_n").cast("int").alias("count")
     )
-    counts = count_words(words, by=["window_start"])
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us))
-    return counts.select("window_start", end.alias("window_end"), "word", "count")
+    return rolled.select("window_start", end.alias("window_end"), "word", "count")
 
 
 def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
