@@ -12,7 +12,7 @@ from logtally.operators.sequence import previous_in_partition
 from logtally.operators.topk import by_count, top_k, top_k_per_group
 from logtally.schema import MESSAGE_ID, WORD_COUNT_SCHEMA
 from logtally.session import new_work_dir
-from logtally.sinks.tables import write_capped
+from logtally.sinks.tables import read_written, write_capped
 from logtally.sources.archive import read_messages
 
 
@@ -30,10 +30,8 @@ def archive_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     counts = word_counts(read_messages(spark, tables_dir))
     out = out_dir or new_work_dir(spark, "archive_word_count")
-    written = write_capped(counts, out, max_files=max_files, hash_cols=["word"])
-    if not written:
-        return spark.createDataFrame([], WORD_COUNT_SCHEMA)
-    return spark.read.schema(counts.schema).parquet(out)
+    write_capped(counts, out, max_files=max_files, hash_cols=["word"])
+    return read_written(spark, out, WORD_COUNT_SCHEMA)
 
 
 def word_count_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from logtally.schema import MESSAGE_ID
 from logtally.operators.sequence import previous_in_partition, prior_max_in_partition
 from logtally.operators.topk import top_k
 from logtally.session import new_work_dir
-from logtally.sinks.tables import write_capped
+from logtally.sinks.tables import read_written, write_capped
 from logtally.sources.archive import read_messages
 from logtally.sources.subscription import select_topics
 
@@ -73,7 +73,7 @@ def invalid_utf8_messages(spark: SparkSession, tables_dir: str, out_dir: str | N
     )
     out = out_dir or new_work_dir(spark, "invalid_utf8_messages")
     write_capped(quarantine, out, max_files=10, hash_cols=["topic", "partition", "offset"])
-    return spark.read.schema(quarantine.schema).parquet(out)
+    return read_written(spark, out, quarantine.schema)
 
 
 def producer_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

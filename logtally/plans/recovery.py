@@ -20,7 +20,7 @@ from logtally.operators.sizing import fits_broadcast
 from logtally.plans.ledger import unread_after
 from logtally.schema import PARTITION_ID
 from logtally.session import new_work_dir
-from logtally.sinks.tables import write_batch_partition, write_capped
+from logtally.sinks.tables import read_written, write_batch_partition, write_capped
 from logtally.sources.archive import read_ledger, read_messages, table_path
 
 
@@ -85,7 +85,7 @@ def resume_word_count_job(
         write_capped(ranges, ledger_out or ledger_path, 1, hash_cols=["topic"], mode="append")
     finally:
         recs.unpersist()
-    back = spark.read.schema("word string, count int, run_id string, batch_id bigint").parquet(table_dir)
+    back = read_written(spark, table_dir, "word string, count int, run_id string, batch_id bigint")
     return back.where(F.col("run_id") == rid).select("word", "count")
 
 
@@ -175,10 +175,7 @@ def backfill_job(
         ledger_rows = _ledger_rows(wave, run_id, F.col("batch_id"))
         write_capped(ledger_rows, ledger_out, 1, hash_cols=["topic"], mode="append")
         lo = hi
-    try:
-        return spark.read.schema("word string, count int, batch_id bigint").parquet(table_dir).select("batch_id", "word", "count")
-    except AnalysisException:
-        return spark.createDataFrame([], "batch_id bigint, word string, count int")
+    return read_written(spark, table_dir, "word string, count int, batch_id bigint").select("batch_id", "word", "count")
 
 
 def rate_limited_backfill(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_offsets: int = 1000) -> DataFrame:

@@ -16,7 +16,7 @@ from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.topk import by_count, top_k_per_group
 from logtally.session import new_work_dir
-from logtally.sinks.tables import partition_file_stats, write_capped
+from logtally.sinks.tables import partition_file_stats, read_written, write_capped
 from logtally.schema import MESSAGE_ID
 from logtally.sources.archive import read_messages
 
@@ -156,11 +156,11 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str, out_dir: str | None
     ranges = batch_offset_ranges(spark, tables_dir)
     write_capped(ranges, f"{out}/ledger", max_files=max_files, hash_cols=["window_start", "topic", "partition"])
 
-    ledger = spark.read.schema(ranges.schema).parquet(f"{out}/ledger")
+    ledger = read_written(spark, f"{out}/ledger", ranges.schema)
     batches = ledger.groupBy("window_start").agg(
         F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("partitions_recorded")
     )
-    written = spark.read.schema(counts.schema).parquet(f"{out}/counts").groupBy("window_start").agg(
+    written = read_written(spark, f"{out}/counts", counts.schema).groupBy("window_start").agg(
         F.sum("count").cast("long").alias("tokens"), F.count(F.lit(1)).alias("rows_written")
     )
     report = batches.join(written, "window_start", "left")

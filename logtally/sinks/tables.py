@@ -144,13 +144,29 @@ def replace_table_atomically(df: DataFrame, table: str, root: str) -> str:
     return location
 
 
+def read_written(spark, path: str, schema) -> DataFrame:
+    """A table this package wrote, read with its declared schema.
+
+    Writers skip empty results entirely, so a table may not exist yet: it then reads
+    as an empty DataFrame of the same schema.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def partition_file_stats(spark, path: str, schema, keys: Sequence[str]) -> DataFrame:
     """Rows and data files per partition value ``keys`` of a written Parquet table.
 
     Files are counted from each row's ``_metadata.file_path``, so the figures describe
     what is on storage, not what a plan intended to write.
     """
-    back = spark.read.schema(schema).parquet(path)
+    back = read_written(spark, path, schema)
     return back.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col("_metadata.file_path")).cast("int").alias("files"),

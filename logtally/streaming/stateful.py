@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.messages import lines, tokens
 from logtally.schema import MESSAGE_ID, MESSAGE_SCHEMA
-from logtally.sinks.tables import write_batch_partition
+from logtally.sinks.tables import read_written, write_batch_partition
 from logtally.sources.subscription import select_topics
 
 TOTALS_SCHEMA = T.StructType(
@@ -81,7 +81,7 @@ def start_running_totals(
 
 def latest_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
     """Current total per word: its row from the latest batch that changed it."""
-    changes = spark.read.schema(TOTALS_SCHEMA).parquet(changes_dir)
+    changes = read_written(spark, changes_dir, TOTALS_SCHEMA)
     return changes.groupBy("word").agg(F.max_by("total", "batch_id").alias("total"))
 
 

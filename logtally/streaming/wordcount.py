@@ -32,7 +32,7 @@ from logtally.operators.counts import count_words
 from logtally.operators.ledger import ranges_of_batches
 from logtally.operators.messages import lines, tokens
 from logtally.schema import LEDGER_SCHEMA, MESSAGE_ID
-from logtally.sinks.tables import partition_file_stats, write_batch_partition
+from logtally.sinks.tables import partition_file_stats, read_written, write_batch_partition
 from logtally.sources.subscription import select_topics
 
 log = logging.getLogger(__name__)
@@ -142,10 +142,10 @@ class WordCountStream:
         return writer.start()
 
     def read_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RESULT_SCHEMA).parquet(self.table_dir)
+        return read_written(spark, self.table_dir, RESULT_SCHEMA)
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_dir)
+        return read_written(spark, self.ledger_dir, LEDGER_SCHEMA)
 
     def output_stats(self, spark: SparkSession) -> DataFrame:
         """Rows and data files of every batch in the result table (the small-file cap)."""

@@ -72,3 +72,13 @@ def test_whole_count_is_sum_of_batch_counts(spark, boundary):
         for r in count_words(message_words(part)).collect():
             summed[r.word] = summed.get(r.word, 0) + r["count"]
     assert summed == whole
+
+
+def test_stream_without_tokens_writes_no_table(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    rows = [_msg(0, 0, "   "), _msg(0, 1, None)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(landing)
+    job = replay_archive(spark, landing, str(tmp_path / "work"))
+    assert job.read_table(spark).count() == 0
+    assert not (tmp_path / "work" / "word_counts").exists()
+    assert [(r.from_offset, r.until_offset) for r in job.read_ledger(spark).collect()] == [(0, 2)]
