@@ -129,3 +129,39 @@ def message_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
         F.col("_q")[2].cast("long").alias("p99"),
         F.col("max_tokens").cast("long").alias("max_tokens"),
     )
+
+
+def token_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, how many records have a shape that makes tokens surprising.
+
+    Counts distinct records that are null, empty, only spaces, start with a space
+    (a leading empty token), hold two spaces in a row (an inner empty token), end in a
+    space (dropped trailing tokens), or hold a tab, line break or no-break space inside
+    a token; plus the number of empty tokens. Every figure is derived per record before
+    the dedup, so the dedup shuffles no values.
+    """
+    line = decode_utf8("value")
+    toks = split_words(line)
+    spaces_only = line.rlike("^ +$")
+    flags = read_messages(spark, tables_dir).select(
+        *MESSAGE_ID,
+        F.col("value").isNull().alias("_null"),
+        (line == F.lit("")).alias("_empty"),
+        F.coalesce(spaces_only, F.lit(False)).alias("_spaces"),
+        F.coalesce(line.startswith(" ") & ~spaces_only, F.lit(False)).alias("_lead"),
+        F.coalesce(line.contains("  ") & ~spaces_only, F.lit(False)).alias("_double"),
+        F.coalesce(line.endswith(" ") & ~spaces_only, F.lit(False)).alias("_trail"),
+        F.coalesce(line.rlike("[^ ][\\t\\n\\r\\u00a0]|[\\t\\n\\r\\u00a0][^ ]"), F.lit(False)).alias("_inner_ws"),
+        F.coalesce(F.size(F.filter(toks, lambda w: w == F.lit(""))), F.lit(0)).alias("_empty_tokens"),
+    ).distinct()
+    return flags.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("_null").alias("null_values"),
+        F.count_if("_empty").alias("empty_values"),
+        F.count_if("_spaces").alias("only_spaces"),
+        F.count_if("_lead").alias("leading_space"),
+        F.count_if("_double").alias("repeated_spaces"),
+        F.count_if("_trail").alias("trailing_space"),
+        F.count_if("_inner_ws").alias("other_whitespace_in_token"),
+        F.sum("_empty_tokens").cast("long").alias("empty_tokens"),
+    )

@@ -342,3 +342,29 @@ def test_rate_limited_backfill_batches_and_restart(spark, case, tmp_path):
     assert have == Counter((b, w, n) for (b, w), n in want.items())
     again = spark_rows(recovery.rate_limited_backfill(spark, d, work_dir=work))
     assert again == have
+
+
+def test_token_shape_profile(spark, case):
+    import re
+
+    d, recs = case
+    inner = re.compile("[^ ][\t\n\r\u00a0]|[\t\n\r\u00a0][^ ]")
+    per: dict = {}
+    for r in recs:
+        line = brute.decode(r["value"])
+        s = per.setdefault(r["topic"], [0] * 9)
+        s[0] += 1
+        if line is None:
+            s[1] += 1
+            continue
+        only = bool(line) and set(line) == {" "}
+        s[2] += line == ""
+        s[3] += only
+        s[4] += line.startswith(" ") and not only
+        s[5] += "  " in line and not only
+        s[6] += line.endswith(" ") and not only
+        s[7] += bool(inner.search(line))
+        s[8] += sum(1 for w in brute.java_space_split(line) if w == "")
+    want = Counter(tuple([t, *v]) for t, v in per.items())
+    have = spark_rows(counts.token_shape_profile(spark, d))
+    assert have == want, diff(have, want)
