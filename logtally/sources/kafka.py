@@ -70,3 +70,10 @@ def kafka_stream(spark: SparkSession, brokers: str, topics: str | Iterable[str],
 def kafka_range(spark: SparkSession, brokers: str, topics: str | Iterable[str], starting: str, ending: str) -> DataFrame:
     """A bounded read of ``[starting, ending)`` per partition, the read behind one batch."""
     return spark.read.format("kafka").options(**source_options(brokers, topics, starting=starting, ending=ending)).load()
+
+
+def starting_offsets_for(starts: DataFrame) -> str:
+    """``startingOffsets`` JSON from a ``topic, partition, start_offset`` table, such as
+    ``plans.ledger.kafka_starting_offsets``. One row per partition reaches the driver."""
+    rows = starts.select("topic", "partition", "start_offset").collect()
+    return starting_offsets_json((r.topic, r.partition, r.start_offset) for r in rows)

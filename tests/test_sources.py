@@ -55,3 +55,12 @@ def test_load_job_settings(spark, sf001):
     for name in ("wc-alerts", "wc-notopic", "wc-nodb", "wc-search"):
         with pytest.raises(ValueError):
             load_job_settings(settings, name)
+
+
+def test_starting_offsets_from_ledger(spark, sf001):
+    from logtally.plans.ledger import kafka_starting_offsets
+    from logtally.sources.kafka import starting_offsets_for
+
+    spec = json.loads(starting_offsets_for(kafka_starting_offsets(spark, sf001)))
+    assert set(spec) == {"feed.posts", "feed.comments", "support.chat", "search.queries", "search.queries.v2", "ops.alerts"}
+    assert all(isinstance(v, int) for parts in spec.values() for v in parts.values())
