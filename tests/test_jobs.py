@@ -368,3 +368,11 @@ def test_token_shape_profile(spark, case):
     want = Counter(tuple([t, *v]) for t, v in per.items())
     have = spark_rows(counts.token_shape_profile(spark, d))
     assert have == want, diff(have, want)
+
+
+def test_legacy_import_reports_skipped_topics(spark, sf001):
+    pos, skipped = legacy.import_positions(spark, sf001)
+    reasons = {r.topic: r.reason for r in skipped.collect()}
+    assert set(reasons) | {r.topic for r in pos.collect()} == set(TOPICS)
+    assert reasons and set(reasons.values()) <= {"missing", "malformed"}
+    assert {r.topic for r in pos.collect()}.isdisjoint(reasons)
