@@ -47,16 +47,28 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def run_id_for(spark: SparkSession, checkpoint_dir: str) -> str:
-    """The run identifier kept beside the checkpoint; created with a new checkpoint."""
+def _read_run_id(spark: SparkSession, checkpoint_dir: str) -> str | None:
     marker = f"{checkpoint_dir.rstrip('/')}/_run_id"
     try:
         row = spark.read.text(marker).first()
-        if row is not None and row.value.strip():
-            return row.value.strip()
     except Exception as exc:  # the marker does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
+        return None
+    return row.value.strip() if row is not None and row.value.strip() else None
+
+
+def has_run(spark: SparkSession, checkpoint_dir: str) -> bool:
+    """True when a run of the job already started on ``checkpoint_dir``."""
+    return _read_run_id(spark, checkpoint_dir) is not None
+
+
+def run_id_for(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The run identifier kept beside the checkpoint; created with a new checkpoint."""
+    existing = _read_run_id(spark, checkpoint_dir)
+    if existing:
+        return existing
+    marker = f"{checkpoint_dir.rstrip('/')}/_run_id"
     rid = f"run-{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([(rid,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
     return rid
