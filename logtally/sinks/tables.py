@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.sizing import fits_broadcast
+from logtally.operators.sizing import BROADCAST_MAX_ROWS
 
 
 # Target rows per written file when a partition value's rows are spread over files.
@@ -24,22 +24,24 @@ ROWS_PER_FILE = 1_000_000
 
 def _spread(
     df: DataFrame, max_files: int, hash_cols: Sequence[str], partition_by: Sequence[str]
-) -> tuple[DataFrame, list[DataFrame]]:
+) -> tuple[DataFrame | None, list[DataFrame]]:
     """Hash-partition ``df`` so that each partition value lands in at most ``max_files``
     tasks, and in only as many as its row count needs (one per ``ROWS_PER_FILE``).
 
     The per-value row counts form a table with one row per partition value; it is
     broadcast after a size check, otherwise every value may use ``max_files`` files.
+    Returns ``None`` for an input without rows.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    if not partition_by:
-        return df.repartition(max_files, *hash_cols), []
     parts = list(partition_by)
     sizes = df.groupBy(*parts).agg(
         F.least(F.lit(max_files), F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE))).cast("int").alias("_k")
     ).persist()
-    if fits_broadcast(sizes):
+    n_values = sizes.limit(BROADCAST_MAX_ROWS + 1).count()
+    if n_values == 0:
+        return None, [sizes]
+    if n_values <= BROADCAST_MAX_ROWS:
         df = df.join(F.broadcast(sizes), parts, "left")
     else:
         df = df.withColumn("_k", F.lit(max_files))
@@ -55,22 +57,26 @@ def write_capped(
     hash_cols: Sequence[str] = (),
     partition_by: Sequence[str] = (),
     mode: str = "errorifexists",
-    skip_empty: bool = True,
 ) -> bool:
     """Write ``df`` as Parquet with at most ``max_files`` files per partition value.
 
-    With ``skip_empty`` an input without rows writes nothing, not even an empty file.
-    Returns whether anything was written. ``mode='overwrite'`` replaces only the
-    partitions present in ``df`` (dynamic partition overwrite).
+    An input without rows writes nothing, not even an empty file. Returns whether
+    anything was written. ``mode='overwrite'`` replaces only the partitions present in
+    ``df`` (dynamic partition overwrite).
     """
     df = df.persist()
     cached = [df]
     try:
-        if skip_empty and df.isEmpty():
-            return False
         cols = list(hash_cols) or [c for c in df.columns if c not in partition_by]
-        spread, helpers = _spread(df, max_files, cols, list(partition_by))
-        cached += helpers
+        if partition_by:
+            spread, helpers = _spread(df, max_files, cols, list(partition_by))
+            cached += helpers
+            if spread is None:
+                return False
+        else:
+            if df.isEmpty():
+                return False
+            spread = df.repartition(max_files, *cols)
         _write(spread, path, partition_by, mode)
         return True
     finally:
