@@ -103,7 +103,9 @@ def range_join(
     return joined.select(*point_cols, *range_cols)
 
 
-def union_islands(ranges: DataFrame, lo: str = "from_offset", hi: str = "until_offset", keys: Sequence[str] = PARTITION_ID) -> DataFrame:
+def union_islands(
+    ranges: DataFrame, lo: str = "from_offset", hi: str = "until_offset", keys: Sequence[str] = PARTITION_ID
+) -> DataFrame:
     """Merge ranges into maximal disjoint islands per ``keys`` (touching ranges merge).
 
     Classic gaps-and-islands: a range starts a new island when its start lies beyond

@@ -16,7 +16,6 @@ from logtally.sinks.tables import read_written, write_capped
 from logtally.sources.archive import read_messages
 
 
-
 def word_counts(messages: DataFrame) -> DataFrame:
     """``word, count`` over the distinct records of ``messages`` as one batch."""
     return count_words(message_words(messages))

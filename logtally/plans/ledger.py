@@ -18,7 +18,6 @@ from logtally.sources.archive import read_ledger, read_messages, table_path
 from logtally.sources.subscription import parse_topics
 
 
-
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ledger(spark, table_path(tables_dir, "offset_ledger"))
 
@@ -133,7 +132,8 @@ def _messages_in(spark: SparkSession, tables_dir: str, intervals: DataFrame, lo:
     msgs = distinct_messages(read_messages(spark, tables_dir), [])
     hits = range_join(msgs, intervals.select(*PARTITION_ID, lo, hi), lo=lo, hi=hi)
     counted = hits.groupBy(*PARTITION_ID, lo).agg(F.count(F.lit(1)).alias("_n"))
-    return intervals.join(counted, [*PARTITION_ID, lo], "left").withColumn(key, F.coalesce("_n", F.lit(0)).cast("long")).drop("_n")
+    joined = intervals.join(counted, [*PARTITION_ID, lo], "left")
+    return joined.withColumn(key, F.coalesce("_n", F.lit(0)).cast("long")).drop("_n")
 
 
 def ledger_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,9 @@ def legacy_store_audit(spark: SparkSession, tables_dir: str, topics: str | Itera
     return joined.select("topic", "partition_value", "offset_value", status.alias("status"))
 
 
-def import_positions(spark: SparkSession, tables_dir: str, topics: str | Iterable[str] = LOG_TOPICS) -> tuple[DataFrame, DataFrame]:
+def import_positions(
+    spark: SparkSession, tables_dir: str, topics: str | Iterable[str] = LOG_TOPICS
+) -> tuple[DataFrame, DataFrame]:
     """Start positions from the legacy store, and the topics skipped with the reason.
 
     The stored offset is where the old job's last range began; reading resumes there,

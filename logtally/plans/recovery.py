@@ -76,7 +76,9 @@ def resume_word_count_job(
     pos = restored_positions(spark, ledger_path)
     recs = unread_after(distinct_messages(messages, ["value"]), pos).persist()
     try:
-        counts = count_words(tokens(lines(recs))).select("word", "count", F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id"))
+        counts = count_words(tokens(lines(recs))).select(
+            "word", "count", F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id")
+        )
         write_batch_partition(counts, table_dir, ["run_id", "batch_id"], max_files, ["word"])
         ranges = ranges_of_batches(recs).select(
             F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id"), *PARTITION_ID,
@@ -178,7 +180,9 @@ def backfill_job(
     return read_written(spark, table_dir, "word string, count int, batch_id bigint").select("batch_id", "word", "count")
 
 
-def rate_limited_backfill(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_offsets: int = 1000) -> DataFrame:
+def rate_limited_backfill(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_offsets: int = 1000
+) -> DataFrame:
     """Backfill from the deployment's ledger positions, 1000 offsets per partition per batch."""
     out = work_dir or new_work_dir(spark, "rate_limited_backfill")
     return backfill_job(spark, read_messages(spark, tables_dir), table_path(tables_dir, "offset_ledger"), out, max_offsets)

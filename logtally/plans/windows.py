@@ -21,7 +21,6 @@ from logtally.schema import MESSAGE_ID
 from logtally.sources.archive import read_messages
 
 
-
 def _timed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = distinct_messages(read_messages(spark, tables_dir), ["timestamp", "value"])
     return lines(msgs, keep=["topic", "partition", "offset", "timestamp"])

@@ -70,4 +70,3 @@ def launch(
     opts = launch_options(spark, settings, job.ledger_dir, job.checkpoint_dir, partitions, max_offsets_per_trigger)
     stream = spark.readStream.format("kafka").options(**opts).load()
     return job.start(stream, settings.topics)
-

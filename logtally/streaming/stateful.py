@@ -38,7 +38,9 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(MESSAGE_ID)
 
 
-def start_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
+def start_dedup(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, interval: str = "60 seconds"
+) -> StreamingQuery:
     """Write the de-duplicated stream to a Parquet sink (exactly once with the checkpoint)."""
     w = dedup_stream(stream).writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)

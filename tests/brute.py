@@ -44,8 +44,6 @@ def word_counts(records: list[dict]) -> Counter:
     return c
 
 
-
-
 def micros(ts) -> int:
     """Microseconds since the epoch of a timezone-aware UTC datetime."""
     import datetime as dt

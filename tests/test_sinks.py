@@ -49,7 +49,8 @@ def test_append_by_position_and_atomic_replace(spark, tmp_path):
     batch = spark.createDataFrame([("new", 3)], "w string, n int").withColumnRenamed("w", "word").withColumnRenamed("n", "count")
     tables.append_by_position(batch, "sink_test.wc")
     assert sorted(tuple(r) for r in spark.table("sink_test.wc").collect()) == [("new", 3), ("old", None), ("old", None)]
-    new_loc = tables.replace_table_atomically(spark.table("sink_test.wc").where("word = 'new'"), "sink_test.wc", str(tmp_path / "v"))
+    kept = spark.table("sink_test.wc").where("word = 'new'")
+    new_loc = tables.replace_table_atomically(kept, "sink_test.wc", str(tmp_path / "v"))
     assert new_loc.startswith(str(tmp_path / "v"))
     assert [tuple(r) for r in spark.table("sink_test.wc").collect()] == [("new", 3)]
     spark.sql("DROP TABLE sink_test.wc")
