@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.counts import count_words
@@ -38,9 +38,45 @@ def with_positions(messages: DataFrame, pos: DataFrame) -> DataFrame:
     return messages.join(_small(pos.select(*PARTITION_ID, "next_offset")), PARTITION_ID, "left")
 
 
+# Positions of up to this many partitions become a filter the Parquet scan can use.
+PREDICATE_MAX_PARTITIONS = 256
+
+
+def position_filter(pos: DataFrame, max_partitions: int) -> Column | None:
+    """An exact filter for "at or after the partition's position, or a partition without
+    one", or ``None`` when positions cover more than ``max_partitions`` partitions.
+
+    Only comparisons of columns with literals are used, so Parquet can skip row groups
+    whose offsets all lie below their partition's position: a resumed job reads the
+    unread tail, not the whole archive. At most ``max_partitions + 1`` rows reach the
+    driver.
+    """
+    rows = pos.select(*PARTITION_ID, "next_offset").limit(max_partitions + 1).collect()
+    if len(rows) > max_partitions:
+        return None
+    same = [(F.col("topic") == r.topic) & (F.col("partition") == r.partition) for r in rows]
+    after = [s & (F.col("offset") >= F.lit(r.next_offset)) for s, r in zip(same, rows)]
+    if not rows:
+        return F.lit(True)
+    known = same[0]
+    for s in same[1:]:
+        known = known | s
+    cond = ~known
+    for a in after:
+        cond = cond | a
+    return cond
+
+
 def unread_after(messages: DataFrame, pos: DataFrame) -> DataFrame:
     """Records at or after their partition's position; all records of partitions
-    without one."""
+    without one.
+
+    With positions for a bounded number of partitions this is a filter pushed into the
+    scan; otherwise a join against the broadcast positions.
+    """
+    cond = position_filter(pos, PREDICATE_MAX_PARTITIONS)
+    if cond is not None:
+        return messages.where(cond)
     joined = with_positions(messages, pos)
     keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return joined.where(keep).drop("next_offset")

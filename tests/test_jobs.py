@@ -376,3 +376,18 @@ def test_legacy_import_reports_skipped_topics(spark, sf001):
     assert set(reasons) | {r.topic for r in pos.collect()} == set(TOPICS)
     assert reasons and set(reasons.values()) <= {"missing", "malformed"}
     assert {r.topic for r in pos.collect()}.isdisjoint(reasons)
+
+
+def test_position_filter_and_join_agree(spark, sf001, monkeypatch):
+    from logtally.operators.ledger import positions
+    from logtally.sources.archive import read_ledger, read_messages
+
+    msgs = read_messages(spark, sf001).select("topic", "partition", "offset").distinct()
+    pos = positions(read_ledger(spark, f"{sf001}/offset_ledger.parquet"))
+    by_filter = spark_rows(ledger.unread_after(msgs, pos))
+    monkeypatch.setattr(ledger, "PREDICATE_MAX_PARTITIONS", 0)
+    assert ledger.position_filter(pos, 0) is None
+    joined = ledger.unread_after(msgs, pos)
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    by_join = spark_rows(joined)
+    assert by_filter == by_join and by_filter
