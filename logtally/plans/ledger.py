@@ -247,6 +247,21 @@ def committed_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ledger_commit_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed batch: the latest record time among its retained records, its last
+    commit time, and the delay between them in microseconds.
+
+    Records without time are left out; batches with no timed record have no row. The
+    delay shows how far a live run trailed the log when it committed.
+    """
+    recs = batch_records(spark, tables_dir, columns=["timestamp", "timestampType"]).where(F.col("timestampType") != -1)
+    last = recs.groupBy(*BATCH_ID).agg(F.max("timestamp").alias("last_record_time"))
+    commits = _ledger(spark, tables_dir).groupBy(*BATCH_ID).agg(F.max("committed_at").alias("committed_at"))
+    joined = last.join(commits, BATCH_ID, "inner")
+    delay = F.unix_micros("committed_at") - F.unix_micros("last_record_time")
+    return joined.select(*BATCH_ID, "last_record_time", "committed_at", delay.alias("latency_us"))
+
+
 def batch_preview(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of every committed batch, in a repeatable order."""
     ranked = top_k_per_group(ledger_batch_word_count(spark, tables_dir), BATCH_ID, by_count(), k)

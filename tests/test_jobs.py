@@ -391,3 +391,21 @@ def test_position_filter_and_join_agree(spark, sf001, monkeypatch):
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     by_join = spark_rows(joined)
     assert by_filter == by_join and by_filter
+
+
+def test_ledger_commit_latency(spark, case):
+    d, recs = case
+    led = brute.ledger_rows(d)
+    members = brute.batch_members(recs, led)
+    commits: dict = {}
+    for r in led:
+        b = (r["run_id"], r["batch_id"])
+        commits[b] = max(commits.get(b, r["committed_at"]), r["committed_at"])
+    want = Counter()
+    for b, ms in members.items():
+        timed = [brute.micros(m["timestamp"]) for m in ms if m["timestampType"] != -1]
+        if timed:
+            last, done = max(timed), brute.micros(commits[b])
+            want[(*b, brute.from_micros(last), brute.from_micros(done), done - last)] += 1
+    have = spark_rows(ledger.ledger_commit_latency(spark, d))
+    assert have == want, diff(have, want)
