@@ -43,17 +43,23 @@ def previous_in_partition(
     )
     kept = base.where(F.col("_lag_offset").isNull() | (F.col("_lag_offset") != F.col("offset")))
 
-    # Last record of each chunk, then the last record of the previous non-empty chunk.
+    # Last record of each chunk. The previous non-empty chunk of every chunk is found by
+    # a window over chunk numbers only (a few bytes per chunk, even for a partition of
+    # billions of records); its last record is then fetched by an equi-join keyed by
+    # chunk, which spreads evenly, so no large value passes through a per-partition task.
     last = base.where(F.col("_lead_offset").isNull()).select(
         "topic", "partition", "_chunk", F.col("offset").alias("_c_offset"), *[F.col(c).alias(f"_c_{c}") for c in carry]
     )
     wc = Window.partitionBy("topic", "partition").orderBy("_chunk")
-    carried = last.select(
+    prev_chunk = last.select("topic", "partition", "_chunk", F.lag("_chunk").over(wc).alias("_prev_chunk"))
+    carried = prev_chunk.join(
+        last.withColumnRenamed("_chunk", "_prev_chunk"), ["topic", "partition", "_prev_chunk"], "left"
+    ).select(
         "topic",
         "partition",
         "_chunk",
-        F.lag("_c_offset").over(wc).alias("_lag_offset"),
-        *[F.lag(f"_c_{c}").over(wc).alias(f"_lag_{c}") for c in carry],
+        F.col("_c_offset").alias("_lag_offset"),
+        *[F.col(f"_c_{c}").alias(f"_lag_{c}") for c in carry],
     )
 
     lag_cols = ["_lag_offset", *[f"_lag_{c}" for c in carry]]
