@@ -18,7 +18,7 @@ from logtally.operators.ledger import positions, ranges_of_batches
 from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.sizing import fits_broadcast
 from logtally.plans.ledger import unread_after
-from logtally.schema import PARTITION_ID
+from logtally.schema import MESSAGE_ID, PARTITION_ID
 from logtally.session import new_work_dir
 from logtally.sinks.tables import read_written, write_batch_partition, write_capped
 from logtally.sources.archive import read_ledger, read_messages, table_path
@@ -74,19 +74,20 @@ def resume_word_count_job(
     """
     rid = run_id or f"resume-{uuid.uuid4().hex[:8]}"
     pos = restored_positions(spark, ledger_path)
-    recs = unread_after(distinct_messages(messages, ["value"]), pos).persist()
-    try:
-        counts = count_words(tokens(lines(recs))).select(
-            "word", "count", F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id")
-        )
-        write_batch_partition(counts, table_dir, ["run_id", "batch_id"], max_files, ["word"])
-        ranges = ranges_of_batches(recs).select(
-            F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id"), *PARTITION_ID,
-            "from_offset", "until_offset", F.current_timestamp().alias("committed_at"),
-        )
-        write_capped(ranges, ledger_out or ledger_path, 1, hash_cols=["topic"], mode="append")
-    finally:
-        recs.unpersist()
+    # The unread tail is scanned twice rather than cached: once with values for the
+    # counts, once with record ids only for the ranges read (minimum and maximum need no
+    # dedup).
+    recs = unread_after(distinct_messages(messages, ["value"]), pos)
+    counts = count_words(tokens(lines(recs))).select(
+        "word", "count", F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id")
+    )
+    write_batch_partition(counts, table_dir, ["run_id", "batch_id"], max_files, ["word"])
+    read = unread_after(messages.select(*MESSAGE_ID), pos)
+    ranges = ranges_of_batches(read).select(
+        F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id"), *PARTITION_ID,
+        "from_offset", "until_offset", F.current_timestamp().alias("committed_at"),
+    )
+    write_capped(ranges, ledger_out or ledger_path, 1, hash_cols=["topic"], mode="append")
     back = read_written(spark, table_dir, "word string, count int, run_id string, batch_id bigint")
     return back.where(F.col("run_id") == rid).select("word", "count")
 
@@ -156,7 +157,10 @@ def backfill_job(
     except AnalysisException:
         pos = restored_positions(spark, ledger_path)
         planned = plan_backlog(messages, pos, max_offsets).select(*BACKLOG_SCHEMA.fieldNames())
-        planned.repartitionByRange("batch_id").sortWithinPartitions("batch_id").write.parquet(plan_dir)
+        # Ranges of (batch, record id): a heavy batch still splits over tasks, and files
+        # stay sorted by batch so that each wave's filter skips other batches' row groups.
+        order = ["batch_id", "topic", "partition", "offset"]
+        planned.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(plan_dir)
         plan = spark.read.schema(BACKLOG_SCHEMA).parquet(plan_dir)
 
     last = plan.select(F.max("batch_id")).first()[0]
