@@ -111,6 +111,46 @@ def write_batch_partition(
         df.unpersist()
 
 
+def ensure_partitioned_table(spark, table: str, location: str) -> None:
+    """Create catalog table ``table`` (``database.table``) for per-batch word counts if it
+    does not exist: Parquet files under ``location``, partitioned by run and batch."""
+    db = table.rsplit(".", 1)[0] if "." in table else None
+    if db:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} (word STRING, `count` INT, run_id STRING, batch_id BIGINT) "
+        f"USING parquet PARTITIONED BY (run_id, batch_id) LOCATION '{location}'"
+    )
+
+
+def insert_batch_partition(
+    df: DataFrame, table: str, run_id: str, batch_id: int, max_files: int = 10, view: str = "wc"
+) -> int:
+    """Replace partition ``(run_id, batch_id)`` of catalog table ``table`` with the
+    ``word, count`` rows of ``df``, by SQL over the batch's own temporary view.
+
+    ``INSERT OVERWRITE ... PARTITION`` with static values touches only that partition,
+    so a rerun batch replaces its own rows and earlier batches stay. An empty batch runs
+    no insert and writes no file; otherwise at most ``max_files`` files are written.
+    """
+    spark = df.sparkSession
+    df = df.select("word", "count").persist()
+    try:
+        n = df.count()
+        if n == 0:
+            return 0
+        k = max(1, min(max_files, -(-n // ROWS_PER_FILE)))
+        df.repartition(k, "word").createOrReplaceTempView(view)
+        rid = run_id.replace("'", "")
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (run_id = '{rid}', batch_id = {int(batch_id)}) "
+            f"SELECT word, `count` FROM `{view}`"
+        )
+        return n
+    finally:
+        df.unpersist()
+
+
 def _write(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     out = df.write.mode(mode)
     if partition_by:

@@ -32,7 +32,13 @@ from logtally.operators.counts import count_words
 from logtally.operators.ledger import ranges_of_batches
 from logtally.operators.messages import lines, tokens
 from logtally.schema import LEDGER_SCHEMA, MESSAGE_ID
-from logtally.sinks.tables import partition_file_stats, read_written, write_batch_partition
+from logtally.sinks.tables import (
+    ensure_partitioned_table,
+    insert_batch_partition,
+    partition_file_stats,
+    read_written,
+    write_batch_partition,
+)
 from logtally.sources.subscription import select_topics
 
 log = logging.getLogger(__name__)
@@ -79,8 +85,11 @@ class WordCountStream:
     """Configuration and batch logic of the streaming word count.
 
     ``table_dir`` and ``ledger_dir`` are Parquet tables partitioned by
-    ``(run_id, batch_id)``. ``after_data_write`` is called with the batch id between
-    the data write and the ledger write (for metrics, or to test recovery).
+    ``(run_id, batch_id)``. With ``table_name`` (``database.table``) the counts go into
+    that catalog table, created over ``table_dir`` if absent, by SQL over the batch's
+    temporary view; ``staging_dir`` keeps Hive's staging files out of the table folder.
+    ``after_data_write`` is called with the batch id between the data
+    write and the ledger write (for metrics, or to test recovery).
     """
 
     table_dir: str
@@ -92,6 +101,8 @@ class WordCountStream:
     dedup: bool = True
     after_data_write: Callable[[int], None] | None = None
     show_preview: bool = False
+    table_name: str | None = None
+    staging_dir: str | None = None
     previews: dict = field(default_factory=dict)
 
     def prepare(self, stream: DataFrame, topics: str | Iterable[str] | None = None) -> DataFrame:
@@ -109,7 +120,10 @@ class WordCountStream:
                 "word", "count", F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("long").alias("batch_id")
             ).persist()
             try:
-                written = write_batch_partition(counts, self.table_dir, ["run_id", "batch_id"], self.max_files, ["word"])
+                if self.table_name:
+                    written = insert_batch_partition(counts, self.table_name, run_id, batch_id, self.max_files)
+                else:
+                    written = write_batch_partition(counts, self.table_dir, ["run_id", "batch_id"], self.max_files, ["word"])
                 if self.after_data_write is not None:
                     self.after_data_write(batch_id)
                 ranges = ranges_of_batches(batch).select(
@@ -143,6 +157,11 @@ class WordCountStream:
         """Start the query; it resumes from ``checkpoint_dir`` when one exists."""
         spark = stream.sparkSession
         run_id = run_id_for(spark, self.checkpoint_dir)
+        if self.table_name:
+            ensure_partitioned_table(spark, self.table_name, self.table_dir)
+            if self.staging_dir:
+                # Hive-format tables stage their files here, outside the table folder.
+                spark.sql(f"SET hive.exec.stagingdir={self.staging_dir}")
 
         def each(batch: DataFrame, batch_id: int) -> None:
             self.process_batch(batch, batch_id, run_id)
@@ -154,6 +173,8 @@ class WordCountStream:
         return writer.start()
 
     def read_table(self, spark: SparkSession) -> DataFrame:
+        if self.table_name:
+            return spark.table(self.table_name).select(*RESULT_SCHEMA.fieldNames())
         return read_written(spark, self.table_dir, RESULT_SCHEMA)
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:

@@ -82,3 +82,30 @@ def test_stream_without_tokens_writes_no_table(spark, tmp_path):
     assert job.read_table(spark).count() == 0
     assert not (tmp_path / "work" / "word_counts").exists()
     assert [(r.from_offset, r.until_offset) for r in job.read_ledger(spark).collect()] == [(0, 2)]
+
+
+def test_stream_into_catalog_table_by_sql(spark, tmp_path):
+    from logtally.streaming.wordcount import WordCountStream
+    from logtally.sources.archive import stream_messages
+
+    landing = str(tmp_path / "landing")
+    _land(spark, landing)
+    work = tmp_path / "work"
+    job = WordCountStream(
+        table_dir=str(work / "word_counts"),
+        ledger_dir=str(work / "offset_ledger"),
+        checkpoint_dir=str(work / "checkpoint"),
+        table_name="stream_sql.test_wc",
+    )
+    job.start(stream_messages(spark, landing, 1), available_now=True).awaitTermination()
+    rows = sorted((r.batch_id, r.word, r["count"]) for r in job.read_table(spark).collect())
+    assert rows == [(0, "a", 2), (0, "b", 2), (0, "c", 1), (2, "", 2), (2, "a", 1), (2, "c", 1)]
+    # Replacing a batch's partition again leaves the other batches untouched.
+    from logtally.sinks.tables import insert_batch_partition
+
+    run_id = job.read_table(spark).first().run_id
+    again = spark.createDataFrame([("z", 9)], "word string, count int")
+    insert_batch_partition(again, "stream_sql.test_wc", run_id, 2)
+    rows = sorted((r.batch_id, r.word, r["count"]) for r in job.read_table(spark).collect())
+    assert rows == [(0, "a", 2), (0, "b", 2), (0, "c", 1), (2, "z", 9)]
+    spark.sql("DROP TABLE stream_sql.test_wc")
