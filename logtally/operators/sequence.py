@@ -21,7 +21,12 @@ CHUNK = 4096
 
 
 def _chunked(df: DataFrame, chunk: int) -> DataFrame:
-    return df.withColumn("_chunk", F.expr(f"`offset` div {int(chunk)}"))
+    # Record ids are never null. Stating it up front keeps every branch built from this
+    # frame identical below its shuffle, so Spark reuses one exchange for all of them
+    # instead of moving the records once per branch.
+    ids = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    chunked = df.where(ids).withColumn("_chunk", F.expr(f"`offset` div {int(chunk)}"))
+    return chunked.where(F.col("_chunk").isNotNull())
 
 
 def previous_in_partition(
@@ -62,16 +67,20 @@ def previous_in_partition(
         *[F.col(f"_c_{c}").alias(f"_lag_{c}") for c in carry],
     )
 
-    lag_cols = ["_lag_offset", *[f"_lag_{c}" for c in carry]]
-    inner = kept.where(F.col("_lag_offset").isNotNull())
-    firsts = (
-        kept.where(F.col("_lag_offset").isNull())
-        .drop(*lag_cols)
-        .join(carried, ["topic", "partition", "_chunk"], "left")
+    # Every kept record takes one left join against the per-chunk carry table (one row
+    # per chunk): records keep the partitioning of the window, and no second branch of
+    # the large data is needed. Only a chunk's first record uses the carried values.
+    carried = carried.select(
+        "topic", "partition", "_chunk", *[F.col(c).alias(f"_carry{c}") for c in ["_lag_offset", *[f"_lag_{x}" for x in carry]]]
     )
-    out = inner.unionByName(firsts.select(*inner.columns))
-    renames = {"_lag_offset": f"{prefix}offset", **{f"_lag_{c}": f"{prefix}{c}" for c in carry}}
-    return out.drop("_chunk", "_lead_offset").withColumnsRenamed(renames)
+    joined = kept.join(carried, ["topic", "partition", "_chunk"], "left")
+    head = F.col("_lag_offset").isNull()
+    fixed = joined.select(
+        *[c for c in data.columns if c != "_chunk"],
+        F.when(head, F.col("_carry_lag_offset")).otherwise(F.col("_lag_offset")).alias(f"{prefix}offset"),
+        *[F.when(head, F.col(f"_carry_lag_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}") for c in carry],
+    )
+    return fixed
 
 
 def prior_max_in_partition(records: DataFrame, value: str, out: str, chunk: int = CHUNK) -> DataFrame:
