@@ -28,8 +28,9 @@ def _spread(
     """Hash-partition ``df`` so that each partition value lands in at most ``max_files``
     tasks, and in only as many as its row count needs (one per ``ROWS_PER_FILE``).
 
-    The per-value row counts form a table with one row per partition value; it is
-    broadcast after a size check, otherwise every value may use ``max_files`` files.
+    Only values that need more than one file are listed, at most one per
+    ``ROWS_PER_FILE`` rows of input; that list is broadcast after a size check and every
+    other value gets one file. Beyond the bound every value may use ``max_files`` files.
     Returns ``None`` for an input without rows.
     """
     if max_files < 1:
@@ -38,11 +39,11 @@ def _spread(
     sizes = df.groupBy(*parts).agg(
         F.least(F.lit(max_files), F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE))).cast("int").alias("_k")
     ).persist()
-    n_values = sizes.limit(BROADCAST_MAX_ROWS + 1).count()
-    if n_values == 0:
+    if sizes.limit(1).count() == 0:
         return None, [sizes]
-    if n_values <= BROADCAST_MAX_ROWS:
-        df = df.join(F.broadcast(sizes), parts, "left")
+    big = sizes.where(F.col("_k") > 1)
+    if big.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        df = df.join(F.broadcast(big), parts, "left").withColumn("_k", F.coalesce(F.col("_k"), F.lit(1)))
     else:
         df = df.withColumn("_k", F.lit(max_files))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in hash_cols]), F.col("_k"))
