@@ -88,6 +88,9 @@ class WordCountStream:
     ``(run_id, batch_id)``. With ``table_name`` (``database.table``) the counts go into
     that catalog table, created over ``table_dir`` if absent, by SQL over the batch's
     temporary view; ``staging_dir`` keeps Hive's staging files out of the table folder.
+    With ``resume_from_ledger``, a fresh checkpoint reads only records at or after each
+    partition's committed position in the ledger, so a run that lost its checkpoint
+    does not count what earlier runs committed.
     ``after_data_write`` is called with the batch id between the data
     write and the ledger write (for metrics, or to test recovery).
     """
@@ -103,6 +106,7 @@ class WordCountStream:
     show_preview: bool = False
     table_name: str | None = None
     staging_dir: str | None = None
+    resume_from_ledger: bool = False
     previews: dict = field(default_factory=dict)
 
     def prepare(self, stream: DataFrame, topics: str | Iterable[str] | None = None) -> DataFrame:
@@ -156,6 +160,8 @@ class WordCountStream:
     ) -> StreamingQuery:
         """Start the query; it resumes from ``checkpoint_dir`` when one exists."""
         spark = stream.sparkSession
+        if self.resume_from_ledger and not has_run(spark, self.checkpoint_dir):
+            stream = self._after_committed(spark, stream)
         run_id = run_id_for(spark, self.checkpoint_dir)
         if self.table_name:
             ensure_partitioned_table(spark, self.table_name, self.table_dir)
@@ -172,6 +178,19 @@ class WordCountStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=self.interval)
         return writer.start()
 
+    def _after_committed(self, spark: SparkSession, stream: DataFrame) -> DataFrame:
+        from logtally.plans.ledger import PREDICATE_MAX_PARTITIONS, position_filter
+        from logtally.plans.recovery import restored_positions
+
+        pos = restored_positions(spark, self.ledger_dir)
+        cond = position_filter(pos, PREDICATE_MAX_PARTITIONS)
+        if cond is not None:
+            return stream.where(cond)
+        # Many partitions: a stream-static join against the broadcast positions.
+        joined = stream.join(F.broadcast(pos.select("topic", "partition", "next_offset")), ["topic", "partition"], "left")
+        keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+        return joined.where(keep).drop("next_offset")
+
     def read_table(self, spark: SparkSession) -> DataFrame:
         if self.table_name:
             return spark.table(self.table_name).select(*RESULT_SCHEMA.fieldNames())

@@ -109,3 +109,34 @@ def test_stream_into_catalog_table_by_sql(spark, tmp_path):
     rows = sorted((r.batch_id, r.word, r["count"]) for r in job.read_table(spark).collect())
     assert rows == [(0, "a", 2), (0, "b", 2), (0, "c", 1), (2, "z", 9)]
     spark.sql("DROP TABLE stream_sql.test_wc")
+
+
+def test_new_checkpoint_resumes_from_ledger(spark, tmp_path):
+    from logtally.sources.archive import stream_messages
+    from logtally.streaming.wordcount import WordCountStream
+
+    landing = tmp_path / "landing"
+    first, rest = INTERVALS[:2], INTERVALS[2:]
+    for rows in first:
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+    work = tmp_path / "work"
+
+    def job(checkpoint):
+        return WordCountStream(
+            table_dir=str(work / "word_counts"),
+            ledger_dir=str(work / "offset_ledger"),
+            checkpoint_dir=str(work / checkpoint),
+            resume_from_ledger=True,
+        )
+
+    job("checkpoint-1").start(stream_messages(spark, str(landing), 1), available_now=True).awaitTermination()
+    for rows in rest:
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+    # The first checkpoint is lost; a new one starts from the ledger's positions.
+    second = job("checkpoint-2")
+    second.start(stream_messages(spark, str(landing), 10), available_now=True).awaitTermination()
+    totals: dict = {}
+    for r in second.read_table(spark).collect():
+        totals[r.word] = totals.get(r.word, 0) + r["count"]
+    assert totals == {"a": 3, "b": 2, "c": 2, "": 2}
+    assert len({r.run_id for r in second.read_ledger(spark).collect()}) == 2
