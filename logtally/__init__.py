@@ -13,7 +13,9 @@ Layout:
                 per-partition sequence logic, top-k)
 * ``sinks``     table writers: capped files, empty guard, partition replace, SQL append
 * ``plans``     the named jobs over a folder of tables
-* ``streaming`` the Structured Streaming word-count job and its stateful variants
+* ``streaming`` the Structured Streaming word-count job, its stateful variants and the
+                start-up from job settings
+* ``config``    validated job settings; ``session`` the shared output folder
 """
 
 __version__ = "0.1.0"
