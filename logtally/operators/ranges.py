@@ -36,7 +36,7 @@ def _div(a: str, b: str):
 
 
 def _clipped_ranges(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str, keys: Sequence[str]) -> DataFrame:
-    extents = points.groupBy(*keys).agg(F.min(point).alias("_pmin"), F.max(point).alias("_pmax"))
+    extents = points.select(*keys, point).groupBy(*keys).agg(F.min(point).alias("_pmin"), F.max(point).alias("_pmax"))
     clipped = (
         ranges.join(extents, list(keys), "inner")
         .withColumn("_lo", F.greatest(F.col(lo), F.col("_pmin")))
@@ -60,17 +60,23 @@ def range_join(
     lo: str = "from_offset",
     hi: str = "until_offset",
     keys: Sequence[str] = PARTITION_ID,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Join each point to every range of the same ``keys`` with ``lo <= point < hi``.
 
     ``how`` is ``inner`` (one row per point and matching range, with the columns of
     both), ``left_semi`` (points inside some range) or ``left_anti`` (points inside no
     range, including every point of a partition without ranges).
+
+    ``bounds`` (``keys`` and ``point`` columns) is where the offset extents of each
+    partition are taken from, by default ``points``. Extents do not change with
+    repeated rows, so callers whose points come out of a dedup pass the raw scan: the
+    size check then never runs the dedup shuffle a second time.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported range join: {how}")
     keys = list(keys)
-    ranged = _clipped_ranges(points, ranges, point, lo, hi, keys).persist()
+    ranged = _clipped_ranges(points if bounds is None else bounds, ranges, point, lo, hi, keys).persist()
     widths = ranged.select(*keys, "_w").distinct()
     if fits_broadcast(widths):
         located = points.join(F.broadcast(widths), keys, "left").withColumn(
