@@ -123,7 +123,9 @@ def plan_backlog(messages: DataFrame, pos: DataFrame, max_offsets: int) -> DataF
     offsets use up room. The per-partition starts are broadcast after a size check.
     """
     recs = distinct_messages(messages, ["value"])
-    firsts = recs.groupBy(*PARTITION_ID).agg(F.min("offset").alias("_first"))
+    # First offsets do not change with repeated rows: take them from the raw scan, so the
+    # size check below runs no dedup shuffle.
+    firsts = messages.groupBy(*PARTITION_ID).agg(F.min("offset").alias("_first"))
     starts = firsts.join(pos.select(*PARTITION_ID, "next_offset"), PARTITION_ID, "left").select(
         *PARTITION_ID, F.coalesce("next_offset", "_first").alias("_start")
     ).persist()
