@@ -17,7 +17,7 @@ from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, message_words
 from logtally.plans.ledger import unread_after
 from logtally.schema import LOG_TOPICS
-from logtally.sinks.tables import append_by_position
+from logtally.sinks.tables import append_by_position, session_setting
 from logtally.sources.archive import read_kv_positions, read_legacy_counts, read_messages
 from logtally.sources.subscription import parse_topics
 
@@ -136,10 +136,8 @@ def append_word_counts(counts: DataFrame, table: str, staging_dir: str | None =
     a Hive-format table, ``staging_dir`` keeps Hive's staging files out of the table
     folder, as the legacy job did.
     """
-    spark = counts.sparkSession
-    if staging_dir:
-        spark.sql(f"SET hive.exec.stagingdir={staging_dir}")
-    append_by_position(counts.select("word", "count"), table)
+    with session_setting(counts.sparkSession, "hive.exec.stagingdir", staging_dir):
+        append_by_position(counts.select("word", "count"), table)
 
 
 # Reference SQL (DuckDB, over the tables as views of the same names) stating what the

@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,13 @@ def ensure_partitioned_table(spark, table: str, location: str) -> None:
 
 
 def insert_batch_partition(
-    df: DataFrame, table: str, run_id: str, batch_id: int, max_files: int = 10, view: str = "wc"
+    df: DataFrame,
+    table: str,
+    run_id: str,
+    batch_id: int,
+    max_files: int = 10,
+    view: str = "wc",
+    staging_dir: str | None = None,
 ) -> int:
     """Replace partition ``(run_id, batch_id)`` of catalog table ``table`` with the
     ``word, count`` rows of ``df``, by SQL over the batch's own temporary view.
@@ -133,6 +140,7 @@ def insert_batch_partition(
     ``INSERT OVERWRITE ... PARTITION`` with static values touches only that partition,
     so a rerun batch replaces its own rows and earlier batches stay. An empty batch runs
     no insert and writes no file; otherwise at most ``max_files`` files are written.
+    ``staging_dir`` keeps a Hive-format table's staging files out of its folder.
     """
     spark = df.sparkSession
     df = df.select("word", "count").persist()
@@ -143,10 +151,11 @@ def insert_batch_partition(
         k = max(1, min(max_files, -(-n // ROWS_PER_FILE)))
         df.repartition(k, "word").createOrReplaceTempView(view)
         rid = run_id.replace("'", "")
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (run_id = '{rid}', batch_id = {int(batch_id)}) "
-            f"SELECT word, `count` FROM `{view}`"
-        )
+        with session_setting(spark, "hive.exec.stagingdir", staging_dir):
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (run_id = '{rid}', batch_id = {int(batch_id)}) "
+                f"SELECT word, `count` FROM `{view}`"
+            )
         return n
     finally:
         df.unpersist()
@@ -161,6 +170,27 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) ->
     out.parquet(path)
 
 
+@contextmanager
+def session_setting(spark, key: str, value: str | None) -> Iterator[None]:
+    """Set a session setting for the duration of a block, then restore what was there.
+
+    The session belongs to the caller; writers that need a setting (such as Hive's
+    staging folder) must not leave it changed. ``None`` leaves the setting alone.
+    """
+    if value is None:
+        yield
+        return
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def append_by_position(df: DataFrame, table: str, view: str = "wc", columns: Sequence[str] = ("word", "count")) -> None:
     """Append ``df`` to the catalog table ``table`` (``database.table``) by column position.
 

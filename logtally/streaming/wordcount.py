@@ -125,7 +125,9 @@ class WordCountStream:
             ).persist()
             try:
                 if self.table_name:
-                    written = insert_batch_partition(counts, self.table_name, run_id, batch_id, self.max_files)
+                    written = insert_batch_partition(
+                        counts, self.table_name, run_id, batch_id, self.max_files, staging_dir=self.staging_dir
+                    )
                 else:
                     written = write_batch_partition(counts, self.table_dir, ["run_id", "batch_id"], self.max_files, ["word"])
                 if self.after_data_write is not None:
@@ -165,9 +167,6 @@ class WordCountStream:
         run_id = run_id_for(spark, self.checkpoint_dir)
         if self.table_name:
             ensure_partitioned_table(spark, self.table_name, self.table_dir)
-            if self.staging_dir:
-                # Hive-format tables stage their files here, outside the table folder.
-                spark.sql(f"SET hive.exec.stagingdir={self.staging_dir}")
 
         def each(batch: DataFrame, batch_id: int) -> None:
             self.process_batch(batch, batch_id, run_id)

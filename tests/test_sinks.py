@@ -54,3 +54,11 @@ def test_append_by_position_and_atomic_replace(spark, tmp_path):
     assert new_loc.startswith(str(tmp_path / "v"))
     assert [tuple(r) for r in spark.table("sink_test.wc").collect()] == [("new", 3)]
     spark.sql("DROP TABLE sink_test.wc")
+
+
+def test_session_setting_is_restored(spark):
+    key = "hive.exec.stagingdir"
+    before = spark.conf.get(key, None)
+    with tables.session_setting(spark, key, "/elsewhere/.staging"):
+        assert spark.conf.get(key) == "/elsewhere/.staging"
+    assert spark.conf.get(key, None) == before
