@@ -140,3 +140,13 @@ def test_new_checkpoint_resumes_from_ledger(spark, tmp_path):
         totals[r.word] = totals.get(r.word, 0) + r["count"]
     assert totals == {"a": 3, "b": 2, "c": 2, "": 2}
     assert len({r.run_id for r in second.read_ledger(spark).collect()}) == 2
+
+
+def test_blank_topic_list_fails_at_start(spark, tmp_path):
+    import pytest
+
+    landing = str(tmp_path / "landing")
+    _land(spark, landing)
+    with pytest.raises(ValueError):
+        replay_archive(spark, landing, str(tmp_path / "work"), topics=" \t ")
+    assert not (tmp_path / "work" / "checkpoint" / "offsets").exists()
