@@ -39,7 +39,7 @@ from logtally.sinks.tables import (
     read_written,
     write_batch_partition,
 )
-from logtally.sources.subscription import select_topics
+from logtally.sources.subscription import parse_topics, select_topics
 
 log = logging.getLogger(__name__)
 
@@ -162,6 +162,8 @@ class WordCountStream:
     ) -> StreamingQuery:
         """Start the query; it resumes from ``checkpoint_dir`` when one exists."""
         spark = stream.sparkSession
+        if topics is not None:
+            topics = parse_topics(topics)  # a blank subscription stops here, before any write
         if self.resume_from_ledger and not has_run(spark, self.checkpoint_dir):
             stream = self._after_committed(spark, stream)
         run_id = run_id_for(spark, self.checkpoint_dir)

@@ -149,4 +149,4 @@ def test_blank_topic_list_fails_at_start(spark, tmp_path):
     _land(spark, landing)
     with pytest.raises(ValueError):
         replay_archive(spark, landing, str(tmp_path / "work"), topics=" \t ")
-    assert not (tmp_path / "work" / "checkpoint" / "offsets").exists()
+    assert not (tmp_path / "work").exists()
