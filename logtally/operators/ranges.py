@@ -24,6 +24,7 @@ from logtally.operators.sizing import fits_broadcast
 from logtally.schema import PARTITION_ID
 
 MAX_BUCKET_WIDTH = 1 << 20
+DEFAULT_BUCKET_WIDTH = 1 << 12
 
 
 def _div(a: str, b: str):
@@ -61,6 +62,7 @@ def range_join(
     hi: str = "until_offset",
     keys: Sequence[str] = PARTITION_ID,
     bounds: DataFrame | None = None,
+    dedup: bool = False,
 ) -> DataFrame:
     """Join each point to every range of the same ``keys`` with ``lo <= point < hi``.
 
@@ -72,6 +74,10 @@ def range_join(
     partition are taken from, by default ``points``. Extents do not change with
     repeated rows, so callers whose points come out of a dedup pass the raw scan: the
     size check then never runs the dedup shuffle a second time.
+
+    With ``dedup`` the points are de-duplicated here, after each gets its bucket: the
+    shuffle by (keys, bucket) then serves both the dedup and, when the ranges are too
+    many to broadcast, the join, so the points move once.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported range join: {how}")
@@ -79,8 +85,10 @@ def range_join(
     ranged = _clipped_ranges(points if bounds is None else bounds, ranges, point, lo, hi, keys).persist()
     widths = ranged.select(*keys, "_w").distinct()
     if fits_broadcast(widths):
+        # Partitions without ranges get a default bucket; it matches nothing, and it keeps
+        # their points from piling into one null group when they are shuffled by bucket.
         located = points.join(F.broadcast(widths), keys, "left").withColumn(
-            "_b", _div(point, "_w")
+            "_b", F.coalesce(_div(point, "_w"), _div(point, str(DEFAULT_BUCKET_WIDTH)))
         ).drop("_w")
     else:
         # Too many partitions to ship their widths: fall back to one global width, which
@@ -89,6 +97,9 @@ def range_join(
         ranged = ranged.withColumn("_w", F.lit(int(global_w)).cast("long"))
         located = points.withColumn("_b", _div(point, str(int(global_w))))
 
+    if dedup:
+        located = located.repartition(*keys, "_b").distinct()
+
     expanded = ranged.withColumn(
         "_b", F.explode(F.sequence(_div("_lo", "_w"), _div("(`_hi` - 1)", "_w")))
     ).drop("_lo", "_hi", "_w")

@@ -146,16 +146,16 @@ def offset_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records inside each distinct committed range: one row per range and record."""
     ranges = _ledger(spark, tables_dir).select(*BATCH_ID, *PARTITION_ID, "from_offset", "until_offset").distinct()
     raw = read_messages(spark, tables_dir)
-    msgs = distinct_messages(raw, [])
-    return range_join(msgs, ranges, bounds=raw).select(*BATCH_ID, *PARTITION_ID, "offset")
+    msgs = raw.select(*PARTITION_ID, "offset")
+    return range_join(msgs, ranges, bounds=raw, dedup=True).select(*BATCH_ID, *PARTITION_ID, "offset")
 
 
 def unread_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that no committed range of any run covers."""
     ranges = _ledger(spark, tables_dir).select(*PARTITION_ID, "from_offset", "until_offset").distinct()
     raw = read_messages(spark, tables_dir)
-    msgs = distinct_messages(raw, ["timestamp"])
-    return range_join(msgs, ranges, how="left_anti", bounds=raw).select(*PARTITION_ID, "offset", "timestamp")
+    msgs = raw.select(*PARTITION_ID, "offset", "timestamp")
+    return range_join(msgs, ranges, how="left_anti", bounds=raw, dedup=True).select(*PARTITION_ID, "offset", "timestamp")
 
 
 def resume_from_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +168,8 @@ def resume_from_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _messages_in(spark: SparkSession, tables_dir: str, intervals: DataFrame, lo: str, hi: str, key: str) -> DataFrame:
     """Count the distinct records inside each of a set of disjoint intervals."""
     raw = read_messages(spark, tables_dir)
-    msgs = distinct_messages(raw, [])
-    hits = range_join(msgs, intervals.select(*PARTITION_ID, lo, hi), lo=lo, hi=hi, bounds=raw)
+    msgs = raw.select(*PARTITION_ID, "offset")
+    hits = range_join(msgs, intervals.select(*PARTITION_ID, lo, hi), lo=lo, hi=hi, bounds=raw, dedup=True)
     counted = hits.groupBy(*PARTITION_ID, lo).agg(F.count(F.lit(1)).alias("_n"))
     joined = intervals.join(counted, [*PARTITION_ID, lo], "left")
     return joined.withColumn(key, F.coalesce("_n", F.lit(0)).cast("long")).drop("_n")
@@ -205,8 +205,8 @@ def batch_records(spark: SparkSession, tables_dir: str, columns: Iterable[str] =
     record read by two batches appears under both.
     """
     raw = read_messages(spark, tables_dir)
-    msgs = distinct_messages(raw, list(columns))
-    return range_join(msgs, batch_ranges(_ledger(spark, tables_dir)), bounds=raw)
+    msgs = raw.select(*PARTITION_ID, "offset", *columns)
+    return range_join(msgs, batch_ranges(_ledger(spark, tables_dir)), bounds=raw, dedup=True)
 
 
 def ledger_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

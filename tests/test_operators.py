@@ -49,6 +49,10 @@ def test_range_join_matches_nested_loop(spark, pts, rs):
     )
     got = range_join(pdf, rdf).select("topic", "partition", "offset", "batch_id", "from_offset", "until_offset")
     assert Counter(tuple(r) for r in got.collect()) == want
+    # Repeated points, de-duplicated inside the join, give the same rows.
+    doubled = pdf.unionByName(pdf)
+    got = range_join(doubled, rdf, dedup=True).select("topic", "partition", "offset", "batch_id", "from_offset", "until_offset")
+    assert Counter(tuple(r) for r in got.collect()) == want
     covered = {(t, p, o) for t, p, o, *_ in want}
     anti = range_join(pdf, rdf, how="left_anti").collect()
     assert {tuple(r) for r in anti} == set(prow) - covered
