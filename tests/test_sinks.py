@@ -11,6 +11,7 @@ def _files(path):
 
 def test_capped_partitioned_write(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_FILE", 7)
+    # Made-up rows: one partition value needs several files, the other one.
     rows = [("hot", f"w{i}") for i in range(200)] + [("cold", "x"), ("cold", "y")]
     df = spark.createDataFrame(rows, "part string, word string")
     out = tmp_path / "t"

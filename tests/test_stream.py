@@ -21,7 +21,7 @@ def _msg(partition, offset, text):
     return (None, value, "t", partition, offset, T0 + dt.timedelta(seconds=offset), 0)
 
 
-# Intervals of one topic with two partitions. The second delivers only a line of
+# Made-up messages for the test. Intervals of one topic with two partitions. The second delivers only a line of
 # spaces and a null value (no tokens); the third repeats a record.
 INTERVALS = [
     [_msg(0, 0, "a b a"), _msg(1, 0, "b c")],
