@@ -76,9 +76,11 @@ def write_capped(
             if spread is None:
                 return False
         else:
-            if df.isEmpty():
+            # One count of the cached input is both the empty guard and the file count.
+            n = df.count()
+            if n == 0:
                 return False
-            spread = df.repartition(max_files, *cols)
+            spread = df.repartition(max(1, min(max_files, -(-n // ROWS_PER_FILE))), *cols)
         _write(spread, path, partition_by, mode)
         return True
     finally:
