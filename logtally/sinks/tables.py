@@ -66,8 +66,9 @@ def write_capped(
     anything was written. ``mode='overwrite'`` replaces only the partitions present in
     ``df`` (dynamic partition overwrite).
     """
-    df = df.persist()
-    cached = [df]
+    owned = not df.is_cached  # release only a cache made here, never the caller's
+    df = df.persist() if owned else df
+    cached = [df] if owned else []
     try:
         cols = list(hash_cols) or [c for c in df.columns if c not in partition_by]
         if partition_by:
@@ -102,7 +103,8 @@ def write_batch_partition(
     batch writes no file at all) and how many files its rows need. Other partitions of
     the table are left untouched. Returns the number of rows written.
     """
-    df = df.persist()
+    owned = not df.is_cached  # release only a cache made here, never the caller's
+    df = df.persist() if owned else df
     try:
         n = df.count()
         if n == 0:
@@ -112,7 +114,8 @@ def write_batch_partition(
         _write(df.repartition(k, *cols), path, partition_by, "overwrite")
         return n
     finally:
-        df.unpersist()
+        if owned:
+            df.unpersist()
 
 
 def ensure_partitioned_table(spark, table: str, location: str) -> None:
