@@ -1,7 +1,8 @@
 """Toxicity of texts by their highest-scoring passages.
 
-Words are scored by how much likelier they are in toxic than in other training texts: a
-log odds ratio with a Dirichlet prior, which pulls rare words to zero. One pass over a
+Words are scored by how much likelier their stem is in toxic than in other training
+texts: a log odds ratio with a Dirichlet prior, which pulls rare stems to zero. The stem
+is the word's opening, so that inflected words count together. One pass over a
 text finds all maximal scoring passages. The best scores of harmless texts follow an
 extreme-value distribution that depends on the text's length; it turns a text's
 passages into the chance that they are no accident.
@@ -10,18 +11,24 @@ passages into the chance that they are no accident.
 from __future__ import annotations
 
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts that the words' scores are learned from, at most. This bounds the model.
-TRAINING_TEXTS = 20_000
+from logtally.session import shared_root
+
+#: Labelled texts of each kind that the scores are learned from, at most. This bounds the model.
+TRAINING_TEXTS = 4_000
+#: Characters of a word that make its stem. The longer opening is used where it is telling by itself.
+STEM, LONG_STEM = 4, 5
 #: Pseudo-counts of the prior, shared out by how frequent words are.
 PRIOR = 500.0
-#: Standard errors by which a word's score must differ from zero to count.
+#: Standard errors that are taken off a stem's log odds, and what must be left of them to count.
 EVIDENCE = 3.0
+LEAST_SCORE = 0.5
 #: Score of each word without one. It ends passages and keeps chance words from adding up.
 NEUTRAL = -0.05
 #: What counts as a letter of a word; all other bytes become spaces.
@@ -29,16 +36,16 @@ _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).l
 
 
 class ToxicityModel(NamedTuple):
-    scores: dict[bytes, float]
+    scores: dict[str, float]
     #: Rate of the passages' scores in harmless texts, and expected passages per word.
     decay: float
     per_word: float
-    #: Odds that a text is toxic if its best passage is unknown.
+    #: Toxic training texts for each harmless one.
     odds: float
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_LETTERS).split()
+def _words(text: pa.StringScalar) -> list[str]:
+    return text.as_buffer().to_pybytes().translate(_LETTERS).decode().split() if text.is_valid else []
 
 
 def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -65,56 +72,73 @@ def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", limit: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Learn word scores and the calibration from texts labelled 0 or 1.
+    """Learn the stems' scores and the calibration from texts labelled 0 or 1.
 
-    At most ``limit`` texts are used, chosen by a hash of their ids. Rows without a text
-    or a label are ignored. Without both labels every text gets the same score.
+    At most ``limit`` texts of each label are used, chosen by a hash of their ids. A stem
+    counts once for each word that it follows, so copies of a text add no evidence. Rows
+    without a text or a label are ignored. Without both labels all texts score the same.
     """
-    rows = (
-        labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-        .select(F.xxhash64(F.col(id_col)).alias("rank"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
-        .orderBy("rank", "label", F.length("text"))
-        .limit(limit)
+    known = labelled.where(F.col(text_col).isNotNull()).select(
+        F.xxhash64(F.col(id_col)).alias("rank"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text")
     )
-    counted = rows.select("label", F.explode(_distinct_words(F.col("text"))).alias("word")).groupBy("word")
-    table = counted.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where("all > 2").toArrow()
-    texts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(texts) < 2:
+    total = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    if not (total.get(0) and total.get(1)):
         return ToxicityModel({}, 1.0, 1.0, 1.0)
+    sampled = [known.where(F.col("label") == k).orderBy("rank", F.xxhash64("text")).limit(limit) for k in (0, 1)]
+    shared_root(labelled.sparkSession)
+    rows = sampled[0].unionByName(sampled[1]).repartition(64, "rank").checkpoint()
+    uses = rows.select("label", F.explode(_stems_in_context(F.col("text"))).alias("use")).select("label", "use.*").distinct()
+    table = uses.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).toArrow()
+    if not table.num_rows:
+        return ToxicityModel({}, 1.0, 1.0, total[1] / total[0])
+    stems = table["stem"].to_pylist()
     toxic, every = (np.asarray(table[c], float) for c in ("toxic", "all"))
-    # How many toxic and other texts have the word, with a prior of the word's share.
+    scores = _log_odds(stems, toxic, every)
+    short: dict[str, list[float]] = {}  # what is left for the short stems
+    for stem, n, m in zip(stems, toxic.tolist(), every.tolist()):
+        if stem not in scores:
+            uses = short.setdefault(stem[:STEM], [0.0, 0.0])
+            uses[0], uses[1] = uses[0] + n, uses[1] + m
+    scores = _log_odds(list(short), *np.array(list(short.values())).T) | scores if short else scores
+    harmless = rows.where("label = 0").select(_passage_scores(F.col("text"), scores).alias("found")).select("found.*")
+    summed = F.aggregate("scores", F.lit(0.0), lambda a, b: a + b)
+    words, n, points = harmless.agg(F.sum("n_words"), F.sum(F.size("scores")), F.sum(summed)).first()
+    return ToxicityModel(scores, ((n or 0) + 1) / ((points or 0) + 1), ((n or 0) + 0.5) / ((words or 0) + 1), total[1] / total[0])
+
+
+def _log_odds(stems: list[str], toxic: np.ndarray, every: np.ndarray) -> dict[str, float]:
+    """The log odds of the stems that are surely likelier in one kind of text."""
     share = PRIOR * every / every.sum()
-    odds = [np.log((n + share) / (size + PRIOR - n - share).clip(1)) for n, size in ((toxic, texts[1]), (every - toxic, texts[0]))]
+    odds = [np.log((n + share) / (n.sum() + PRIOR - n - share)) for n in (toxic, every - toxic)]
     error = np.sqrt(1 / (toxic + share) + 1 / (every - toxic + share))
     score = odds[0] - odds[1]
-    counts = np.abs(score / error) > EVIDENCE
-    words = [w.encode() for w, c in zip(table["word"].to_pylist(), counts) if c]
-    scores = dict(zip(words, score[counts].tolist()))
-    harmless = rows.where("label = 0").select(_passage_scores(F.col("text"), scores).alias("found")).select("found.*")
-    sums = harmless.select(F.sum("n_words"), F.sum(F.size("scores")), F.sum(F.aggregate("scores", F.lit(0.0), lambda a, b: a + b))).first()
-    per_word = ((sums[1] or 0) + 0.5) / ((sums[0] or 0) + 1)
-    decay = ((sums[1] or 0) + 1) / ((sums[2] or 0.0) + 1)
-    return ToxicityModel(scores, decay, per_word, texts[1] / texts[0])
+    sure = np.sign(score) * (np.abs(score) - EVIDENCE * error)
+    counts = np.abs(score) > EVIDENCE * error + LEAST_SCORE
+    return {w: s for w, s, c in zip(stems, sure.tolist(), counts) if c}
+
 
+def _stems_in_context(text: Column) -> Column:
+    """The distinct pairs of a stem and a hash of the word before it."""
+    kind = pa.list_(pa.struct({"stem": pa.string(), "after": pa.int32()}))
 
-def _distinct_words(text: Column) -> Column:
-    @F.arrow_udf("array<string>")
-    def distinct(texts: pa.Array) -> pa.Array:
-        return pa.array([[w.decode() for w in set(_words(x.as_buffer().to_pybytes()))] for x in texts], pa.list_(pa.string()))
+    @F.arrow_udf("array<struct<stem: string, after: int>>")
+    def pairs(texts: pa.Array) -> pa.Array:
+        words = [_words(x) for x in texts]
+        return pa.array([[{"stem": b[:LONG_STEM], "after": crc32(a.encode()) >> 1} for a, b in {*zip(["", *w], w)}] for w in words], kind)
 
-    return distinct(text)
+    return pairs(text)
 
 
-def _passage_scores(text: Column, scores: dict[bytes, float]) -> Column:
+def _passage_scores(text: Column, scores: dict[str, float]) -> Column:
     """Number of words, and the passages of a text as (start, end) and scores."""
     kind = pa.struct({"n_words": pa.int64(), "starts": pa.list_(pa.int32()), "ends": pa.list_(pa.int32()), "scores": pa.list_(pa.float64())})
 
     @F.arrow_udf("struct<n_words: long, starts: array<int>, ends: array<int>, scores: array<double>>")
     def found(texts: pa.Array) -> pa.Array:
-        rows = []
+        rows, get = [], scores.get
         for text in texts:
-            words = _words(text.as_buffer().to_pybytes()) if text.is_valid else []
-            own = passages(np.fromiter(map(scores.get, words, [NEUTRAL] * len(words)), float, len(words)))
+            words = _words(text)
+            own = passages(np.fromiter([get(w[:LONG_STEM]) or get(w[:STEM], NEUTRAL) for w in words], float, len(words)))
             rows.append({"n_words": len(words), "starts": [p[0] for p in own], "ends": [p[1] for p in own], "scores": [p[2] for p in own]})
         return pa.array(rows, kind)
 
