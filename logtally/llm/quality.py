@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm.labels import labelled_sample
+
 #: Labelled texts that the network is trained on, at most.
 TRAINING_TEXTS = 4_000
 STEP = 8
@@ -131,21 +133,18 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, seed: in
     return Network(*values[:3], float(values[3][0]))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id", limit: int = TRAINING_TEXTS) -> Network:
-    """Train on at most ``limit`` whole texts labelled 0 or 1, chosen by a hash of their ids.
+def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", limit: int = TRAINING_TEXTS) -> Network:
+    """Train on at most ``limit`` whole texts that ``labels`` marks 0 or 1.
 
     Half of them are of either label if there are enough; the score is then corrected to
-    the share that all labelled texts have. Rows without a text or a label are ignored,
-    and so are texts of over ``BLOCK`` characters; scoring has no such limit.
+    the share that all labels have. Texts of over ``BLOCK`` characters aren't trained on;
+    scoring has no such limit.
     """
-    known = labelled.where((F.length(text_col) <= BLOCK) & F.col(label_col).isin(0, 1)).select(
-        F.xxhash64(F.col(id_col)).alias("rank"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text")
-    )
-    total = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    rows = [r for k in (0, 1) for r in known.where(F.col("label") == k).orderBy("rank", F.xxhash64("text")).limit(limit // 2).collect()]
-    labels = np.array([r["label"] for r in rows], float)
-    network = train([r["text"].encode() for r in rows], labels)
-    seen = [(labels == k).sum() + 1 for k in (0, 1)]
+    sample, total = labelled_sample(docs, labels, label_col, limit // 2)
+    rows = sample.where(F.length("text") <= BLOCK).orderBy("label", F.xxhash64("text")).collect()
+    known = np.array([r["label"] for r in rows], float)
+    network = train([r["text"].encode() for r in rows], known)
+    seen = [(known == k).sum() + 1 for k in (0, 1)]
     prior = np.log((total.get(1, 0) + 1) / (total.get(0, 0) + 1)) - np.log(seen[1] / seen[0])
     return network._replace(offset=network.offset + float(prior))
 

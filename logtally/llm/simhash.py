@@ -198,6 +198,21 @@ def near_duplicates(
     )
 
 
+def keep_one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The documents without near duplicates: of each component the one with the smallest id.
+
+    Rows with a null id come last. Rows with equal ids are told apart by a hash of their
+    texts; of rows that agree in both, one stays.
+    """
+    missing = F.col(id_col).isNull()
+    key = F.struct(missing.alias("missing"), F.coalesce(F.col(id_col), F.lit(0)).alias("id"), F.coalesce(F.xxhash64(text_col), F.lit(0)).alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    first = near_duplicates(keyed, "_key", text_col, shingle, max_distance).where(F.col("_key") == F.col("component_id")).select("_key")
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
 def _kept(small: DataFrame) -> DataFrame:
     """Checkpoint ids and fingerprints, so that later steps don't read the texts again."""
     shared_root(small.sparkSession)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm.labels import labelled_sample
 from logtally.session import shared_root
 
 #: Labelled texts of each kind that the scores are learned from, at most. This bounds the model.
@@ -71,22 +72,18 @@ def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, right - left) for a, b, left, right in found]
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", limit: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Learn the stems' scores and the calibration from texts labelled 0 or 1.
+def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", limit: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Learn the stems' scores and the calibration from texts that ``labels`` marks 0 or 1.
 
     At most ``limit`` texts of each label are used, chosen by a hash of their ids. A stem
-    counts once for each word that it follows, so copies of a text add no evidence. Rows
-    without a text or a label are ignored. Without both labels all texts score the same.
+    counts once for each word that it follows, so copies of a text add no evidence.
+    Without both labels all texts score the same.
     """
-    known = labelled.where(F.col(text_col).isNotNull()).select(
-        F.xxhash64(F.col(id_col)).alias("rank"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text")
-    )
-    total = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    rows, total = labelled_sample(docs, labels, label_col, limit)
     if not (total.get(0) and total.get(1)):
         return ToxicityModel({}, 1.0, 1.0, 1.0)
-    sampled = [known.where(F.col("label") == k).orderBy("rank", F.xxhash64("text")).limit(limit) for k in (0, 1)]
-    shared_root(labelled.sparkSession)
-    rows = sampled[0].unionByName(sampled[1]).repartition(64, "rank").checkpoint()
+    shared_root(docs.sparkSession)
+    rows = rows.checkpoint()
     uses = rows.select("label", F.explode(_stems_in_context(F.col("text"))).alias("use")).select("label", "use.*").distinct()
     table = uses.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).toArrow()
     if not table.num_rows:
