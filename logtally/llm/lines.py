@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm.expressions import with_value
+
 WINDOW = 3
 _SPACE = " \t\n\x0b\x0c\r"
 
@@ -32,8 +34,8 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int =
     ``repeats`` has the windows' first lines, counted from 0 over the lines with words.
     Documents are ordered by id, null first, and then by a hash of the text.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), lines_with_words(F.col(text_col)).alias("lines"))
-    hashes = lines.select("id", "digest", _windows(F.col("lines"), window).alias("windows"))
+    windows = with_value(lines_with_words(F.col(text_col)), lambda lines: _windows(lines, window))
+    hashes = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), windows.alias("windows"))
     places = hashes.select("id", "digest", F.posexplode("windows").alias("line", "window"))
     first = places.groupBy("window").agg(F.min(F.struct("id", "digest", "line")).alias("first"), F.count("*").alias("n"))
     later = places.join(first.where("n > 1"), "window").where(~F.struct("id", "digest", "line").eqNullSafe(F.col("first")))
@@ -62,10 +64,15 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("repeats").alias("_repeats")
     )
     joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest")), "left")
-    split = joined.withColumn("_lines", F.when(F.col("_repeats").isNotNull(), lines_with_words(F.col(text_col))))
-    kept = split.withColumn("_kept", _without(F.col("_lines"), F.col("_repeats"), window))
+
+    def cut(lines: Column) -> Column:
+        result = lambda kept: F.struct(F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("n"))
+        return with_value(_without(lines, F.col("_repeats"), window), result)
+
+    changed = F.when(F.col("_repeats").isNotNull(), with_value(lines_with_words(F.col(text_col)), cut))
+    unchanged = F.struct(F.col(text_col).alias("text"), F.lit(0).alias("n"))
     return (
-        kept.withColumn("n_removed_lines", F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
-        .withColumn(text_col, F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(F.array_join("_kept", "\n")))
-        .drop("_id", "_digest", "_repeats", "_lines", "_kept")
+        joined.withColumn("_cut", F.coalesce(changed, unchanged))
+        .withColumns({"n_removed_lines": F.col("_cut.n"), text_col: F.col("_cut.text")})
+        .drop("_id", "_digest", "_repeats", "_cut")
     )

@@ -10,11 +10,10 @@ Groups with too few labels get no cutoff and lose nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.llm.expressions import with_value
 from logtally.session import shared_root
 
 #: Largest share of good texts that a rule may reject, and the chance that any rule breaks this.
@@ -27,11 +26,6 @@ STEPS = 50
 _SPACE = r"[\x20\x09-\x0D]"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside runs of three that occur twice or more, each counted once."""
     def in_runs(n: Column) -> Column:
@@ -51,9 +45,9 @@ def _repeated_words(words: Column) -> Column:
 
         start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
         add = lambda sums, i: F.struct(i.alias("last"), (sums["n"] + F.least(F.lit(3), i - sums["last"])).alias("n"))
-        return F.aggregate(F.sort_array(_let(F.sort_array(runs), places)), start, add, lambda sums: sums["n"])
+        return F.aggregate(F.sort_array(with_value(F.sort_array(runs), places)), start, add, lambda sums: sums["n"])
 
-    return F.when(F.size(words) > 3, _let(F.size(words), in_runs)).otherwise(F.lit(0).cast("long"))
+    return F.when(F.size(words) > 3, with_value(F.size(words), in_runs)).otherwise(F.lit(0).cast("long"))
 
 
 def text_statistics(text: Column) -> Column:
@@ -64,9 +58,9 @@ def text_statistics(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
     words = F.when(F.length(trimmed) > 0, F.split(trimmed, f"{_SPACE}+")).otherwise(F.array().cast("array<string>"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    of_words = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
-    of_lines = _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
-    both = _let(
+    of_words = with_value(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
+    of_lines = with_value(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
+    both = with_value(
         F.struct(of_words.alias("w"), of_lines.alias("l")),
         lambda s: F.struct(
             s["w"]["n_words"].alias("n_words"),
@@ -157,5 +151,5 @@ def keep_good(docs: DataFrame, cutoffs: DataFrame, text_col: str = "text", strat
     """The documents that pass, unchanged. Null, empty and short texts fail the base rules."""
     found = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
     joined = docs.join(found, F.coalesce(F.col(stratum_col).cast("string"), F.lit("")) == F.col("_stratum"), "left")
-    kept = _let(text_statistics(F.col(text_col)), lambda s: verdict(s, F.col("_cutoffs")))
+    kept = with_value(text_statistics(F.col(text_col)), lambda s: verdict(s, F.col("_cutoffs")))
     return joined.where(kept).drop("_stratum", "_cutoffs")
