@@ -21,6 +21,8 @@ LIMIT = 0.01
 ERROR = 0.05
 #: A rejected good text weighs as much as this many bad ones.
 GOOD_WEIGHT = 5
+#: Groups whose cutoffs are sent to all executors, at most.
+SENT_GROUPS = 10_000
 #: Cutoffs are tried in steps of one in so many.
 STEPS = 50
 _SPACE = r"[\x20\x09-\x0D]"
@@ -150,6 +152,8 @@ def measure(docs: DataFrame, text_col: str = "text", stratum_col: str = "lang")
 def keep_good(docs: DataFrame, cutoffs: DataFrame, text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
     """The documents that pass, unchanged. Null, empty and short texts fail the base rules."""
     found = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
+    if found.count() <= SENT_GROUPS:  # else Spark splits the hot groups of a shuffled join
+        found = F.broadcast(found)
     joined = docs.join(found, F.coalesce(F.col(stratum_col).cast("string"), F.lit("")) == F.col("_stratum"), "left")
     kept = with_value(text_statistics(F.col(text_col)), lambda s: verdict(s, F.col("_cutoffs")))
     return joined.where(kept).drop("_stratum", "_cutoffs")
