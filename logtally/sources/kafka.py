@@ -19,9 +19,10 @@ LATEST = -1
 
 
 def _brokers(brokers: str) -> str:
-    if brokers is None or not str(brokers).strip():
+    named = [b.strip() for b in str(brokers or "").split(",") if b.strip()]
+    if not named:
         raise ValueError("the broker list is blank")
-    return ",".join(b.strip() for b in str(brokers).split(",") if b.strip())
+    return ",".join(named)
 
 
 def starting_offsets_json(positions: Iterable[tuple[str, int, int]]) -> str:

@@ -16,33 +16,33 @@ from logtally.config import JobSettings
 from logtally.plans.recovery import restored_positions
 from logtally.schema import PARTITION_ID
 from logtally.sources.kafka import EARLIEST, source_options, starting_offsets_for
-from logtally.streaming.wordcount import WordCountStream, has_run
+from logtally.streaming.wordcount import WordCountStream
 
 
 def launch_options(
     spark: SparkSession,
     settings: JobSettings,
     ledger_dir: str,
-    checkpoint_dir: str,
     partitions: DataFrame | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Kafka source options for starting ``settings``' job.
 
-    Without a checkpoint but with a ledger, ``startingOffsets`` names every partition of
+    With a ledger, ``startingOffsets`` names every partition of
     ``partitions`` (``topic, partition``; default: the partitions the ledger knows) of
-    the subscribed topics, at its restored position or at the earliest offset.
+    the subscribed topics, at its restored position or at the earliest offset. It is
+    given on every start: the source ignores it once its checkpoint has offsets, and a
+    first start that failed is repeated from the same place.
     """
     starting = None
-    if not has_run(spark, checkpoint_dir):
-        pos = restored_positions(spark, ledger_dir)
-        known = pos.select(*PARTITION_ID) if partitions is None else partitions.select(*PARTITION_ID).distinct()
-        known = known.where(F.col("topic").isin(list(settings.topics)))
-        starts = known.join(pos.select(*PARTITION_ID, "next_offset"), PARTITION_ID, "left").select(
-            *PARTITION_ID, F.coalesce("next_offset", F.lit(EARLIEST).cast("long")).alias("start_offset")
-        )
-        if not starts.isEmpty():
-            starting = starting_offsets_for(starts)
+    pos = restored_positions(spark, ledger_dir)
+    known = pos.select(*PARTITION_ID) if partitions is None else partitions.select(*PARTITION_ID).distinct()
+    known = known.where(F.col("topic").isin(list(settings.topics)))
+    starts = known.join(pos.select(*PARTITION_ID, "next_offset"), PARTITION_ID, "left").select(
+        *PARTITION_ID, F.coalesce("next_offset", F.lit(EARLIEST).cast("long")).alias("start_offset")
+    )
+    if not starts.isEmpty():
+        starting = starting_offsets_for(starts)
     return source_options(settings.brokers, settings.topics, starting=starting, max_offsets_per_trigger=max_offsets_per_trigger)
 
 
@@ -67,6 +67,6 @@ def launch(
         interval=settings.interval,
         dedup=False,
     )
-    opts = launch_options(spark, settings, job.ledger_dir, job.checkpoint_dir, partitions, max_offsets_per_trigger)
+    opts = launch_options(spark, settings, job.ledger_dir, partitions, max_offsets_per_trigger)
     stream = spark.readStream.format("kafka").options(**opts).load()
     return job.start(stream, settings.topics)

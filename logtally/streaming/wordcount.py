@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,17 +70,27 @@ def has_run(spark: SparkSession, checkpoint_dir: str) -> bool:
     return _read_run_id(spark, checkpoint_dir) is not None
 
 
-def run_id_for(spark: SparkSession, checkpoint_dir: str) -> str:
-    """The run identifier kept beside the checkpoint; created with a new checkpoint."""
+def run_id_for(spark: SparkSession, checkpoint_dir: str, start: DataFrame | None = None) -> str:
+    """The run identifier kept beside the checkpoint; created with a new checkpoint.
+
+    A new run first saves the positions ``start``, so that every later start of the
+    checkpoint skips the same records.
+    """
     existing = _read_run_id(spark, checkpoint_dir)
     if existing:
         return existing
     marker = f"{checkpoint_dir.rstrip('/')}/_run_id"
     rid = f"run-{uuid.uuid4().hex[:8]}"
+    if start is not None:
+        start.write.parquet(_start_dir(checkpoint_dir, rid))
     spark.createDataFrame([(rid,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
     return rid
 
 
+def _start_dir(checkpoint_dir: str, run_id: str) -> str:
+    return f"{checkpoint_dir.rstrip('/')}/_start-{run_id}"
+
+
 @dataclass
 class WordCountStream:
     """Configuration and batch logic of the streaming word count.
@@ -164,9 +175,14 @@ class WordCountStream:
         spark = stream.sparkSession
         if topics is not None:
             topics = parse_topics(topics)  # a blank subscription stops here, before any write
+        start = None
         if self.resume_from_ledger and not has_run(spark, self.checkpoint_dir):
-            stream = self._after_committed(spark, stream)
-        run_id = run_id_for(spark, self.checkpoint_dir)
+            from logtally.plans.recovery import restored_positions
+
+            start = restored_positions(spark, self.ledger_dir)
+        run_id = run_id_for(spark, self.checkpoint_dir, start)
+        if self.resume_from_ledger:
+            stream = self._after_committed(spark, stream, run_id)
         if self.table_name:
             ensure_partitioned_table(spark, self.table_name, self.table_dir)
 
@@ -179,11 +195,16 @@ class WordCountStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=self.interval)
         return writer.start()
 
-    def _after_committed(self, spark: SparkSession, stream: DataFrame) -> DataFrame:
+    def _after_committed(self, spark: SparkSession, stream: DataFrame, run_id: str) -> DataFrame:
+        """The records that no earlier run had committed when this run first started."""
         from logtally.plans.ledger import PREDICATE_MAX_PARTITIONS, position_filter
-        from logtally.plans.recovery import restored_positions
 
-        pos = restored_positions(spark, self.ledger_dir)
+        try:
+            pos = spark.read.parquet(_start_dir(self.checkpoint_dir, run_id))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return stream  # the run began without positions
         cond = position_filter(pos, PREDICATE_MAX_PARTITIONS)
         if cond is not None:
             return stream.where(cond)

@@ -66,7 +66,7 @@ def test_starting_offsets_from_ledger(spark, sf001):
     assert all(isinstance(v, int) for parts in spec.values() for v in parts.values())
 
 
-def test_launch_options_start_from_ledger_then_checkpoint(spark, sf001, tmp_path):
+def test_launch_options_start_from_ledger_on_every_start(spark, sf001, tmp_path):
     from logtally.config import JobSettings
     from logtally.sources.archive import read_messages
     from logtally.streaming.launch import launch_options
@@ -75,15 +75,14 @@ def test_launch_options_start_from_ledger_then_checkpoint(spark, sf001, tmp_path
     settings = JobSettings("wc", "h:9092", ("feed.posts", "ops.alerts"), "db")
     ledger = f"{sf001}/offset_ledger.parquet"
     parts = read_messages(spark, sf001).select("topic", "partition")
-    opts = launch_options(spark, settings, ledger, str(tmp_path / "ck"), partitions=parts)
+    opts = launch_options(spark, settings, ledger, partitions=parts)
     spec = json.loads(opts["startingOffsets"])
     assert set(spec) == {"feed.posts", "ops.alerts"}
     assert len(spec["feed.posts"]) == 4 and all(v >= 0 for v in spec["feed.posts"].values())
     assert opts["subscribe"] == "feed.posts,ops.alerts"
 
-    fresh = launch_options(spark, settings, str(tmp_path / "no-ledger"), str(tmp_path / "ck2"))
+    fresh = launch_options(spark, settings, str(tmp_path / "no-ledger"))
     assert fresh["startingOffsets"] == "latest"
 
-    run_id_for(spark, str(tmp_path / "ck"))
-    resumed = launch_options(spark, settings, ledger, str(tmp_path / "ck"))
-    assert resumed["startingOffsets"] == "latest"
+    run_id_for(spark, str(tmp_path / "ck"))  # all that a failed first start leaves
+    assert launch_options(spark, settings, ledger, partitions=parts) == opts

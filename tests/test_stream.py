@@ -112,6 +112,9 @@ def test_stream_into_catalog_table_by_sql(spark, tmp_path):
 
 
 def test_new_checkpoint_resumes_from_ledger(spark, tmp_path):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
     from logtally.sources.archive import stream_messages
     from logtally.streaming.wordcount import WordCountStream
 
@@ -134,6 +137,14 @@ def test_new_checkpoint_resumes_from_ledger(spark, tmp_path):
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
     # The first checkpoint is lost; a new one starts from the ledger's positions.
     second = job("checkpoint-2")
+
+    def stop(batch_id):
+        raise RuntimeError("stopped in its first batch")
+
+    second.after_data_write = stop
+    with pytest.raises(StreamingQueryException):
+        second.start(stream_messages(spark, str(landing), 10), available_now=True).awaitTermination()
+    second.after_data_write = None
     second.start(stream_messages(spark, str(landing), 10), available_now=True).awaitTermination()
     totals: dict = {}
     for r in second.read_table(spark).collect():
