@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.urlfilter import host_of
+from logtally.session import shared_root
 
 #: Share of the greatest possible entropy under which a node belongs to the site.
 LEAST_IMPORTANCE = 0.2
 #: Pages that must have a node before it is judged.
 LEAST_PAGES = 10
+#: Nodes of all hosts that are sent to every executor, at most. More are joined by host.
+SENT_PATHS = 100_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -172,5 +175,9 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         return pa.array(rows, pa.string())
 
     sites = site_nodes(pages, host_of(F.col(url_col)), html_col).withColumnsRenamed({"host": "_host", "site_paths": "_site_paths"})
+    shared_root(pages.sparkSession)
+    sites = sites.checkpoint()
+    if (sites.agg(F.sum(F.size("_site_paths") + 1)).first()[0] or 0) <= SENT_PATHS:
+        sites = F.broadcast(sites)  # so the pages of a large host stay spread out
     joined = pages.withColumn("_page_host", host_of(F.col(url_col))).join(sites, F.col("_page_host") == F.col("_host"), "left")
     return joined.withColumn("main_text", text(F.col(html_col), F.col("_site_paths"))).drop("_page_host", "_host", "_site_paths")
