@@ -84,18 +84,11 @@ def range_join(
     keys = list(keys)
     ranged = _clipped_ranges(points if bounds is None else bounds, ranges, point, lo, hi, keys).persist()
     widths = ranged.select(*keys, "_w").distinct()
-    if fits_broadcast(widths):
-        # Partitions without ranges get a default bucket; it matches nothing, and it keeps
-        # their points from piling into one null group when they are shuffled by bucket.
-        located = points.join(F.broadcast(widths), keys, "left").withColumn(
-            "_b", F.coalesce(_div(point, "_w"), _div(point, str(DEFAULT_BUCKET_WIDTH)))
-        ).drop("_w")
-    else:
-        # Too many partitions to ship their widths: fall back to one global width, which
-        # needs no join on the record side at all.
-        global_w = ranged.select(F.percentile_approx("_w", 0.5, 1000)).first()[0] or 1
-        ranged = ranged.withColumn("_w", F.lit(int(global_w)).cast("long"))
-        located = points.withColumn("_b", _div(point, str(int(global_w))))
+    # Partitions without ranges get a default bucket; it matches nothing, and it keeps
+    # their points from piling into one null group when they are shuffled by bucket.
+    located = points.join(F.broadcast(widths) if fits_broadcast(widths) else widths, keys, "left").withColumn(
+        "_b", F.coalesce(_div(point, "_w"), _div(point, str(DEFAULT_BUCKET_WIDTH)))
+    ).drop("_w")
 
     if dedup:
         located = located.repartition(*keys, "_b").distinct()

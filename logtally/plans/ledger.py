@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,39 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lag_history(
+    spark: SparkSession, tables_dir: str, first: str = "2026-03-02T00:00:00Z", last: str = "2026-03-03T00:00:00Z"
+) -> DataFrame:
+    """Per partition and hour from ``first`` to ``last``: the log end and the committed
+    position at that time, and how far the position trailed.
+
+    The log end at an hour is the first offset whose record time is at or after it, or
+    the end of the whole log. Both tables are read once and reduced to one row per
+    partition, which holds a figure for each hour, before they are joined. Minimum and
+    maximum need no dedup.
+    """
+    start, end = (int(datetime.fromisoformat(t).timestamp()) for t in (first, last))
+    hours = [F.timestamp_seconds(F.lit(s)) for s in range(start, end + 1, 3600)]
+    timed = F.col("timestampType") != -1
+    ends = read_messages(spark, tables_dir).groupBy(*PARTITION_ID).agg(
+        F.min("offset").alias("_first"),
+        (F.max("offset") + 1).alias("_end"),
+        F.array(*[F.min(F.when(timed & (F.col("timestamp") >= h), F.col("offset"))) for h in hours]).alias("_at"),
+    )
+    committed = _ledger(spark, tables_dir).groupBy(*PARTITION_ID).agg(
+        F.array(*[F.max(F.when(F.col("committed_at") <= h, F.col("until_offset"))) for h in hours]).alias("_done")
+    )
+    hourly = ends.join(committed, PARTITION_ID, "left").select("*", F.posexplode("_at").alias("_hour", "_next")).select(
+        F.timestamp_seconds(F.lit(start) + F.col("_hour") * 3600).alias("hour"),
+        *PARTITION_ID,
+        F.coalesce("_next", "_end").alias("log_end_offset"),
+        F.col("_done")[F.col("_hour")].alias("committed_offset"),
+        "_first",
+    )
+    lag = F.col("log_end_offset") - F.coalesce("committed_offset", "_first")
+    return hourly.withColumn("lag_offsets", F.greatest(lag, F.lit(0).cast("long"))).drop("_first")
+
+
 def offset_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records inside each distinct committed range: one row per range and record."""
     ranges = _ledger(spark, tables_dir).select(*BATCH_ID, *PARTITION_ID, "from_offset", "until_offset").distinct()
@@ -215,6 +249,26 @@ def ledger_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(tokens(lines(recs, keep=BATCH_ID), keep=BATCH_ID), by=BATCH_ID)
 
 
+def correct_committed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word, what the committed batches wrote, what they should have written, and the
+    correction that the result table needs.
+
+    The offsets below each partition's position are cut into segments that equally many
+    batches have read, none included. A record then joins exactly one segment, and its
+    tokens count once as expected and once per batch as written.
+    """
+    led = _ledger(spark, tables_dir).select(*BATCH_ID, *PARTITION_ID, "from_offset", "until_offset").distinct()
+    # One more reader of everything below the position, so that unread offsets have a segment too.
+    below = led.groupBy(*PARTITION_ID).agg(F.lit(0).cast("long").alias("from_offset"), F.max("until_offset").alias("until_offset"))
+    segs = coverage_segments(led.unionByName(below, allowMissingColumns=True), owner=BATCH_ID)
+    segs = segs.withColumn("times_read", F.col("coverage") - 1).drop("coverage")
+    raw = read_messages(spark, tables_dir)
+    recs = range_join(raw.select(*PARTITION_ID, "offset", "value"), segs, lo="seg_from", hi="seg_until", bounds=raw, dedup=True)
+    words = tokens(lines(recs, keep=["times_read"]), keep=["times_read"])
+    per = words.groupBy("word").agg(F.sum("times_read").cast("long").alias("written"), F.count(F.lit(1)).alias("expected"))
+    return per.withColumn("correction", F.col("expected") - F.col("written")).where(F.col("correction") != 0)
+
+
 def committed_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per committed batch: records, tokens, distinct words and value bytes.
 
@@ -321,6 +375,20 @@ FROM m LEFT JOIN pos ON pos.topic = m.topic AND pos."partition" = m."partition"
 GROUP BY m.topic, m."partition"
 """
 
+LAG_HISTORY_SQL = """
+WITH h AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00', TIMESTAMPTZ '2026-03-03 00:00:00+00',
+                                         INTERVAL 1 HOUR)) AS hour),
+ends AS (
+  SELECT hour, topic, "partition", min("offset") AS first_offset,
+         coalesce(min("offset") FILTER (WHERE "timestampType" <> -1 AND "timestamp" >= hour), max("offset") + 1) AS log_end_offset
+  FROM h CROSS JOIN messages GROUP BY ALL),
+done AS (SELECT hour, topic, "partition", max(until_offset) AS committed_offset
+         FROM h JOIN offset_ledger ON committed_at <= hour GROUP BY ALL)
+SELECT ends.hour, ends.topic, ends."partition", log_end_offset, committed_offset,
+       greatest(log_end_offset - coalesce(committed_offset, first_offset), 0) AS lag_offsets
+FROM ends LEFT JOIN done ON done.hour = ends.hour AND done.topic = ends.topic AND done."partition" = ends."partition"
+"""
+
 OFFSET_RANGE_SCAN_SQL = """
 WITH r AS (SELECT DISTINCT run_id, batch_id, topic, "partition", from_offset, until_offset FROM offset_ledger),
 m AS (SELECT DISTINCT topic, "partition", "offset" FROM messages)

@@ -189,6 +189,22 @@ def offsets_for_time(spark: SparkSession, tables_dir: str, at: str = "2026-03-02
     )
 
 
+def latest_record_per_key(spark: SparkSession, tables_dir: str, topics: str | Iterable[str] | None = None) -> DataFrame:
+    """The current state of keyed topics: each key's record with the highest offset in
+    its partition, unless that record's null value deleted the key.
+
+    One aggregate with a partial before the shuffle, so a hot key sends one record per
+    task. Repeated rows change nothing.
+    """
+    msgs = read_messages(spark, tables_dir).where(F.col("key").isNotNull())
+    if topics is not None:
+        msgs = select_topics(msgs, topics)
+    latest = msgs.groupBy("topic", "partition", "key").agg(
+        F.max("offset").alias("offset"), F.max_by(F.struct("timestamp", "value"), "offset").alias("_record")
+    )
+    return latest.select("topic", "partition", "key", "offset", "_record.*").where(F.col("value").isNotNull())
+
+
 # Reference SQL (DuckDB, over the tables as views of the same names) stating what the
 # jobs above return; the test suite compares each job with its statement.
 
@@ -258,3 +274,10 @@ SELECT topic, "partition",
                 AND "timestamp" >= TIMESTAMPTZ '2026-03-02 12:00:00+00')) IS NOT NULL AS found
 FROM messages GROUP BY topic, "partition"
 """
+
+LATEST_RECORD_PER_KEY_SQL = """
+WITH latest AS (
+  SELECT DISTINCT topic, "partition", key, "offset", "timestamp", value FROM messages WHERE key IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1)
+SELECT * FROM latest WHERE value IS NOT NULL
+"""

@@ -6,19 +6,18 @@ the two leaves data that the next run replaces, never a position that skips data
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logtally.operators.counts import count_words
 from logtally.operators.ledger import positions, ranges_of_batches
 from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.sizing import fits_broadcast
 from logtally.plans.ledger import unread_after
-from logtally.schema import MESSAGE_ID, PARTITION_ID
+from logtally.schema import LEDGER_SCHEMA, MESSAGE_ID, PARTITION_ID
 from logtally.session import new_work_dir
 from logtally.sinks.tables import read_written, write_batch_partition, write_capped
 from logtally.sources.archive import read_ledger, read_messages, table_path
@@ -47,8 +46,8 @@ def restored_positions(spark: SparkSession, ledger_path: str) -> DataFrame:
         raise LedgerUnreadable(str(exc)) from exc
 
 
-def _ledger_rows(recs: DataFrame, run_id: str, batch_col: F.Column) -> DataFrame:
-    per = recs.withColumn("batch_id", batch_col).groupBy("batch_id", *PARTITION_ID).agg(
+def _ledger_rows(recs: DataFrame, run_id: str) -> DataFrame:
+    per = recs.groupBy("batch_id", *PARTITION_ID).agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")
     )
     return per.select(
@@ -57,6 +56,12 @@ def _ledger_rows(recs: DataFrame, run_id: str, batch_col: F.Column) -> DataFrame
     )
 
 
+def _run_from(pos: DataFrame) -> str:
+    """A run id that stays the same until the positions change."""
+    mixed = pos.agg(F.bit_xor(F.xxhash64(*PARTITION_ID, "next_offset"))).first()[0] or 0
+    return f"resume-{mixed % 2**64:016x}"
+
+
 def resume_word_count_job(
     spark: SparkSession,
     messages: DataFrame,
@@ -69,11 +74,13 @@ def resume_word_count_job(
     """Count, as one batch, the records after the last committed position of each
     partition, append the counts to ``table_dir``, then the ranges read to the ledger.
 
-    ``ledger_out`` defaults to ``ledger_path``: the ledger is an append-only table.
+    ``ledger_out`` defaults to ``ledger_path`` and is partitioned by run and batch, like
+    the ledger of ``WordCountStream``. The run's id follows from the positions it starts
+    at: a run repeated after a crash between the two writes replaces its own counts.
     Records below a position are never counted, even when a gap left them unread.
     """
-    rid = run_id or f"resume-{uuid.uuid4().hex[:8]}"
     pos = restored_positions(spark, ledger_path)
+    rid = run_id or _run_from(pos)
     # The unread tail is scanned twice rather than cached: once with values for the
     # counts, once with record ids only for the ranges read (minimum and maximum need no
     # dedup).
@@ -87,7 +94,7 @@ def resume_word_count_job(
         F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id"), *PARTITION_ID,
         "from_offset", "until_offset", F.current_timestamp().alias("committed_at"),
     )
-    write_capped(ranges, ledger_out or ledger_path, 1, hash_cols=["topic"], mode="append")
+    write_batch_partition(ranges, ledger_out or ledger_path, ["run_id", "batch_id"], 1, ["topic"])
     back = read_written(spark, table_dir, "word string, count int, run_id string, batch_id bigint")
     return back.where(F.col("run_id") == rid).select("word", "count")
 
@@ -104,34 +111,19 @@ def resume_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None
     )
 
 
-BACKLOG_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+BACKLOG_SCHEMA = "topic string, partition int, start bigint, last bigint"
 
 
-def plan_backlog(messages: DataFrame, pos: DataFrame, max_offsets: int) -> DataFrame:
-    """The backlog cut into batches of at most ``max_offsets`` offsets per partition.
+def backlog(messages: DataFrame, pos: DataFrame) -> DataFrame:
+    """What each partition has to catch up: offsets from ``start`` to ``last``.
 
     A partition starts at its restored position, or at its first record when the ledger
-    lacks it. Batch ``k`` holds offsets ``[start + k*max, start + (k+1)*max)``; skipped
-    offsets use up room. The per-partition starts are broadcast after a size check.
+    lacks it. Partitions without unread records have no row.
     """
-    recs = distinct_messages(messages, ["value"])
-    # First offsets do not change with repeated rows: take them from the raw scan, so the
-    # size check below runs no dedup shuffle.
-    firsts = messages.groupBy(*PARTITION_ID).agg(F.min("offset").alias("_first"))
-    starts = firsts.join(pos.select(*PARTITION_ID, "next_offset"), PARTITION_ID, "left").select(
-        *PARTITION_ID, F.coalesce("next_offset", "_first").alias("_start")
-    ).persist()
-    starts = F.broadcast(starts) if fits_broadcast(starts) else starts
-    planned = recs.join(starts, PARTITION_ID, "inner").where(F.col("offset") >= F.col("_start"))
-    return planned.withColumn("batch_id", F.expr(f"(`offset` - `_start`) div {int(max_offsets)}")).drop("_start")
+    span = messages.groupBy(*PARTITION_ID).agg(F.min("offset").alias("_first"), F.max("offset").alias("last"))
+    return span.join(pos.select(*PARTITION_ID, "next_offset"), PARTITION_ID, "left").select(
+        *PARTITION_ID, F.coalesce("next_offset", "_first").alias("start"), "last"
+    ).where("start <= last")
 
 
 def backfill_job(
@@ -143,46 +135,42 @@ def backfill_job(
     batches_per_job: int = 256,
     max_files: int = 10,
     run_id: str = "backfill",
+    after_data_write: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Catch up the backlog after the ledger's positions in rate-limited batches.
 
-    The plan (records with their batch number) is written once under ``work_dir``. Then
-    groups of ``batches_per_job`` batches are processed per Spark job: their counts
+    Batch ``k`` holds offsets ``[start + k*max_offsets, start + (k+1)*max_offsets)`` of
+    each partition; skipped offsets use up room. The offsets to catch up are saved once
+    under ``work_dir``, in one file, which is there as a whole or not at all. Groups of
+    ``batches_per_job`` batches are then read from ``messages`` by offset: their counts
     replace partitions ``batch_id`` of the result table, after which their ledger rows
     are appended. A restart with the same ``work_dir`` continues after the last batch
-    whose ledger rows were committed. Returns ``batch_id, word, count``.
+    whose ledger rows were committed. ``after_data_write`` is called with a group's first
+    batch between its two writes. Returns ``batch_id, word, count``.
     """
-    plan_dir, table_dir, ledger_out = f"{work_dir}/plan", f"{work_dir}/word_counts", f"{work_dir}/offset_ledger"
-    try:
-        plan = spark.read.schema(BACKLOG_SCHEMA).parquet(plan_dir)
-        plan.limit(1).count()
-    except AnalysisException:
-        pos = restored_positions(spark, ledger_path)
-        planned = plan_backlog(messages, pos, max_offsets).select(*BACKLOG_SCHEMA.fieldNames())
-        # Ranges of (batch, record id): a heavy batch still splits over tasks, and files
-        # stay sorted by batch so that each wave's filter skips other batches' row groups.
-        order = ["batch_id", "topic", "partition", "offset"]
-        planned.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(plan_dir)
-        plan = spark.read.schema(BACKLOG_SCHEMA).parquet(plan_dir)
-
-    last = plan.select(F.max("batch_id")).first()[0]
-    done = -1
-    try:
-        committed = read_ledger(spark, ledger_out).where(F.col("run_id") == run_id)
-        done = committed.select(F.max("batch_id")).first()[0]
-        done = -1 if done is None else done
-    except AnalysisException:
-        pass
-
-    lo = done + 1
-    while last is not None and lo <= last:
-        hi = min(lo + batches_per_job, last + 1)
-        wave = plan.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi))
-        counts = count_words(tokens(lines(wave, keep=["batch_id"]), keep=["batch_id"]), by=["batch_id"])
+    plan_dir, table_dir, ledger_out = f"{work_dir}/backlog", f"{work_dir}/word_counts", f"{work_dir}/offset_ledger"
+    plan = read_written(spark, plan_dir, BACKLOG_SCHEMA)
+    if plan.isEmpty():
+        write_capped(backlog(messages, restored_positions(spark, ledger_path)).coalesce(1), plan_dir, 1, mode="append")
+        plan = read_written(spark, plan_dir, BACKLOG_SCHEMA)
+    first, final, batches = plan.agg(F.min("start"), F.max("start"), F.max(F.expr(f"(last - start) div {int(max_offsets)}")) + 1).first()
+    committed = read_written(spark, ledger_out, LEDGER_SCHEMA).where(F.col("run_id") == run_id)
+    done = committed.select(F.max("batch_id")).first()[0]
+    parts = F.broadcast(plan) if fits_broadcast(plan) else plan
+    number = F.expr(f"(`offset` - start) div {int(max_offsets)}")
+
+    for lo in range(0 if done is None else done + 1, batches or 0, batches_per_job):
+        hi = min(lo + batches_per_job, batches)
+        # The bounds over all partitions reach the scan; the join then sets each partition's own.
+        near = messages.where((F.col("offset") >= first + lo * max_offsets) & (F.col("offset") < final + hi * max_offsets))
+        wave = near.join(parts, PARTITION_ID).where("`offset` BETWEEN start AND last").withColumn("batch_id", number)
+        wave = wave.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi))
+        values = distinct_messages(wave, ["batch_id", "value"])
+        counts = count_words(tokens(lines(values, keep=["batch_id"]), keep=["batch_id"]), by=["batch_id"])
         write_capped(counts, table_dir, max_files, hash_cols=["word"], partition_by=["batch_id"], mode="overwrite")
-        ledger_rows = _ledger_rows(wave, run_id, F.col("batch_id"))
-        write_capped(ledger_rows, ledger_out, 1, hash_cols=["topic"], mode="append")
-        lo = hi
+        if after_data_write is not None:
+            after_data_write(lo)
+        write_capped(_ledger_rows(wave, run_id), ledger_out, 1, hash_cols=["topic"], mode="append")
     return read_written(spark, table_dir, "word string, count int, batch_id bigint").select("batch_id", "word", "count")
 
 

@@ -7,7 +7,7 @@ the window starting 1969-12-31T23:59:00Z.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.text import decode_utf8, split_words
@@ -62,6 +62,36 @@ def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
+def trending_words(spark: SparkSession, tables_dir: str, least: int = 10, factor: int = 2) -> DataFrame:
+    """Words with at least ``least`` tokens in an hour whose share of the hour's tokens is
+    at least ``factor`` times their share of the hour before.
+
+    Hours after one without tokens have no rows. Shares are compared by their products,
+    without rounding. A word's hours meet in one window: one row per hour, however often
+    the word is used.
+    """
+    hour_us = 60 * MINUTE_US
+    msgs = distinct_messages(read_messages(spark, tables_dir), ["timestamp", "timestampType", "value"])
+    timed = lines(msgs.where(F.col("timestampType").isin(0, 1)), keep=[window_start("timestamp", hour_us).alias("hour_start")])
+    counts = count_words(tokens(timed, keep=["hour_start"]), by=["hour_start"], wide=True)
+    totals = counts.groupBy("hour_start").agg(F.sum("count").alias("_all"))
+    before = totals.select(
+        F.timestamp_micros(F.unix_micros("hour_start") + hour_us).alias("hour_start"), F.col("_all").alias("_all_before")
+    )
+    hours = Window.partitionBy("word").orderBy("hour_start")
+    follows = F.unix_micros("hour_start") - F.unix_micros(F.lag("hour_start").over(hours)) == hour_us
+    previous = F.coalesce(F.when(follows, F.lag("count").over(hours)), F.lit(0).cast("long"))
+    used = counts.withColumn("previous_count", previous).where(F.col("count") >= least)
+
+    def exact(c: str) -> Column:
+        return F.col(c).cast("decimal(19,0)")
+
+    jumped = exact("count") * exact("_all_before") >= exact("previous_count") * exact("_all") * factor
+    return used.join(totals.join(before, "hour_start"), "hour_start").where(jumped).select(
+        "hour_start", "word", "count", "previous_count"
+    )
+
+
 def _window_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records with their window and token count, derived before the dedup so
     that the dedup shuffle carries no values."""
@@ -129,15 +159,27 @@ def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capped_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int = 10) -> DataFrame:
     """Write per-window word counts partitioned by window, at most ``max_files`` files per
     window, and report the rows and data files of every written window."""
-    counts = minute_word_count(spark, tables_dir)
     out = out_dir or new_work_dir(spark, "capped_write")
-    write_capped(counts, out, max_files=max_files, hash_cols=["word"], partition_by=["window_start"])
-    return written_files_report(spark, out, counts.schema)
+    write_windows(minute_word_count(spark, tables_dir), out, max_files)
+    stats = partition_file_stats(spark, out, WINDOW_TABLE, ["window_second"])
+    return stats.select(F.timestamp_seconds("window_second").alias("window_start"), "rows", "files")
+
+
+# Windows are stored under their UTC second: a folder named by local time would mix two
+# windows when clocks are set back, and mean another time to a reader in another zone.
+WINDOW_TABLE = "word string, count int, window_second bigint"
+
+
+def write_windows(counts: DataFrame, path: str, max_files: int = 10) -> None:
+    """Write ``window_start, word, count`` with one table partition per window."""
+    stored = counts.select("word", "count", F.unix_seconds("window_start").alias("window_second"))
+    write_capped(stored, path, max_files=max_files, hash_cols=["word"], partition_by=["window_second"])
 
 
-def written_files_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows and data files per ``window_start`` partition of a written table."""
-    return partition_file_stats(spark, path, schema, ["window_start"])
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_windows`` wrote, in any session time zone."""
+    back = read_written(spark, path, WINDOW_TABLE)
+    return back.select(F.timestamp_seconds("window_second").alias("window_start"), "word", "count")
 
 
 def skip_empty_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int = 10) -> DataFrame:
@@ -150,8 +192,7 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str, out_dir: str | None
     table keyed by ``window_start``. The report comes from what was written.
     """
     out = out_dir or new_work_dir(spark, "skip_empty_batches")
-    counts = minute_word_count(spark, tables_dir)
-    write_capped(counts, f"{out}/counts", max_files=max_files, hash_cols=["word"], partition_by=["window_start"])
+    write_windows(minute_word_count(spark, tables_dir), f"{out}/counts", max_files)
     ranges = batch_offset_ranges(spark, tables_dir)
     write_capped(ranges, f"{out}/ledger", max_files=max_files, hash_cols=["window_start", "topic", "partition"])
 
@@ -159,7 +200,7 @@ def skip_empty_batches(spark: SparkSession, tables_dir: str, out_dir: str | None
     batches = ledger.groupBy("window_start").agg(
         F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("partitions_recorded")
     )
-    written = read_written(spark, f"{out}/counts", counts.schema).groupBy("window_start").agg(
+    written = read_windows(spark, f"{out}/counts").groupBy("window_start").agg(
         F.sum("count").cast("long").alias("tokens"), F.count(F.lit(1)).alias("rows_written")
     )
     report = batches.join(written, "window_start", "left")

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.sizing import BROADCAST_MAX_ROWS
+from logtally.operators.sizing import fits_broadcast
 
 
 # Target rows per written file when a partition value's rows are spread over files.
@@ -30,8 +30,8 @@ def _spread(
     tasks, and in only as many as its row count needs (one per ``ROWS_PER_FILE``).
 
     Only values that need more than one file are listed, at most one per
-    ``ROWS_PER_FILE`` rows of input; that list is broadcast after a size check and every
-    other value gets one file. Beyond the bound every value may use ``max_files`` files.
+    ``ROWS_PER_FILE`` rows of input; every other value gets one file. The list is
+    broadcast after a size check and joined without a broadcast beyond it.
     Returns ``None`` for an input without rows.
     """
     if max_files < 1:
@@ -43,10 +43,8 @@ def _spread(
     if sizes.limit(1).count() == 0:
         return None, [sizes]
     big = sizes.where(F.col("_k") > 1)
-    if big.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        df = df.join(F.broadcast(big), parts, "left").withColumn("_k", F.coalesce(F.col("_k"), F.lit(1)))
-    else:
-        df = df.withColumn("_k", F.lit(max_files))
+    big = F.broadcast(big) if fits_broadcast(big) else big
+    df = df.join(big, parts, "left").withColumn("_k", F.coalesce(F.col("_k"), F.lit(1)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in hash_cols]), F.col("_k"))
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(max(n, max_files), *parts, salt).drop("_k"), [sizes]

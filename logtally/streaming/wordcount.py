@@ -8,7 +8,7 @@ Per batch, in this order:
    result table, in at most ``max_files`` files; a batch without tokens writes no file;
 3. the batch's offset ranges, computed from its own records, replace the same partition
    of the ledger table, after the data;
-4. a repeatable preview of the batch's most frequent words is logged.
+4. a repeatable preview of the batch's most frequent words is printed and logged.
 
 Spark commits the batch to the checkpoint only after the callback returns, so a batch
 interrupted anywhere above is run again on restart and replaces its own partitions:
@@ -44,6 +44,9 @@ from logtally.sources.subscription import parse_topics, select_topics
 
 log = logging.getLogger(__name__)
 
+#: Batches whose previews are kept for callers. All are shown.
+KEPT_PREVIEWS = 100
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("word", T.StringType(), True),
@@ -83,7 +86,7 @@ def run_id_for(spark: SparkSession, checkpoint_dir: str, start: DataFrame | None
     rid = f"run-{uuid.uuid4().hex[:8]}"
     if start is not None:
         start.write.parquet(_start_dir(checkpoint_dir, rid))
-    spark.createDataFrame([(rid,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
+    spark.createDataFrame([(rid,)], "value string").coalesce(1).write.mode("append").text(marker)  # a stopped write may have left the folder
     return rid
 
 
@@ -114,7 +117,7 @@ class WordCountStream:
     preview_rows: int = 10
     dedup: bool = True
     after_data_write: Callable[[int], None] | None = None
-    show_preview: bool = False
+    show_preview: bool = True
     table_name: str | None = None
     staging_dir: str | None = None
     resume_from_ledger: bool = False
@@ -136,11 +139,11 @@ class WordCountStream:
             ).persist()
             try:
                 if self.table_name:
-                    written = insert_batch_partition(
+                    insert_batch_partition(
                         counts, self.table_name, run_id, batch_id, self.max_files, staging_dir=self.staging_dir
                     )
                 else:
-                    written = write_batch_partition(counts, self.table_dir, ["run_id", "batch_id"], self.max_files, ["word"])
+                    write_batch_partition(counts, self.table_dir, ["run_id", "batch_id"], self.max_files, ["word"])
                 if self.after_data_write is not None:
                     self.after_data_write(batch_id)
                 ranges = ranges_of_batches(batch).select(
@@ -153,9 +156,10 @@ class WordCountStream:
                     F.current_timestamp().alias("committed_at"),
                 )
                 write_batch_partition(ranges, self.ledger_dir, ["run_id", "batch_id"], 1, ["topic"])
-                if written and self.preview_rows:
+                if self.preview_rows:
                     top = counts.orderBy(F.desc("count"), F.asc("word")).limit(self.preview_rows).collect()
                     self.previews[batch_id] = [(r.word, r["count"]) for r in top]
+                    self.previews.pop(batch_id - KEPT_PREVIEWS, None)
                     log.info("batch %s preview: %s", batch_id, self.previews[batch_id])
                     if self.show_preview:
                         print(format_preview(batch_id, self.previews[batch_id]))

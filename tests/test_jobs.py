@@ -8,8 +8,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.plans import counts, ledger, legacy, logs, recovery, windows
+from logtally.sources.archive import read_messages
 from tests import brute
 from tests.compare import diff, norm, spark_rows
 
@@ -212,12 +214,25 @@ def test_capped_write_reads_back_minute_counts(spark, case, tmp_path):
     report = {r.window_start: r for r in windows.capped_write(spark, d, out_dir=out).collect()}
     assert {m: r.rows for m, r in report.items()} == dict(per)
     assert all(1 <= r.files <= 10 for r in report.values())
-    back = spark.read.parquet(out)
-    assert spark_rows(back.select("window_start", "word", "count")) == Counter(
+    assert spark_rows(windows.read_windows(spark, out)) == Counter(
         (m, w, n) for (m, w), n in mc.items()
     )
 
 
+def test_windows_survive_a_clock_change_and_another_reader_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # 05:30Z and 06:30Z are both 01:30 in New York on this day. The words are made up.
+    rows = spark.sql("SELECT timestamp_seconds(s) AS window_start, w AS word, 1 AS count FROM VALUES (1793511000, 'a'), (1793514600, 'b') t(s, w)")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        windows.write_windows(rows, str(tmp_path / "w"))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        back = windows.read_windows(spark, str(tmp_path / "w")).select(F.unix_seconds("window_start"), "word").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, back)) == [(1793511000, "a"), (1793514600, "b")]
+
+
 def test_skip_empty_batches(spark, case, tmp_path):
     d, recs = case
     stats: dict = {}
@@ -233,7 +248,7 @@ def test_skip_empty_batches(spark, case, tmp_path):
     out = tmp_path / "replay"
     have = spark_rows(windows.skip_empty_batches(spark, d, out_dir=str(out)))
     assert have == want, diff(have, want)
-    written = {p.name for p in (out / "counts").iterdir() if p.name.startswith("window_start=")}
+    written = {p.name for p in (out / "counts").iterdir() if p.name.startswith("window_second=")}
     assert len(written) == sum(1 for _, c, _ in stats.values() if sum(c.values()) > 0)
 
 
@@ -344,6 +359,42 @@ def test_rate_limited_backfill_batches_and_restart(spark, case, tmp_path):
     assert again == have
 
 
+class Stopped(RuntimeError):
+    """Stops a job between two writes."""
+
+
+def _stop(_batch):
+    raise Stopped
+
+
+def test_backfill_stopped_anywhere_ends_with_the_full_result(spark, odd, tmp_path):
+    archive, led = read_messages(spark, odd), f"{odd}/offset_ledger.parquet"
+    want = spark_rows(recovery.backfill_job(spark, archive, led, str(tmp_path / "whole"), 100, 3))
+    assert want
+    work = tmp_path / "stopped"
+    (work / "backlog").mkdir(parents=True)  # as a job stopped before it saved its plan leaves it
+    for stops in range(2):
+        with pytest.raises(Stopped):
+            recovery.backfill_job(spark, archive, led, str(work), 100, 3, after_data_write=_stop)
+    have = spark_rows(recovery.backfill_job(spark, archive, led, str(work), 100, 3))
+    assert have == want, diff(have, want)
+
+
+def test_repeated_resume_counts_once_and_moves_the_streams_positions(spark, tmp_path):
+    rows = [(b"k", f"w{i} x".encode(), "t", 0, i) for i in range(5)]  # made-up messages
+    msgs = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    led, table = str(tmp_path / "ledger"), str(tmp_path / "counts")
+    streamed = spark.sql("SELECT 't' AS topic, 0 AS partition, 0L AS from_offset, 1L AS until_offset, now() AS committed_at, 'r' AS run_id, 0L AS batch_id")
+    streamed.write.partitionBy("run_id", "batch_id").parquet(led)
+    # The first run's ledger rows go elsewhere, as if it had stopped before it wrote them.
+    recovery.resume_word_count_job(spark, msgs, led, table, ledger_out=str(tmp_path / "lost"))
+    recovery.resume_word_count_job(spark, msgs, led, table)
+    assert spark.read.parquet(table).agg(F.sum("count")).first()[0] == 8
+    assert [r.next_offset for r in recovery.restored_positions(spark, led).collect()] == [5]
+    recovery.resume_word_count_job(spark, msgs, led, table)
+    assert spark.read.parquet(table).agg(F.sum("count")).first()[0] == 8
+
+
 def test_token_shape_profile(spark, case):
     import re
 
@@ -409,3 +460,36 @@ def test_ledger_commit_latency(spark, case):
             want[(*b, brute.from_micros(last), brute.from_micros(done), done - last)] += 1
     have = spark_rows(ledger.ledger_commit_latency(spark, d))
     assert have == want, diff(have, want)
+
+
+def test_correct_committed_counts(spark, case):
+    d, recs = case
+    led = brute.ledger_rows(d)
+    written: Counter = Counter()
+    for members in brute.batch_members(recs, led).values():
+        written += brute.word_counts(members)
+    pos = brute.positions(led)
+    expected = brute.word_counts([r for r in recs if r["offset"] < pos.get((r["topic"], r["partition"]), -1)])
+    want = Counter(
+        (w, written[w], expected[w], expected[w] - written[w]) for w in {*written, *expected} if written[w] != expected[w]
+    )
+    have = spark_rows(ledger.correct_committed_counts(spark, d))
+    assert have == want, diff(have, want)
+
+
+def test_trending_words(spark, case):
+    d, recs = case
+    hours: dict = {}
+    for r in recs:
+        if r["timestampType"] in (0, 1):
+            hours.setdefault(brute.micros(r["timestamp"]) // 3_600_000_000, Counter()).update(
+                brute.java_space_split(brute.decode(r["value"]))
+            )
+    want: Counter = Counter()
+    for h, now in hours.items():
+        before = hours.get(h - 1, Counter())
+        for w, n in now.items():
+            if n >= 10 and before.total() and n * before.total() >= 2 * before[w] * now.total():
+                want[brute.from_micros(h * 3_600_000_000), w, n, before[w]] += 1
+    have = spark_rows(windows.trending_words(spark, d))
+    assert have == want, diff(have, want)

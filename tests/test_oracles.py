@@ -14,12 +14,14 @@ CASES = {
     "minute_message_stats": (logs.minute_message_stats, logs.MINUTE_MESSAGE_STATS_SQL),
     "late_messages": (logs.late_messages, logs.LATE_MESSAGES_SQL),
     "offsets_for_time": (logs.offsets_for_time, logs.OFFSETS_FOR_TIME_SQL),
+    "latest_record_per_key": (logs.latest_record_per_key, logs.LATEST_RECORD_PER_KEY_SQL),
     "batch_offset_ranges": (windows.batch_offset_ranges, windows.BATCH_OFFSET_RANGES_SQL),
     "restore_positions": (ledger.restore_positions, ledger.RESTORE_POSITIONS_SQL),
     "kafka_starting_offsets": (ledger.kafka_starting_offsets, ledger.KAFKA_STARTING_OFFSETS_SQL),
     "ledger_compact": (ledger.ledger_compact, ledger.LEDGER_COMPACT_SQL),
     "ledger_run_summary": (ledger.ledger_run_summary, ledger.LEDGER_RUN_SUMMARY_SQL),
     "consumer_lag": (ledger.consumer_lag, ledger.CONSUMER_LAG_SQL),
+    "lag_history": (ledger.lag_history, ledger.LAG_HISTORY_SQL),
     "offset_range_scan": (ledger.offset_range_scan, ledger.OFFSET_RANGE_SCAN_SQL),
     "unread_messages": (ledger.unread_messages, ledger.UNREAD_MESSAGES_SQL),
     "resume_from_positions": (ledger.resume_from_positions, ledger.RESUME_FROM_POSITIONS_SQL),
