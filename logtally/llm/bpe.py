@@ -106,10 +106,10 @@ class WordTokenizer:
         self.lowers_otherwise = re.compile("[" + "".join(map(chr, self.lower)) + "]").search
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.letters = dict(enumerate(_byte_letters()))
-        self.reach: dict[str, int] = {}  # the longest token that ends in these two letters
+        self.reach: dict[str, int] = {}  # the longest token that ends in these three letters, or is these
         for token in self.ids:
             letters = token.removesuffix(self.end)
-            self.reach[letters[-2:]] = max(len(letters), self.reach.get(letters[-2:], 1))
+            self.reach[letters[-3:]] = max(len(letters), self.reach.get(letters[-3:], 1))
         self.packed = {token: np.int32(i).tobytes() for token, i in self.ids.items()}
         self.spines: dict[str, tuple[list, list] | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
@@ -172,7 +172,7 @@ class WordTokenizer:
             del path[shared + 1 :]
             for n in range(shared + 1, size + 1):  # path[n] gets the last token of the first n letters
                 letters = word[:n] if n < size else word + end
-                start = n - reach.get(word[n - 2 : n] if n > 1 else word[0], 1)
+                start = n - reach.get(word[n - 3 : n] if n > 2 else word[:n], 2)
                 start = start if start > 0 else 0
                 while True:
                     token = letters[start:]
