@@ -14,7 +14,7 @@ from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.ranges import coverage_segments, gaps, range_join
 from logtally.operators.sizing import fits_broadcast
 from logtally.operators.topk import by_count, top_k_per_group
-from logtally.schema import LOG_TOPICS, PARTITION_ID
+from logtally.schema import LOG_TOPICS, MESSAGE_ID, PARTITION_ID
 from logtally.sources.archive import read_ledger, read_messages, table_path
 from logtally.sources.subscription import parse_topics
 
@@ -124,22 +124,22 @@ def ledger_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: log end, committed position, and how far the position trails."""
-    msgs = distinct_messages(read_messages(spark, tables_dir), [])
-    joined = with_positions(msgs, positions(_ledger(spark, tables_dir)))
-    unread = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-    per = joined.groupBy(*PARTITION_ID).agg(
+    msgs = with_positions(read_messages(spark, tables_dir).select(*MESSAGE_ID), positions(_ledger(spark, tables_dir)))
+    # Repeated rows don't move the ends of the log, so only unread records are shuffled one by one.
+    ends = msgs.groupBy(*PARTITION_ID).agg(
         (F.max("offset") + 1).alias("log_end_offset"),
         F.min("offset").alias("_first"),
-        F.first("next_offset", ignorenulls=True).alias("committed_offset"),
-        F.count_if(unread).alias("lag_messages"),
+        F.max("next_offset").alias("committed_offset"),
     )
+    unread = msgs.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).select(*MESSAGE_ID).distinct()
+    per = ends.join(unread.groupBy(*PARTITION_ID).agg(F.count("*").alias("_unread")), PARTITION_ID, "left")
     lag = F.col("log_end_offset") - F.coalesce(F.col("committed_offset"), F.col("_first"))
     return per.select(
         *PARTITION_ID,
         "log_end_offset",
         "committed_offset",
         F.greatest(lag, F.lit(0)).cast("long").alias("lag_offsets"),
-        "lag_messages",
+        F.coalesce("_unread", F.lit(0).cast("long")).alias("lag_messages"),
     )
 
 

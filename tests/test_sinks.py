@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 import logtally.sinks.tables as tables
+from logtally.session import shared_root
 
 
 def _files(path):
@@ -63,3 +68,14 @@ def test_session_setting_is_restored(spark):
     with tables.session_setting(spark, key, "/elsewhere/.staging"):
         assert spark.conf.get(key) == "/elsewhere/.staging"
     assert spark.conf.get(key, None) == before
+
+
+def test_a_cluster_needs_a_shared_folder():
+    def session(master, folder=None):
+        context = SimpleNamespace(master=master, getConf=dict, getCheckpointDir=lambda: folder)
+        return SimpleNamespace(sparkContext=context)
+
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_root(session(master))
+        assert shared_root(session(master, "s3://bucket/work/")) == "s3://bucket/work"
