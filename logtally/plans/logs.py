@@ -14,7 +14,6 @@ from logtally.schema import MESSAGE_ID
 from logtally.operators.sequence import previous_in_partition, prior_max_in_partition
 from logtally.operators.topk import top_k
 from logtally.session import new_work_dir
-from logtally.sinks.tables import read_written, write_capped
 from logtally.sources.archive import read_messages
 from logtally.sources.subscription import select_topics
 
@@ -72,8 +71,8 @@ def invalid_utf8_messages(spark: SparkSession, tables_dir: str, out_dir: str | N
         decode_utf8("value").alias("line"),
     )
     out = out_dir or new_work_dir(spark, "invalid_utf8_messages")
-    write_capped(quarantine, out, max_files=10, hash_cols=["topic", "partition", "offset"])
-    return read_written(spark, out, quarantine.schema)
+    quarantine.write.parquet(out)
+    return spark.read.schema(quarantine.schema).parquet(out)
 
 
 def producer_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
