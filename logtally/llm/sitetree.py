@@ -2,13 +2,15 @@
 
 The pages of a host are merged into one style tree: a node is a chain of elements with
 their classes. A node where all pages look and read alike has little entropy, so it is a
-part of the site and not of a page, and its branch is left out. Elements that say by
-their name, class or role that they are no content are left out on any page.
+part of the site and not of a page, and its text is left out. This holds inside articles
+too. Elements that say by their name, class or role that they are no content are left out
+on any page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -52,7 +54,7 @@ class Block(NamedTuple):
     path: str
     style: int
     text: str
-    in_article: bool
+    article: int  # number of the outermost article or main element around it, or 0
 
 
 def _open(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
@@ -63,7 +65,7 @@ def _open(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
             key, value = key.lower(), value.strip("\"'").lower()
             if key in ("class", "id", "role"):
                 words |= set(re.split(r"[^a-z]+", value))
-                name += "." + value
+                name += "." + re.sub(r"\d+", "0", value)  # numbers tell pages apart, not nodes
             elif key == "hidden" or key == "aria-hidden" and value == "true" or re.search(r"display\s*:\s*none", value):
                 hidden = True
     out = tag in _ASIDE or hidden or tag != "body" and tag not in _CONTENT and bool(words & _MARKS)
@@ -74,9 +76,9 @@ def _open(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
 def blocks_of(html: str) -> list[Block]:
     """The texts between block elements in page order, without those marked as no content."""
     found: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, left out, in an article
+    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # tag, path, left out, article
     held: list[str] = []
-    shape = at = 0
+    shape = at = articles = 0
 
     def flush() -> None:
         nonlocal shape
@@ -118,8 +120,10 @@ def blocks_of(html: str) -> list[Block]:
                 del stack[i:]
                 break
         _, path, out, inside = stack[-1]
-        own, marked = _open(name, tag[3], inside)
-        stack.append((name, path if name in _INLINE else f"{path}>{own}", out or marked, inside or name in _CONTENT))
+        own, marked = _open(name, tag[3], inside > 0)
+        if name in _CONTENT and not inside:
+            inside = articles = articles + 1
+        stack.append((name, path if name in _INLINE else f"{path}>{own}", out or marked, inside))
         if name in _RAW:
             end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
             at = end.start() if end else len(html)
@@ -141,7 +145,7 @@ def site_nodes(pages: DataFrame, host: Column, html_col: str = "html") -> DataFr
         kind = pa.list_(pa.struct({"path": pa.string(), "style": pa.int64(), "content": pa.int64()}))
         rows = []
         for html in pages.to_pylist():
-            seen = {(b.path, b.style, crc32(b.text.encode())) for b in blocks_of(html or "") if not b.in_article}
+            seen = {(b.path, b.style, crc32(b.text.encode())) for b in blocks_of(html or "")}
             rows.append([{"path": p, "style": s, "content": c} for p, s, c in seen])
         return pa.array(rows, kind)
 
@@ -154,23 +158,32 @@ def site_nodes(pages: DataFrame, host: Column, html_col: str = "html") -> DataFr
     return low.groupBy("host").agg(F.collect_list("path").alias("site_paths"))
 
 
+def _main_blocks(found: list[Block]) -> list[Block]:
+    """The blocks in articles if one article has as much text as all that is outside; else all blocks.
+
+    Short articles beside a longer text are teasers, and the text is the story.
+    """
+    sizes = Counter({0: 0})
+    for block in found:
+        sizes[block.article] += len(block.text)
+    outside = sizes.pop(0)
+    return [b for b in found if b.article] if sizes and max(sizes.values()) >= outside else found
+
+
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The pages with one more column, ``main_text``: blocks joined by an empty line.
 
-    Character references are decoded and white space inside a block is one space. If a
-    page has article elements, only they count. The text is empty for null, empty and
-    textless pages. Pages without a host share the host "".
+    Character references are decoded and white space inside a block is one space. What
+    the site repeats is left out, unless nothing else is on the page. The text is empty for
+    null, empty and textless pages. Pages without a host share the host "".
     """
 
     @F.arrow_udf("string")
     def text(pages: pa.Array, shared: pa.Array) -> pa.Array:
         rows = []
         for html, site in zip(pages.to_pylist(), shared.to_pylist()):
-            found = blocks_of(html or "")
-            if any(b.in_article for b in found):
-                found = [b for b in found if b.in_article]
-            elif site:
-                found = [b for b in found if not any(b.path == p or b.path.startswith(p + ">") for p in site)]
+            found, site = blocks_of(html or ""), frozenset(site or ())
+            found = _main_blocks([b for b in found if b.path not in site] or found)
             rows.append("\n\n".join(b.text for b in found))
         return pa.array(rows, pa.string())
 

@@ -31,3 +31,15 @@ def test_what_a_site_repeats_is_left_out(spark):
     texts = {r.page_id: r.main_text for r in got.collect()}
     assert texts == {i: f"Story {i}" for i in range(30)} | {30: "All about this site\n\nown", 31: "", 32: "x", None: "a"}
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_articles_are_judged_like_the_rest_of_a_page(spark):
+    notice = "<div class=box>Read our other stories</div>"
+    teasers = "".join(f"<article><p>Short card {k}</p></article>" for k in range(3))
+    rows = [(i, "http://a.org/", f"<article id=post-{i}>From our desk{notice}<p>Story {i}</p></article>") for i in range(30)]
+    rows += [(i, "http://c.org/", "<article><p>The same page</p></article>") for i in range(60, 80)]
+    rows += [(99, "http://d.org/", f"<div><p>A story that is longer</p></div>{teasers}")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.main_text for r in extract_text(pages).collect()}
+    assert texts.pop(99).startswith("A story that is longer")
+    assert texts == {i: f"Story {i}" for i in range(30)} | {i: "The same page" for i in range(60, 80)}
