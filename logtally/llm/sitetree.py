@@ -3,8 +3,9 @@
 The pages of a host are merged into one style tree: a node is a chain of elements with
 their classes. A node where all pages look and read alike has little entropy, so it is a
 part of the site and not of a page, and its text is left out. This holds inside articles
-too. Elements that say by their name, class or role that they are no content are left out
-on any page.
+too. Elements that say by their name or role that they are no content are left out on any
+page, and outside articles also those that say so by a class or id. Inside, such words are
+as likely to be the subject of a section.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ _ASIDE = frozenset("head nav footer aside form button select datalist dialog men
 _CONTENT = frozenset(("article", "main"))
 #: An element ends an open one of these unless one of the others stands between.
 _ENDS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
+#: Their ids are anchors that name the subject.
+_TITLED = frozenset("h1 h2 h3 h4 h5 h6 section article main".split())
 #: Words in a class, id or role that mark what is no article text.
 _MARKS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
@@ -59,18 +62,23 @@ class Block(NamedTuple):
 
 def _open(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     """The element's name in the style tree, and whether it is left out by what it says."""
-    name, words, hidden = tag, set(), False
+    name, words, roles, hidden = tag, set(), set(), False
     if attributes and not attributes.isspace():
         for key, value in _ATTRIBUTE.findall(attributes):
             key, value = key.lower(), value.strip("\"'").lower()
             if key in ("class", "id", "role"):
-                words |= set(re.split(r"[^a-z]+", value))
+                said = set(re.split(r"[^a-z]+", value))
+                if key == "role":
+                    roles |= said
+                elif key == "class" or tag not in _TITLED:
+                    words |= said
                 name += "." + re.sub(r"\d+", "0", value)  # numbers tell pages apart, not nodes
             elif key == "hidden" or key == "aria-hidden" and value == "true" or re.search(r"display\s*:\s*none", value):
                 hidden = True
-    out = tag in _ASIDE or hidden or tag != "body" and tag not in _CONTENT and bool(words & _MARKS)
-    out = out or tag == "article" and bool(words & {"comment", "comments", "reply"})
-    return name, out or not in_article and (tag in _OUTSIDE or tag != "body" and bool(words & _OUTSIDE))
+    marks = roles if in_article else roles | words
+    out = tag in _ASIDE or hidden or tag != "body" and tag not in _CONTENT and bool(marks & _MARKS)
+    out = out or tag == "article" and bool((roles | words) & {"comment", "comments", "reply"})
+    return name, out or not in_article and (tag in _OUTSIDE or tag != "body" and bool(marks & _OUTSIDE))
 
 
 def blocks_of(html: str) -> list[Block]:

@@ -12,6 +12,8 @@ CASES = {
     "<ul><li>a<li>b<ul><li>c</ul></ul>": ["a", "b", "c"],
     "<p title='a > b'>x</p><p data=\"'>y": ["x", "y"],
     "<header><h1>Site</h1></header><article><header><h1>Title</h1></header>t</article>": ["Title", "t"],
+    "<article><h2 id=related-work>Related</h2><section id=search-methods class=form><p>a</section><div role=search>x</div></article>": ["Related", "a"],
+    "<h2 id=share-prices>Prices</h2><section id=notice><p>a</section><section class=related>x</section>": ["Prices", "a"],
     "<div hidden>x</div><div style='display: none'>x</div>a < b": ["a < b"],
 }
 
