@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import bpe, decontaminate, lines, passages, quality, rules, simhash, sitetree, toxicity, urlfilter
+from logtally.llm import align, bpe, bytebpe, decontaminate, lines, merkle, passages, quality, rules, simhash, sitetree, toxicity, urlfilter
 from logtally.session import shared_root
 
 #: Thresholds on the scores of quality and toxicity from which a text counts as label 1.
@@ -53,6 +53,51 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def byte_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes that they decode to."""
+    ranks = bytebpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    packed = read(spark, sf_dir, "documents").select("doc_id", bytebpe.encode(F.col("text"), ranks).alias("ids"))
+    return packed.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bytebpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document match, and how usual each match is in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks, pieces = bytebpe.read_ranks(os.path.join(folder, "byte_bpe_50k.json")), align.read_pieces(os.path.join(folder, "piece_bpe_32k.model"))
+    docs = read(spark, sf_dir, "documents").select("doc_id", align.align(F.col("text"), ranks, pieces).alias("aligned"))
+    figures = docs.select(
+        "doc_id",
+        *(F.col(f"aligned.{c}").cast("long").alias(c) for c in ("n_a", "n_b")),
+        F.size("aligned.groups").cast("long").alias("n_groups"),
+        F.when(F.col("aligned.n_a") > 0, F.sha2(align.notation(F.col("aligned.groups")), 256)).otherwise("").alias("groups_sha256"),
+        F.col("aligned.links").alias("links"),
+    )
+    return align.rate_links(figures).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether a copy without line breaks is found out.
+
+    The copy differs for every second document, by a hash of its id.
+    """
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    copied = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = read(spark, sf_dir, "documents").select(
+        "doc_id", "source", merkle.row_digest(*map(F.col, columns)).alias("leaf"), merkle.row_digest(*map(F.col, columns[:-1]), copied).alias("copy")
+    )
+    proven = merkle.prove_rows(docs, F.col("leaf"), "source", "doc_id")
+    folded = proven.withColumn("folded_root", merkle.fold(F.col("copy"), F.col("merkle.proof")))
+    return folded.select(
+        "doc_id", "leaf", "merkle.subroot", "merkle.root", merkle.proof_digest(F.col("merkle.proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("merkle.root")).alias("verified"),
+    )
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents without later occurrences of three equal lines in a row."""
     return lines.remove_repeated_lines(read(spark, sf_dir, "documents"))
