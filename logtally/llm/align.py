@@ -14,8 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logtally.llm import bytebpe
 from logtally.session import new_work_dir
@@ -23,7 +25,7 @@ from logtally.session import new_work_dir
 #: Characters of text that are aligned together.
 STEP_CHARACTERS = 400_000
 LINKS = "array<struct<a:int,b:int,n:int>>"
-ALIGNED = f"struct<n_a:int,n_b:int,groups:array<struct<a:array<int>,b:array<int>>>,links:{LINKS}>"
+ALIGNED = f"struct<n_a:long,n_b:long,n_groups:long,groups:string,links:{LINKS}>"
 
 
 def read_pieces(path: str) -> bytes:
@@ -68,6 +70,7 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         size = self.b.get_piece_size()
         names = [self.b.id_to_piece(i) for i in range(size)]
+        self.names = pa.array([str(i) for i in range(max(size, len(self.a.bytes_of)))])
         self.b_bytes = pa.array(
             [bytes([int(n[3:-1], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)], pa.large_binary()
         )
@@ -88,12 +91,12 @@ class Aligner:
             ends_a.append(np.array(cut_a))
             ends_b.append(np.array(cut_b))
             keep_a[a.starts[i] : a.starts[i + 1]] = keep_b[b.starts[i] : b.starts[i + 1]] = True
-        groups = np.array(groups)
         sides = [_grouped(side.ids[keep], ends) for side, keep, ends in ((a, keep_a, ends_a), (b, keep_b, ends_b))]
-        cuts = np.cumsum([0, *groups])
-        totals = [pa.array(np.diff(np.concatenate([[0], side.offsets.to_numpy()])[1:][cuts]), pa.int32()) for side in sides]
-        listed = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(sides, ["a", "b"]))
-        return pa.StructArray.from_arrays([*totals, listed, self.links(sides, groups)], ["n_a", "n_b", "groups", "links"])
+        totals = [[kept[x:y].sum() for x, y in zip(side.starts, side.starts[1:])] for side, kept in ((a, keep_a), (b, keep_b))]
+        written = pc.binary_join_element_wise(*(pc.binary_join(_lists(s.offsets, self.names.take(s.values)), ",") for s in sides), "|")
+        written = pc.binary_join(_lists(np.cumsum([0, *groups]), written), ";")
+        fields = [*(pa.array(x, pa.int64()) for x in (*totals, groups)), written, self.links(sides, np.array(groups))]
+        return pa.StructArray.from_arrays(fields, ["n_a", "n_b", "n_groups", "groups", "links"])
 
     def links(self, sides: list[pa.ListArray], groups: np.ndarray) -> pa.Array:
         """Each text's linked pairs of ids, and how many links each has."""
@@ -108,14 +111,18 @@ class Aligner:
         text, pair = np.divmod(pair, len(self.a.bytes_of) * width)
         fields = [pa.array(x.astype(np.int32)) for x in (pair // width, pair % width, count)]
         cuts = np.searchsorted(text, np.arange(len(groups) + 1))
-        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(fields, ["a", "b", "n"]))
+        return _lists(cuts, pa.StructArray.from_arrays(fields, ["a", "b", "n"]))
+
+
+def _lists(cuts: pa.Array | np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values)
 
 
 def _grouped(ids: np.ndarray, ends: list[np.ndarray]) -> pa.ListArray:
     """The ids of all texts, cut after each group; ``ends`` count from each text's start."""
     before = np.cumsum([0, *(e[-1] for e in ends)])
     cuts = np.concatenate([[0], *(e + n for e, n in zip(ends, before))])
-    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))
+    return _lists(cuts, pa.array(ids, pa.int32()))
 
 
 @cache
@@ -123,35 +130,35 @@ def _aligner(ranks: bytebpe.Ranks, pieces: bytes) -> Aligner:
     return Aligner(ranks, pieces)
 
 
-def _steps(texts: list[str]) -> Iterator[list[str]]:
-    step, size = [], 0
-    for text in texts:
-        step.append(text)
-        size += len(text)
-        if size > STEP_CHARACTERS:
-            yield step
-            step, size = [], 0
-    yield step
+def _steps(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Consecutive rows whose texts are aligned together."""
+    start, size = 0, 0
+    for i, n in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
+        size += n
+        if size > STEP_CHARACTERS or i == len(texts) - 1:
+            yield start, i + 1
+            start, size = i + 1, 0
 
 
-def align(text: Column, ranks: bytebpe.Ranks, pieces: bytes) -> Column:
-    """The groups of matching tokens of whole texts, and their linked pairs with the number of links.
+def align(docs: DataFrame, ranks: bytebpe.Ranks, pieces: bytes, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``aligned`` in place of their text: groups of matching tokens, and linked pairs of ids.
 
-    Texts that are null, empty or changed by a tokenizer, so that their tokens don't join
-    to the text again, have no tokens.
+    ``groups`` reads ``a1,a2|b1;a3|b2,b3``; ``links`` holds each distinct pair with its
+    number of links. Texts that are null, empty or changed by a tokenizer, so that their
+    tokens don't join to the text again, have no tokens. A column ``aligned`` is replaced.
     """
+    kept = [c for c in docs.columns if c not in (text_col, "aligned")]
+    schema = StructType([*(docs.schema[c] for c in kept), *StructType.fromDDL(f"aligned {ALIGNED}")])
 
-    @F.arrow_udf(ALIGNED)
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _aligner(ranks, pieces)
-        return pa.concat_arrays([own.align(step) for step in _steps([x or "" for x in texts.to_pylist()]) if step])
-
-    return aligned(text)
-
+        for batch in batches:
+            for start, end in _steps(batch.column(text_col)):
+                rows = batch.slice(start, end - start)
+                found = own.align([x or "" for x in rows.column(text_col).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*map(rows.column, kept), found], [*kept, "aligned"])
 
-def notation(groups: Column) -> Column:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    return F.array_join(F.transform(groups, lambda g: F.concat(F.array_join(g.a, ","), F.lit("|"), F.array_join(g.b, ","))), ";")
+    return docs.mapInArrow(aligned, schema)
 
 
 def rate_links(docs: DataFrame) -> DataFrame:

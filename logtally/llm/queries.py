@@ -69,14 +69,9 @@ def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How two tokenizers' tokens of each document match, and how usual each match is in the corpus."""
     folder = os.environ["TOKENIZER_DIR"]
     ranks, pieces = bytebpe.read_ranks(os.path.join(folder, "byte_bpe_50k.json")), align.read_pieces(os.path.join(folder, "piece_bpe_32k.model"))
-    docs = read(spark, sf_dir, "documents").select("doc_id", align.align(F.col("text"), ranks, pieces).alias("aligned"))
-    figures = docs.select(
-        "doc_id",
-        *(F.col(f"aligned.{c}").cast("long").alias(c) for c in ("n_a", "n_b")),
-        F.size("aligned.groups").cast("long").alias("n_groups"),
-        F.when(F.col("aligned.n_a") > 0, F.sha2(align.notation(F.col("aligned.groups")), 256)).otherwise("").alias("groups_sha256"),
-        F.col("aligned.links").alias("links"),
-    )
+    aligned = align.align(read(spark, sf_dir, "documents").select("doc_id", "text"), ranks, pieces)
+    digest = F.when(F.col("aligned.n_groups") > 0, F.sha2("aligned.groups", 256)).otherwise("").alias("groups_sha256")
+    figures = aligned.select("doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", digest, "aligned.links")
     return align.rate_links(figures).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

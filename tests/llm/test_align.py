@@ -60,16 +60,15 @@ def test_against_brute_force(spark):
     """Odd, null, empty, repeated and long texts; columns with the names used inside."""
     ranks, pieces = bytebpe.read_ranks(f"{FOLDER}/byte_bpe_50k.json"), align.read_pieces(f"{FOLDER}/piece_bpe_32k.model")
     data = spark.createDataFrame([(i, 1, text) for i, text in enumerate(TEXTS)], "row long, count int, text string").repartition(3)
-    docs = data.select("row", "count", align.align(F.col("text"), ranks, pieces).alias("x")).select("row", F.col("count").alias("a"), "x.*")
-    docs = docs.withColumn("digest", F.sha2(align.notation(F.col("groups")), 256)).withColumn("groups", F.size("groups"))
-    got = {r.row: (r.n_a, r.n_b, r.groups, r.digest, r.n_links, r.n_best, r.count_sum) for r in align.rate_links(docs).collect()}
+    docs = align.align(data, ranks, pieces).select("row", F.col("count").alias("a"), "aligned.*").withColumn("groups", F.sha2("groups", 256))
+    got = {r.row: (r.n_a, r.n_b, r.n_groups, r.groups, r.n_links, r.n_best, r.count_sum) for r in align.rate_links(docs).collect()}
     assert [got[i] for i in range(len(TEXTS))] == list(brute())
     assert align.rate_links(docs.limit(0)).count() == 0
 
 
 def test_only_empty_texts():
     ranks, pieces = bytebpe.read_ranks(f"{FOLDER}/byte_bpe_50k.json"), align.read_pieces(f"{FOLDER}/piece_bpe_32k.model")
-    assert align.Aligner(ranks, pieces).align(["", ""]).to_pylist() == [{"n_a": 0, "n_b": 0, "groups": [], "links": []}] * 2
+    assert align.Aligner(ranks, pieces).align(["", ""]).to_pylist() == [{"n_a": 0, "n_b": 0, "n_groups": 0, "groups": "", "links": []}] * 2
     assert bytebpe.ByteTokenizer(ranks).decode([b"", None]).to_pylist() == [b"", b""]
 
 
