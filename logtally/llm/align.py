@@ -167,8 +167,9 @@ def rate_links(docs: DataFrame) -> DataFrame:
     A pair's count is the number of rows that hold it. ``n_best`` counts the links whose
     pair has the highest count of its A token, and ``count_sum`` adds up the counts of all
     links. The rows are written once, so no text is tokenized twice. Pairs are counted
-    before they are shuffled; both vocabularies bound their number. Spark broadcasts the
-    written table of counts if its size allows, and otherwise joins by pair.
+    before they are shuffled; both vocabularies bound their number. Each row's pairs then
+    meet their counts in a join by pair. A frequent pair is in each row once at most, so
+    no pair holds more than a small share of them.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "alignment")
     docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(c for c in docs.columns if c != "links")).alias("doc"), "links").write.parquet(f"{folder}/docs")
@@ -179,7 +180,7 @@ def rate_links(docs: DataFrame) -> DataFrame:
     counts = spark.read.parquet(f"{folder}/counts")
     highest = counts.groupBy("a").agg(F.max("count").alias("highest"))
     counts.join(highest, "a").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best")).write.parquet(f"{folder}/rated")
-    rated = links.join(spark.read.parquet(f"{folder}/rated"), ["a", "b"])
+    rated = links.join(spark.read.parquet(f"{folder}/rated").hint("shuffle_hash"), ["a", "b"])
     sums = rated.groupBy("row").agg(
         F.sum("n").alias("n_links"), F.sum(F.when(F.col("best"), F.col("n"))).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum")
     )
