@@ -27,6 +27,11 @@ def positions(ledger: DataFrame) -> DataFrame:
     )
 
 
+def covered_span(ledger: DataFrame) -> DataFrame:
+    """The first offset that the ledger covers of each partition, and the next one to read."""
+    return ledger.groupBy(*PARTITION_ID).agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("next_offset"))
+
+
 def compact(ledger: DataFrame) -> DataFrame:
     """One row per (run_id, batch_id, topic, partition): the latest commit, then the
     largest ``until_offset``, then the smallest ``from_offset``."""

@@ -24,9 +24,8 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _small(df: DataFrame) -> DataFrame:
-    """Cache a per-partition table and broadcast it when its size is proven small."""
-    cached = df.persist()
-    return F.broadcast(cached) if fits_broadcast(cached) else cached
+    """Broadcast a per-partition table when its size is proven small."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def with_positions(messages: DataFrame, pos: DataFrame) -> DataFrame:
@@ -39,48 +38,30 @@ def with_positions(messages: DataFrame, pos: DataFrame) -> DataFrame:
     return messages.join(_small(pos.select(*PARTITION_ID, "next_offset")), PARTITION_ID, "left")
 
 
-# Positions of up to this many partitions become a filter the Parquet scan can use.
-PREDICATE_MAX_PARTITIONS = 256
+def unread_bounds(pos: DataFrame) -> Column:
+    """A filter that all records at or after their partition's position pass, for any number of partitions.
 
-
-def position_filter(pos: DataFrame, max_partitions: int) -> Column | None:
-    """An exact filter for "at or after the partition's position, or a partition without
-    one", or ``None`` when positions cover more than ``max_partitions`` partitions.
-
-    Only comparisons of columns with literals are used, so Parquet can skip row groups
-    whose offsets all lie below their partition's position: a resumed job reads the
-    unread tail, not the whole archive. At most ``max_partitions + 1`` rows reach the
-    driver.
+    It has one lower bound for each topic, so the Parquet scan can skip old row groups. A
+    topic's partitions are numbered from 0; one without a position, among or after the
+    others, is read from its start. One row per topic reaches the driver.
     """
-    rows = pos.select(*PARTITION_ID, "next_offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        return None
-    same = [(F.col("topic") == r.topic) & (F.col("partition") == r.partition) for r in rows]
-    after = [s & (F.col("offset") >= F.lit(r.next_offset)) for s, r in zip(same, rows)]
-    if not rows:
-        return F.lit(True)
-    known = same[0]
-    for s in same[1:]:
-        known = known | s
-    cond = ~known
-    for a in after:
-        cond = cond | a
-    return cond
+    topics = pos.groupBy("topic").agg(F.min("next_offset").alias("low"), F.max("partition").alias("last"), F.count_distinct("partition").alias("n"))
+    passed = F.lit(True)
+    for t in topics.collect():
+        late = (F.col("offset") >= t.low) | (F.col("partition") > t.last) if t.n > t.last else F.lit(True)
+        passed = passed & ((F.col("topic") != t.topic) | late)
+    return passed
 
 
 def unread_after(messages: DataFrame, pos: DataFrame) -> DataFrame:
     """Records at or after their partition's position; all records of partitions
     without one.
 
-    With positions for a bounded number of partitions this is a filter pushed into the
-    scan; otherwise a join against the broadcast positions.
+    Bounds for whole topics reach the scan; the join with the positions is exact.
     """
-    cond = position_filter(pos, PREDICATE_MAX_PARTITIONS)
-    if cond is not None:
-        return messages.where(cond)
-    joined = with_positions(messages, pos)
+    joined = with_positions(messages.where(unread_bounds(pos)), pos)
     keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-    return joined.where(keep).drop("next_offset")
+    return joined.where(keep).select(*messages.columns)
 
 
 def restore_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

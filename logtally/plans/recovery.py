@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +18,9 @@ from logtally.operators.sizing import fits_broadcast
 from logtally.plans.ledger import unread_after
 from logtally.schema import LEDGER_SCHEMA, MESSAGE_ID, PARTITION_ID
 from logtally.session import new_work_dir
+from logtally.sinks.offsets import commit_ranges, read_ranges
 from logtally.sinks.tables import read_written, write_batch_partition, write_capped
-from logtally.sources.archive import read_ledger, read_messages, table_path
+from logtally.sources.archive import read_messages, table_path
 
 
 class LedgerUnreadable(RuntimeError):
@@ -33,15 +33,10 @@ def restored_positions(spark: SparkSession, ledger_path: str) -> DataFrame:
     An absent ledger is a cold start (no positions). A ledger that exists but cannot be
     read raises ``LedgerUnreadable`` instead of silently starting over.
     """
-    empty = spark.createDataFrame([], "topic string, partition int, next_offset bigint, last_run_id string, last_batch_id bigint")
     try:
-        pos = positions(read_ledger(spark, ledger_path)).persist()
+        pos = positions(read_ranges(spark, ledger_path))
         pos.count()
         return pos
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return empty
-        raise LedgerUnreadable(str(exc)) from exc
     except Exception as exc:
         raise LedgerUnreadable(str(exc)) from exc
 
@@ -94,7 +89,7 @@ def resume_word_count_job(
         F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("batch_id"), *PARTITION_ID,
         "from_offset", "until_offset", F.current_timestamp().alias("committed_at"),
     )
-    write_batch_partition(ranges, ledger_out or ledger_path, ["run_id", "batch_id"], 1, ["topic"])
+    commit_ranges(ranges, ledger_out or ledger_path)
     back = read_written(spark, table_dir, "word string, count int, run_id string, batch_id bigint")
     return back.where(F.col("run_id") == rid).select("word", "count")
 

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -116,15 +117,16 @@ def write_batch_partition(
             df.unpersist()
 
 
-def ensure_partitioned_table(spark, table: str, location: str) -> None:
+def ensure_partitioned_table(spark, table: str, location: str | None = None) -> None:
     """Create catalog table ``table`` (``database.table``) for per-batch word counts if it
-    does not exist: Parquet files under ``location``, partitioned by run and batch."""
+    does not exist: Parquet files under ``location`` (default: in the database's folder),
+    partitioned by run and batch."""
     db = table.rsplit(".", 1)[0] if "." in table else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (word STRING, `count` INT, run_id STRING, batch_id BIGINT) "
-        f"USING parquet PARTITIONED BY (run_id, batch_id) LOCATION '{location}'"
+        f"USING parquet PARTITIONED BY (run_id, batch_id)" + (f" LOCATION '{location}'" if location else "")
     )
 
 
@@ -143,7 +145,10 @@ def insert_batch_partition(
     ``INSERT OVERWRITE ... PARTITION`` with static values touches only that partition,
     so a rerun batch replaces its own rows and earlier batches stay. An empty batch runs
     no insert and writes no file; otherwise at most ``max_files`` files are written.
-    ``staging_dir`` keeps a Hive-format table's staging files out of its folder.
+
+    With ``staging_dir`` the files go there, into a fresh folder, and a change of metadata
+    then makes it the partition's. So nothing is ever staged in the table's folder, readers
+    see the batch as a whole or not at all, and several jobs can write to one table at once.
     """
     spark = df.sparkSession
     df = df.select("word", "count").persist()
@@ -154,11 +159,15 @@ def insert_batch_partition(
         k = max(1, min(max_files, -(-n // ROWS_PER_FILE)))
         df.repartition(k, "word").createOrReplaceTempView(view)
         rid = run_id.replace("'", "")
-        with session_setting(spark, "hive.exec.stagingdir", staging_dir):
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (run_id = '{rid}', batch_id = {int(batch_id)}) "
-                f"SELECT word, `count` FROM `{view}`"
-            )
+        partition = f"PARTITION (run_id = '{rid}', batch_id = {int(batch_id)})"
+        select = f"SELECT word, `count` FROM `{view}`"
+        if staging_dir is None:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} {partition} {select}")
+        else:
+            folder = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
+            spark.sql(select).write.parquet(folder)
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")  # a rerun batch has the partition already
         return n
     finally:
         df.unpersist()
@@ -214,8 +223,6 @@ def replace_table_atomically(df: DataFrame, table: str, root: str) -> str:
     either the old or the new table, never a partial one. The old files are left in
     place for readers still scanning them. Returns the new location.
     """
-    import uuid
-
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(location)
@@ -241,13 +248,17 @@ def read_written(spark, path: str, schema) -> DataFrame:
 
 
 def partition_file_stats(spark, path: str, schema, keys: Sequence[str]) -> DataFrame:
-    """Rows and data files per partition value ``keys`` of a written Parquet table.
+    """Rows and data files per partition value ``keys`` of a written Parquet table."""
+    return file_stats(read_written(spark, path, schema), keys)
+
+
+def file_stats(written: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows and data files per value of ``keys`` in a table read from its files.
 
     Files are counted from each row's ``_metadata.file_path``, so the figures describe
     what is on storage, not what a plan intended to write.
     """
-    back = read_written(spark, path, schema)
-    return back.groupBy(*keys).agg(
+    return written.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col("_metadata.file_path")).cast("int").alias("files"),
     )

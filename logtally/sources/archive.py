@@ -35,6 +35,12 @@ def stream_messages(spark: SparkSession, landing_dir: str, max_files_per_trigger
     return reader.parquet(landing_dir)
 
 
+def stream_archive_table(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The archived log of a deployment folder as a stream, whether it is one file or a folder of them."""
+    # A stream takes folders and patterns but no single file, so the name is given as a pattern.
+    return stream_messages(spark, table_path(tables_dir, "messages")[:-1] + "[t]", max_files_per_trigger)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """An offset ledger table at ``path``."""
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)

@@ -78,3 +78,25 @@ def starting_offsets_for(starts: DataFrame) -> str:
     ``plans.ledger.kafka_starting_offsets``. One row per partition reaches the driver."""
     rows = starts.select("topic", "partition", "start_offset").collect()
     return starting_offsets_json((r.topic, r.partition, r.start_offset) for r in rows)
+
+
+def topic_partitions(spark: SparkSession, brokers: str, topics: str | Iterable[str]) -> DataFrame:
+    """The partitions (``topic, partition``) that the brokers have of the topics, asked from Kafka's own client.
+
+    The client comes with the Kafka connector. Topics that don't exist have no rows.
+    """
+    jvm = spark._jvm
+    settings = jvm.java.util.Properties()
+    settings.put("bootstrap.servers", _brokers(brokers))
+    admin = jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+    try:
+        there = set(admin.listTopics().names().get())
+        wanted = jvm.java.util.ArrayList()
+        for topic in parse_topics(topics):
+            if topic in there:
+                wanted.add(topic)
+        found = admin.describeTopics(wanted).allTopicNames().get()
+        rows = [(topic, p.partition()) for topic in found for p in found[topic].partitions()]
+    finally:
+        admin.close()
+    return spark.createDataFrame(rows, "topic string, partition int")

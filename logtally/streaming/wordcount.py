@@ -32,11 +32,12 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.operators.counts import count_words
 from logtally.operators.ledger import ranges_of_batches
 from logtally.operators.messages import lines, tokens
-from logtally.schema import LEDGER_SCHEMA, MESSAGE_ID
+from logtally.schema import MESSAGE_ID
+from logtally.sinks.offsets import commit_ranges, last_batches, read_ranges
 from logtally.sinks.tables import (
     ensure_partitioned_table,
+    file_stats,
     insert_batch_partition,
-    partition_file_stats,
     read_written,
     write_batch_partition,
 )
@@ -101,7 +102,8 @@ class WordCountStream:
     ``table_dir`` and ``ledger_dir`` are Parquet tables partitioned by
     ``(run_id, batch_id)``. With ``table_name`` (``database.table``) the counts go into
     that catalog table, created over ``table_dir`` if absent, by SQL over the batch's
-    temporary view; ``staging_dir`` keeps Hive's staging files out of the table folder.
+    temporary view; with ``staging_dir`` their files are written there, never in the
+    table's folder, and jobs can share the table.
     With ``resume_from_ledger``, a fresh checkpoint reads only records at or after each
     partition's committed position in the ledger, so a run that lost its checkpoint
     does not count what earlier runs committed.
@@ -109,7 +111,7 @@ class WordCountStream:
     write and the ledger write (for metrics, or to test recovery).
     """
 
-    table_dir: str
+    table_dir: str | None
     ledger_dir: str
     checkpoint_dir: str
     max_files: int = 10
@@ -155,7 +157,7 @@ class WordCountStream:
                     "until_offset",
                     F.current_timestamp().alias("committed_at"),
                 )
-                write_batch_partition(ranges, self.ledger_dir, ["run_id", "batch_id"], 1, ["topic"])
+                commit_ranges(ranges, self.ledger_dir)
                 if self.preview_rows:
                     top = counts.orderBy(F.desc("count"), F.asc("word")).limit(self.preview_rows).collect()
                     self.previews[batch_id] = [(r.word, r["count"]) for r in top]
@@ -201,7 +203,7 @@ class WordCountStream:
 
     def _after_committed(self, spark: SparkSession, stream: DataFrame, run_id: str) -> DataFrame:
         """The records that no earlier run had committed when this run first started."""
-        from logtally.plans.ledger import PREDICATE_MAX_PARTITIONS, position_filter
+        from logtally.plans.ledger import unread_after
 
         try:
             pos = spark.read.parquet(_start_dir(self.checkpoint_dir, run_id))
@@ -209,25 +211,29 @@ class WordCountStream:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             return stream  # the run began without positions
-        cond = position_filter(pos, PREDICATE_MAX_PARTITIONS)
-        if cond is not None:
-            return stream.where(cond)
-        # Many partitions: a stream-static join against the broadcast positions.
-        joined = stream.join(F.broadcast(pos.select("topic", "partition", "next_offset")), ["topic", "partition"], "left")
-        keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-        return joined.where(keep).drop("next_offset")
+        return unread_after(stream, pos)
 
     def read_table(self, spark: SparkSession) -> DataFrame:
         if self.table_name:
             return spark.table(self.table_name).select(*RESULT_SCHEMA.fieldNames())
         return read_written(spark, self.table_dir, RESULT_SCHEMA)
 
+    def read_committed(self, spark: SparkSession) -> DataFrame:
+        """The result rows of this job's committed batches.
+
+        A batch without ledger rows is left out: its run stopped between the two writes,
+        and another run counts its messages again. So are other jobs' rows in a shared table.
+        """
+        last = last_batches(self.read_ledger(spark))
+        return self.read_table(spark).join(last, "run_id").where("batch_id <= last_batch").drop("last_batch")
+
     def read_ledger(self, spark: SparkSession) -> DataFrame:
-        return read_written(spark, self.ledger_dir, LEDGER_SCHEMA)
+        return read_ranges(spark, self.ledger_dir)
 
     def output_stats(self, spark: SparkSession) -> DataFrame:
         """Rows and data files of every batch in the result table (the small-file cap)."""
-        return partition_file_stats(spark, self.table_dir, RESULT_SCHEMA, ["run_id", "batch_id"])
+        written = spark.table(self.table_name) if self.table_name else read_written(spark, self.table_dir, RESULT_SCHEMA)
+        return file_stats(written, ["run_id", "batch_id"])
 
 
 def format_preview(batch_id: int, rows: list[tuple[str, int]]) -> str:

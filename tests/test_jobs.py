@@ -429,19 +429,22 @@ def test_legacy_import_reports_skipped_topics(spark, sf001):
     assert {r.topic for r in pos.collect()}.isdisjoint(reasons)
 
 
-def test_position_filter_and_join_agree(spark, sf001, monkeypatch):
-    from logtally.operators.ledger import positions
-    from logtally.sources.archive import read_ledger, read_messages
-
-    msgs = read_messages(spark, sf001).select("topic", "partition", "offset").distinct()
-    pos = positions(read_ledger(spark, f"{sf001}/offset_ledger.parquet"))
-    by_filter = spark_rows(ledger.unread_after(msgs, pos))
-    monkeypatch.setattr(ledger, "PREDICATE_MAX_PARTITIONS", 0)
-    assert ledger.position_filter(pos, 0) is None
-    joined = ledger.unread_after(msgs, pos)
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    by_join = spark_rows(joined)
-    assert by_filter == by_join and by_filter
+@pytest.mark.parametrize("partitions", [3, 400])
+def test_unread_records_of_few_and_many_partitions(spark, tmp_path, partitions):
+    """The scan skips old row groups however many partitions there are; the join is exact."""
+    made = spark.range(partitions * 50).select(
+        F.concat(F.lit("t"), F.col("id") % 2).alias("topic"), F.expr(f"cast((id div 2) % {partitions} as int)").alias("partition"), F.expr(f"id div {2 * partitions}").alias("offset")
+    )
+    made.coalesce(1).write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    # Topic t0 has positions for all partitions but the last, t1 lacks one in between.
+    rows = [(f"t{t}", p, 10 + p % 7) for t in (0, 1) for p in range(partitions) if (t, p) not in ((0, partitions - 1), (1, 1))]
+    unread = ledger.unread_after(log, spark.createDataFrame(rows, "topic string, partition int, next_offset long"))
+    start = {r[:2]: r[2] for r in rows}
+    want = sorted(tuple(r) for r in log.collect() if r.offset >= start.get((r.topic, r.partition), 0))
+    assert sorted(tuple(r) for r in unread.collect()) == want and want
+    plan = unread._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(offset,10)" in plan and "BroadcastHashJoin" in plan
 
 
 def test_ledger_commit_latency(spark, case):
