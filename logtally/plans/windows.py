@@ -16,6 +16,7 @@ from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, tokens
 from logtally.operators.topk import by_count, top_k_per_group
 from logtally.session import new_work_dir
+from logtally.sinks.merge import append_windows, hour_stats, merge_windows
 from logtally.sinks.tables import partition_file_stats, read_written, write_capped
 from logtally.schema import MESSAGE_ID
 from logtally.sources.archive import read_messages
@@ -182,6 +183,15 @@ def read_windows(spark: SparkSession, path: str) -> DataFrame:
     return back.select(F.timestamp_seconds("window_second").alias("window_start"), "word", "count")
 
 
+def merge_result_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int = 10) -> DataFrame:
+    """Write the per-window word counts as minute batches leave them, merge them into at
+    most ``max_files`` files an hour, and report every merged hour."""
+    table = f"{out_dir or new_work_dir(spark, 'merge_result_files')}/word_counts"
+    append_windows(minute_word_count(spark, tables_dir), table, "archive", max_files)
+    merge_windows(spark, table, max_files)
+    return hour_stats(spark, table)
+
+
 def skip_empty_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int = 10) -> DataFrame:
     """Replay the log in 60-second batches: write counts only for batches with tokens,
     and ledger rows for every batch that read records.
