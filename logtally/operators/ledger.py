@@ -54,7 +54,7 @@ def batch_ranges(ledger: DataFrame) -> DataFrame:
 
 def ranges_of_batches(messages: DataFrame) -> DataFrame:
     """Ledger rows of a batch: per partition, the first offset read and the offset after
-    the last. Computed from the batch's own records, never from shared state."""
+    the last, and how many records were read. Computed from the batch's own records, never from shared state."""
     return messages.groupBy(*PARTITION_ID).agg(
-        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"), F.count(F.lit(1)).alias("messages")
     )

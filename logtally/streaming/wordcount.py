@@ -58,6 +58,12 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
+REPORT_SCHEMA = (
+    "messages bigint, tokens bigint, rows_written bigint, "
+    "ranges array<struct<topic:string,partition:int,from_offset:bigint,until_offset:bigint>>, run_id string, batch_id bigint"
+)
+
+
 def _read_run_id(spark: SparkSession, checkpoint_dir: str) -> str | None:
     marker = f"{checkpoint_dir.rstrip('/')}/_run_id"
     try:
@@ -107,6 +113,7 @@ class WordCountStream:
     With ``resume_from_ledger``, a fresh checkpoint reads only records at or after each
     partition's committed position in the ledger, so a run that lost its checkpoint
     does not count what earlier runs committed.
+    With ``report_dir`` every batch leaves a row there about what it read and wrote.
     ``after_data_write`` is called with the batch id between the data
     write and the ledger write (for metrics, or to test recovery).
     """
@@ -123,6 +130,7 @@ class WordCountStream:
     table_name: str | None = None
     staging_dir: str | None = None
     resume_from_ledger: bool = False
+    report_dir: str | None = None
     previews: dict = field(default_factory=dict)
 
     def prepare(self, stream: DataFrame, topics: str | Iterable[str] | None = None) -> DataFrame:
@@ -148,7 +156,8 @@ class WordCountStream:
                     write_batch_partition(counts, self.table_dir, ["run_id", "batch_id"], self.max_files, ["word"])
                 if self.after_data_write is not None:
                     self.after_data_write(batch_id)
-                ranges = ranges_of_batches(batch).select(
+                read = ranges_of_batches(batch).persist()
+                ranges = read.select(
                     F.lit(run_id).alias("run_id"),
                     F.lit(batch_id).cast("long").alias("batch_id"),
                     "topic",
@@ -158,6 +167,9 @@ class WordCountStream:
                     F.current_timestamp().alias("committed_at"),
                 )
                 commit_ranges(ranges, self.ledger_dir)
+                if self.report_dir:
+                    self._report(read, counts, batch_id, run_id)
+                read.unpersist()
                 if self.preview_rows:
                     top = counts.orderBy(F.desc("count"), F.asc("word")).limit(self.preview_rows).collect()
                     self.previews[batch_id] = [(r.word, r["count"]) for r in top]
@@ -170,6 +182,18 @@ class WordCountStream:
         finally:
             batch.unpersist()
 
+    def _report(self, read: DataFrame, counts: DataFrame, batch_id: int, run_id: str) -> None:
+        """Write a batch's row of the report from what the batch holds in memory anyway."""
+        tokens_read, rows = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+        report = read.agg(
+            F.sum("messages").alias("messages"),
+            F.lit(tokens_read).cast("long").alias("tokens"),
+            F.lit(rows).cast("long").alias("rows_written"),
+            F.sort_array(F.collect_list(F.struct("topic", "partition", "from_offset", "until_offset"))).alias("ranges"),
+        ).where("messages > 0")
+        report = report.withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_batch_partition(report, self.report_dir, ["run_id", "batch_id"], 1)
+
     def start(
         self,
         stream: DataFrame,
@@ -230,6 +254,10 @@ class WordCountStream:
     def read_ledger(self, spark: SparkSession) -> DataFrame:
         return read_ranges(spark, self.ledger_dir)
 
+    def read_report(self, spark: SparkSession) -> DataFrame:
+        """What each batch read and wrote, as soon as it has ended: messages, their tokens, result rows and offset ranges."""
+        return read_written(spark, self.report_dir, REPORT_SCHEMA)
+
     def output_stats(self, spark: SparkSession) -> DataFrame:
         """Rows and data files of every batch in the result table (the small-file cap)."""
         written = spark.table(self.table_name) if self.table_name else read_written(spark, self.table_dir, RESULT_SCHEMA)
@@ -251,6 +279,7 @@ def replay_archive(
     files_per_batch: int = 1,
     max_files: int = 10,
     after_data_write: Callable[[int], None] | None = None,
+    report: bool = False,
 ) -> WordCountStream:
     """Run the job over the Parquet files in ``landing_dir`` until all are consumed.
 
@@ -266,6 +295,7 @@ def replay_archive(
         checkpoint_dir=f"{work_dir}/checkpoint",
         max_files=max_files,
         after_data_write=after_data_write,
+        report_dir=f"{work_dir}/report" if report else None,
     )
     query = job.start(stream_messages(spark, landing_dir, files_per_batch), topics, available_now=True)
     query.awaitTermination()

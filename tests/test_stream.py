@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtally.operators.counts import count_words
 from logtally.operators.messages import lines, message_words, tokens
 from logtally.schema import MESSAGE_SCHEMA
-from logtally.streaming.wordcount import replay_archive
+from logtally.streaming.wordcount import WordCountStream, replay_archive
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -54,6 +54,32 @@ def test_hand_worked_stream(spark, tmp_path):
     assert sorted((r.batch_id, r.word, r["count"]) for r in again.read_table(spark).collect()) == rows
 
 
+def test_report_has_one_row_for_each_batch(spark, tmp_path):
+    import pytest
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _land(spark, landing)
+    _process, failed = WordCountStream.process_batch, []
+
+    def stop_once(self, batch, batch_id, run_id):
+        _process(self, batch, batch_id, run_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("a made-up stop after the report")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(WordCountStream, "process_batch", stop_once)
+        with pytest.raises(Exception, match="made-up stop"):
+            replay_archive(spark, landing, work, report=True)
+    job = replay_archive(spark, landing, work, report=True)
+    got = sorted((r.batch_id, r.messages, r.tokens, r.rows_written, [tuple(x) for x in r.ranges]) for r in job.read_report(spark).collect())
+    assert got == [
+        (0, 2, 5, 3, [("t", 0, 0, 1), ("t", 1, 0, 1)]),
+        (1, 2, 0, 0, [("t", 0, 1, 2), ("t", 1, 1, 2)]),
+        (2, 2, 4, 3, [("t", 0, 2, 3), ("t", 1, 2, 3)]),
+    ]
+
+
 def test_batch_plan_has_one_shuffle_and_no_python(spark, tmp_path):
     df = spark.createDataFrame([r for rows in INTERVALS for r in rows], MESSAGE_SCHEMA)
     plan = count_words(tokens(lines(df)))._jdf.queryExecution().executedPlan().toString()
