@@ -43,20 +43,31 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int =
 
 
 def _without(lines: Column, repeats: Column, window: int) -> Column:
-    """The lines outside all windows that begin at the sorted places ``repeats``."""
-    def after(start: Column, i: Column) -> Column:
-        following = F.coalesce(F.get(repeats, i + 1), F.size(lines))
-        return F.slice(lines, start + window + 1, F.greatest(following - start - window, F.lit(0)))
+    """All lines of a text, as they are, but those from the first to the last of each repeated window.
 
-    return F.concat(F.slice(lines, F.lit(1), repeats[0]), F.flatten(F.transform(repeats, after)))
+    The sorted places ``repeats``, where windows begin, count only lines with words.
+    """
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    with_words = F.filter(numbers, lambda i: F.btrim(lines[i], F.lit(_SPACE)) != "")
+
+    def cut(places: Column) -> Column:
+        def after(start: Column, i: Column) -> Column:
+            following, begin = F.get(repeats, i + 1), places[start + window - 1] + 1
+            end = F.when(following.isNull(), F.size(lines)).when(following > start + window, F.get(places, following)).otherwise(begin)
+            return F.slice(lines, begin + 1, end - begin)
+
+        return F.concat(F.slice(lines, F.lit(1), places[repeats[0]]), F.flatten(F.transform(repeats, after)))
+
+    return with_value(with_words, cut)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """The documents with later occurrences of ``window`` equal lines cut from their texts.
 
-    One more column, ``n_removed_lines``, counts what was cut. A text that loses lines
-    also loses its blank lines and the spaces around lines; any other stays as it is. A
-    text whose lines all stood before becomes empty, and no row is dropped. Rows with
+    Lines are compared without the spaces around them, and blank ones don't count. What
+    isn't cut stays as it was, indentation and blank lines included; blank lines inside a
+    cut passage go with it. One more column, ``n_removed_lines``, counts all cut lines. No
+    row is dropped, though a text may become empty. Rows with
     equal id and text count as one document and get the same result. Null texts and
     those of fewer than ``window`` lines are never changed.
     """
@@ -69,7 +80,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         result = lambda kept: F.struct(F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("n"))
         return with_value(_without(lines, F.col("_repeats"), window), result)
 
-    changed = F.when(F.col("_repeats").isNotNull(), with_value(lines_with_words(F.col(text_col)), cut))
+    changed = F.when(F.col("_repeats").isNotNull(), with_value(F.split(text_col, "\n"), cut))
     unchanged = F.struct(F.col(text_col).alias("text"), F.lit(0).alias("n"))
     return (
         joined.withColumn("_cut", F.coalesce(changed, unchanged))

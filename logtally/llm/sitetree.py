@@ -3,9 +3,9 @@
 The pages of a host are merged into one style tree: a node is a chain of elements with
 their classes. A node where all pages look and read alike has little entropy, so it is a
 part of the site and not of a page, and its text is left out. This holds inside articles
-too. Elements that say by their name or role that they are no content are left out on any
-page, and outside articles also those that say so by a class or id. Inside, such words are
-as likely to be the subject of a section.
+too. Elements that say by their name, role, class or id that they are no content are left
+out on any page. The headings and sections of an article are spared if only a word says so
+that is as likely to be their subject.
 """
 
 from __future__ import annotations
@@ -38,6 +38,11 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 #: Elements that hold no article text, and those that do.
 _ASIDE = frozenset("head nav footer aside form button select datalist dialog menu object audio video canvas".split()) | _RAW
 _CONTENT = frozenset(("article", "main"))
+#: Classes that never name a subject of an article's sections.
+_SURE_MARKS = frozenset(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus newsletter"
+    " pagination promo promoted replies reply respond sidebar sponsor sponsored".split()
+)
 #: An element ends an open one of these unless one of the others stands between.
 _ENDS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
 #: Their ids are anchors that name the subject.
@@ -57,10 +62,10 @@ class Block(NamedTuple):
     path: str
     style: int
     text: str
-    article: int  # number of the outermost article or main element around it, or 0
+    article: int  # number of the outermost article element around it, or 0
 
 
-def _open(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+def _open(tag: str, attributes: str, in_content: bool) -> tuple[str, bool]:
     """The element's name in the style tree, and whether it is left out by what it says."""
     name, words, roles, hidden = tag, set(), set(), False
     if attributes and not attributes.isspace():
@@ -75,10 +80,10 @@ def _open(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
                 name += "." + re.sub(r"\d+", "0", value)  # numbers tell pages apart, not nodes
             elif key == "hidden" or key == "aria-hidden" and value == "true" or re.search(r"display\s*:\s*none", value):
                 hidden = True
-    marks = roles if in_article else roles | words
+    marks = roles | (words & _SURE_MARKS if in_content and tag in _TITLED else words)
     out = tag in _ASIDE or hidden or tag != "body" and tag not in _CONTENT and bool(marks & _MARKS)
     out = out or tag == "article" and bool((roles | words) & {"comment", "comments", "reply"})
-    return name, out or not in_article and (tag in _OUTSIDE or tag != "body" and bool(marks & _OUTSIDE))
+    return name, out or not in_content and (tag in _OUTSIDE or tag != "body" and bool(marks & _OUTSIDE))
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -128,8 +133,8 @@ def blocks_of(html: str) -> list[Block]:
                 del stack[i:]
                 break
         _, path, out, inside = stack[-1]
-        own, marked = _open(name, tag[3], inside > 0)
-        if name in _CONTENT and not inside:
+        own, marked = _open(name, tag[3], inside > 0 or ">main" in path)
+        if name == "article" and not inside:
             inside = articles = articles + 1
         stack.append((name, path if name in _INLINE else f"{path}>{own}", out or marked, inside))
         if name in _RAW:

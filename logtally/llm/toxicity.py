@@ -1,8 +1,7 @@
 """Toxicity of texts by their highest-scoring passages.
 
-Words are scored by how much likelier their stem is in toxic than in other training
-texts: a log odds ratio with a Dirichlet prior, which pulls rare stems to zero. The stem
-is the word's opening, so that inflected words count together. One pass over a
+Words are scored by how much likelier they are in toxic than in other training texts: a
+log odds ratio with a Dirichlet prior, which pulls rare words to zero. One pass over a
 text finds all maximal scoring passages. The best scores of harmless texts follow an
 extreme-value distribution that depends on the text's length; it turns a text's
 passages into the chance that they are no accident.
@@ -23,12 +22,10 @@ from logtally.session import shared_root
 
 #: Labelled texts of each kind that the scores are learned from, at most. This bounds the model.
 TRAINING_TEXTS = 4_000
-#: Characters of a word that make its stem. The longer opening is used where it is telling by itself.
-STEM, LONG_STEM = 4, 5
 #: Pseudo-counts of the prior, shared out by how frequent words are.
 PRIOR = 500.0
-#: Standard errors that are taken off a stem's log odds, and what must be left of them to count.
-EVIDENCE = 3.0
+#: Standard errors that are taken off a word's log odds, and what must be left of them to count.
+EVIDENCE = 1.5
 LEAST_SCORE = 0.5
 #: Score of each word without one. It ends passages and keeps chance words from adding up.
 NEUTRAL = -0.05
@@ -54,28 +51,31 @@ def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
     No segment can be made longer or shorter, or joined with another, and score more.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, sums before and after
+    # Start, end, sums before and after, and the last earlier segment with a lower sum before it.
+    # These links skip what can't be joined, so the work grows with the text alone.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for i in np.flatnonzero(scores > 0).tolist():
         total += float(scores[at:i].sum())
         start, before, after = i, total, total + float(scores[i])
         total, at = after, i + 1
-        while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= after:
-                break
-            start, before = found[k][0], found[k][2]
-            del found[k:]
-        found.append((start, i + 1, before, after))
-    return [(a, b, right - left) for a, b, left, right in found]
+        k = len(found) - 1
+        while k >= 0:
+            first, _, left, right, lower = found[k]
+            if left < before:
+                if right >= after:
+                    break
+                start, before = first, left
+                del found[k:]
+            k = lower
+        found.append((start, i + 1, before, after, k))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", limit: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Learn the stems' scores and the calibration from texts that ``labels`` marks 0 or 1.
+    """Learn the words' scores and the calibration from texts that ``labels`` marks 0 or 1.
 
-    At most ``limit`` texts of each label are used, chosen by a hash of their ids. A stem
+    At most ``limit`` texts of each label are used, chosen by a hash of their ids. A word
     counts once for each word that it follows, so copies of a text add no evidence.
     Without both labels all texts score the same.
     """
@@ -84,44 +84,38 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", limit: int
         return ToxicityModel({}, 1.0, 1.0, 1.0)
     shared_root(docs.sparkSession)
     rows = rows.checkpoint()
-    uses = rows.select("label", F.explode(_stems_in_context(F.col("text"))).alias("use")).select("label", "use.*").distinct()
-    table = uses.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).toArrow()
-    if not table.num_rows:
-        return ToxicityModel({}, 1.0, 1.0, total[1] / total[0])
-    stems = table["stem"].to_pylist()
-    toxic, every = (np.asarray(table[c], float) for c in ("toxic", "all"))
-    scores = _log_odds(stems, toxic, every)
-    short: dict[str, list[float]] = {}  # what is left for the short stems
-    for stem, n, m in zip(stems, toxic.tolist(), every.tolist()):
-        if stem not in scores:
-            uses = short.setdefault(stem[:STEM], [0.0, 0.0])
-            uses[0], uses[1] = uses[0] + n, uses[1] + m
-    scores = _log_odds(list(short), *np.array(list(short.values())).T) | scores if short else scores
+    uses = rows.select("label", F.explode(_words_in_context(F.col("text"))).alias("use")).select("label", "use.*").distinct()
+    words = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless")).checkpoint()
+    scores = {r.word: r.score for r in word_scores(words).collect()}
     harmless = rows.where("label = 0").select(_passage_scores(F.col("text"), scores).alias("found")).select("found.*")
     summed = F.aggregate("scores", F.lit(0.0), lambda a, b: a + b)
     words, n, points = harmless.agg(F.sum("n_words"), F.sum(F.size("scores")), F.sum(summed)).first()
     return ToxicityModel(scores, ((n or 0) + 1) / ((points or 0) + 1), ((n or 0) + 0.5) / ((words or 0) + 1), total[1] / total[0])
 
 
-def _log_odds(stems: list[str], toxic: np.ndarray, every: np.ndarray) -> dict[str, float]:
-    """The log odds of the stems that are surely likelier in one kind of text."""
-    share = PRIOR * every / every.sum()
-    odds = [np.log((n + share) / (n.sum() + PRIOR - n - share)) for n in (toxic, every - toxic)]
-    error = np.sqrt(1 / (toxic + share) + 1 / (every - toxic + share))
-    score = odds[0] - odds[1]
-    sure = np.sign(score) * (np.abs(score) - EVIDENCE * error)
-    counts = np.abs(score) > EVIDENCE * error + LEAST_SCORE
-    return {w: s for w, s, c in zip(stems, sure.tolist(), counts) if c}
+def word_scores(words: DataFrame) -> DataFrame:
+    """The log odds of words that are surely likelier in one kind of text: ``(word, score)``.
+
+    ``words`` counts the uses of each word in ``toxic`` and ``harmless`` texts. Half a use
+    is added to both, so that a word never seen in one of them has a finite error.
+    """
+    all_toxic, all_harmless = (float(n or 0) for n in words.agg(F.sum("toxic"), F.sum("harmless")).first())
+    share = PRIOR * (F.col("toxic") + F.col("harmless")) / (all_toxic + all_harmless or 1.0)
+    seen = [(F.col(c) + share + 0.5, total + PRIOR) for c, total in (("toxic", all_toxic), ("harmless", all_harmless))]
+    toxic, harmless = (F.ln(n / (total + 0.5 - n)) for n, total in seen)
+    odds, error = toxic - harmless, F.sqrt(1 / seen[0][0] + 1 / seen[1][0])
+    sure = F.abs(odds) - EVIDENCE * error
+    return words.where(sure > LEAST_SCORE).select("word", (F.signum(odds) * sure).alias("score"))
 
 
-def _stems_in_context(text: Column) -> Column:
-    """The distinct pairs of a stem and a hash of the word before it."""
-    kind = pa.list_(pa.struct({"stem": pa.string(), "after": pa.int32()}))
+def _words_in_context(text: Column) -> Column:
+    """The distinct pairs of a word and a hash of the word before it."""
+    kind = pa.list_(pa.struct({"word": pa.string(), "after": pa.int32()}))
 
-    @F.arrow_udf("array<struct<stem: string, after: int>>")
+    @F.arrow_udf("array<struct<word: string, after: int>>")
     def pairs(texts: pa.Array) -> pa.Array:
         words = [_words(x) for x in texts]
-        return pa.array([[{"stem": b[:LONG_STEM], "after": crc32(a.encode()) >> 1} for a, b in {*zip(["", *w], w)}] for w in words], kind)
+        return pa.array([[{"word": b, "after": crc32(a.encode()) >> 1} for a, b in {*zip(["", *w], w)}] for w in words], kind)
 
     return pairs(text)
 
@@ -135,7 +129,7 @@ def _passage_scores(text: Column, scores: dict[str, float]) -> Column:
         rows, get = [], scores.get
         for text in texts:
             words = _words(text)
-            own = passages(np.fromiter([get(w[:LONG_STEM]) or get(w[:STEM], NEUTRAL) for w in words], float, len(words)))
+            own = passages(np.fromiter([get(w, NEUTRAL) for w in words], float, len(words)))
             rows.append({"n_words": len(words), "starts": [p[0] for p in own], "ends": [p[1] for p in own], "scores": [p[2] for p in own]})
         return pa.array(rows, kind)
 

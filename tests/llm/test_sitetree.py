@@ -14,6 +14,8 @@ CASES = {
     "<header><h1>Site</h1></header><article><header><h1>Title</h1></header>t</article>": ["Title", "t"],
     "<article><h2 id=related-work>Related</h2><section id=search-methods class=form><p>a</section><div role=search>x</div></article>": ["Related", "a"],
     "<h2 id=share-prices>Prices</h2><section id=notice><p>a</section><section class=related>x</section>": ["Prices", "a"],
+    "<article><p>a</p><section class='comments'><h3>Comments</h3><p>x</p></section><div class='ad-box'><p>x</p></div><div id=comments>x</div></article>": ["a"],
+    "<main><header><h1>T</h1></header><div class=sidebar>x</div><article><p>a</article><div class=comments>x</div><div class='cookie notice'>x</div></main>": ["T", "a"],
     "<div hidden>x</div><div style='display: none'>x</div>a < b": ["a < b"],
 }
 
