@@ -130,8 +130,8 @@ def _aligner(ranks: bytebpe.Ranks, pieces: bytes) -> Aligner:
     return Aligner(ranks, pieces)
 
 
-def _steps(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Consecutive rows whose texts are aligned together."""
+def steps_of(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Consecutive rows, first and after the last, whose texts are worked on together."""
     start, size = 0, 0
     for i, n in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
         size += n
@@ -153,7 +153,7 @@ def align(docs: DataFrame, ranks: bytebpe.Ranks, pieces: bytes, text_col: str =
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _aligner(ranks, pieces)
         for batch in batches:
-            for start, end in _steps(batch.column(text_col)):
+            for start, end in steps_of(batch.column(text_col)):
                 rows = batch.slice(start, end - start)
                 found = own.align([x or "" for x in rows.column(text_col).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*map(rows.column, kept), found], [*kept, "aligned"])
