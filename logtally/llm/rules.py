@@ -3,7 +3,7 @@
 Only built-in functions are used. Each rule rejects texts where a measure is too high.
 For every group of texts (such as a language) and every cutoff, labelled good texts show
 how many would be rejected by mistake. An exact binomial test must rule out that this
-share exceeds the limit, with the error level divided by the number of tests. Of the
+share exceeds the rule's part of the limit, with the error level divided by the number of tests. Of the
 cutoffs that pass, the one that rejects most bad texts, less the good ones, is taken.
 Groups with too few labels get no cutoff and lose nothing.
 """
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from logtally.llm.expressions import with_value
 from logtally.session import shared_root
 
-#: Largest share of good texts that a rule may reject, and the chance that any rule breaks this.
-LIMIT = 0.01
+#: Largest share of a group's good texts that all rules together may reject, and the chance that any group breaks this.
+LIMIT = 0.05
 ERROR = 0.05
 #: A rejected good text weighs as much as this many bad ones.
 GOOD_WEIGHT = 5
@@ -31,21 +31,17 @@ _SPACE = r"[\x20\x09-\x0D]"
 def _repeated_words(words: Column) -> Column:
     """Words inside runs of three that occur twice or more, each counted once."""
     def in_runs(n: Column) -> Column:
-        bits = F.length(F.bin(n))
-        place = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        runs = F.transform(
-            F.sequence(F.lit(0), n - 3),
-            lambda i: F.call_function("shiftleft", F.xxhash64(words[i], words[i + 1], words[i + 2]), bits).bitwiseOR(i.cast("long")),
-        )
+        run = lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("run"), i.alias("at"))
+        runs = F.transform(F.sequence(F.lit(0), n - 3), run)
 
         def places(sorted_runs: Column) -> Column:
-            def twice(run: Column, i: Column) -> Column:
-                same = lambda j: F.coalesce(F.get(sorted_runs, j).bitwiseXOR(run) <= place, F.lit(False)) & (F.get(sorted_runs, j).bitwiseXOR(run) >= 0)
+            def twice(own: Column, i: Column) -> Column:
+                same = lambda j: F.coalesce(F.get(sorted_runs, j)["run"] == own["run"], F.lit(False))
                 return same(i - 1) | same(i + 1)
 
-            return F.transform(F.filter(sorted_runs, twice), lambda run: run.bitwiseAND(place))
+            return F.transform(F.filter(sorted_runs, twice), lambda own: own["at"])
 
-        start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
+        start = F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("n"))
         add = lambda sums, i: F.struct(i.alias("last"), (sums["n"] + F.least(F.lit(3), i - sums["last"])).alias("n"))
         return F.aggregate(F.sort_array(with_value(F.sort_array(runs), places)), start, add, lambda sums: sums["n"])
 
@@ -130,7 +126,7 @@ def learn_cutoffs(measured: DataFrame, limit: float = LIMIT, error: float = ERRO
     above = group.orderBy(F.desc("step"))
     sums = counts.select("stratum", "rule", "step", F.sum("good").over(above).alias("rejected"), F.sum("bad").over(above).alias("caught"), F.sum("good").over(group).alias("good"))
     gain = F.col("caught") - GOOD_WEIGHT * F.col("rejected")
-    proven = sums.where((F.col("step") > 0) & (gain > 0)).where(_surely_below(F.col("rejected"), F.col("good"), limit, tests, error))
+    proven = sums.where((F.col("step") > 0) & (gain > 0)).where(_surely_below(F.col("rejected"), F.col("good"), limit / rules, tests, error))
     best = proven.groupBy("stratum", "rule").agg(F.max_by("step", F.struct(gain, "step")).alias("step"))
     chosen = best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("steps"))
     return chosen.select("stratum", F.array(*(F.col("steps")[i] for i in range(rules))).alias("cutoffs"))
