@@ -4,7 +4,9 @@ Words that begin alike share the work. The encoding of a prefix always ends in o
 token whose removal leaves the encoding of a shorter prefix, so a trie of the distinct
 words can be walked depth first with one last token per node. A node's token is the
 suffix that the token before it accepts as a neighbour. Sorted words visit the trie in
-that order; the path from the root is the only part of it that is held.
+that order; the path from the root is the only part of it that is held. Along with each
+last token goes the longest end of the prefix that some token starts with: it names all
+tokens that can end at the next letter.
 """
 
 from __future__ import annotations
@@ -84,6 +86,10 @@ def _ranges(characters: str) -> str:
     return "".join(f"\\U{a:08X}-\\U{b:08X}" for a, b in found)
 
 
+#: A token: its number of letters, its text, which tokens before it fit, and its id in bytes.
+Last = tuple[int, str, dict[str, bool], bytes]
+
+
 class WordTokenizer:
     """Encodes and decodes as the library does for a lower-casing vocabulary with word ends."""
 
@@ -102,18 +108,20 @@ class WordTokenizer:
             split = split.replace(name, inside)
         self.pieces = re.compile(split).findall
         # The library lower-cases letter by letter, so a last sigma is like any other.
-        self.lower = str.maketrans(dict(source.lower) | {"Σ": "σ"})
-        self.lowers_otherwise = re.compile("[" + "".join(map(chr, self.lower)) + "]").search
+        # Spaces outside ASCII become plain ones.
+        spaces = re.findall(f"[{SPACE}]", "".join(map(chr, range(128, 0x3001))))
+        changed = dict(source.lower) | {"Σ": "σ"} | dict.fromkeys(spaces, " ")
+        self.changed, self.lower = frozenset(changed), str.maketrans(changed)
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.letters = dict(enumerate(_byte_letters()))
-        self.reach: dict[str, int] = {}  # the longest token that ends in these three letters, or is these
-        for token in self.ids:
-            letters = token.removesuffix(self.end)
-            self.reach[letters[-3:]] = max(len(letters), self.reach.get(letters[-3:], 1))
+        self.starts = {"".join(letters[:n]) for letters in map(self.symbols, self.ids) for n in range(len(letters) + 1)}
         self.packed = {token: np.int32(i).tobytes() for token, i in self.ids.items()}
         self.spines: dict[str, tuple[list, list] | None] = {}
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.fits: dict[str, dict[str, bool]] = {}
+        self.endings: dict[str, tuple[str, list[Last]]] = {}
+        # Lower-cased text has no capitals, so these can stand for special tokens there.
+        self.marks = {s.upper(): np.int32(i).tobytes() for s, i in self.special.items()}
+        self.words = dict(self.marks)
         self.text_of = pa.array([self.tokens.get(i, "") for i in range(max(self.tokens) + 1)])
 
     def symbols(self, token: str) -> list[str]:
@@ -160,79 +168,97 @@ class WordTokenizer:
                 return True
             i, j = i + (x_ends <= y_ends), j + (y_ends < x_ends)
 
+    def ending(self, letters: str) -> tuple[str, list[Last]]:
+        """The longest end of ``letters`` that some token starts with, and the tokens that end there."""
+        tokens, size = [], len(letters.removesuffix(self.end))
+        for start in range(size):
+            token = letters[start:]
+            if token in self.ids and self.spine(token) is not None:
+                tokens.append((size - start, token, self.fits.setdefault(token, {"": True}), self.packed[token]))
+        while letters not in self.starts:
+            letters = letters[1:]
+        return letters, tokens
+
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The token ids of distinct words as 32-bit integers, each prefix worked out once."""
-        found, path, before = {}, [""], ""
-        packed, fits, reach, end = self.packed, self.fits, self.reach, self.end
+        found, path, ends, before = {}, [(0, "")], [""], ""  # the last token and the ending of each prefix
+        endings, end = self.endings, self.end
         for word, source in sorted((w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters), w) for w in words):
             size = len(word)
             shared, most = 0, min(size - 1, len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del path[shared + 1 :]
-            for n in range(shared + 1, size + 1):  # path[n] gets the last token of the first n letters
-                letters = word[:n] if n < size else word + end
-                start = n - reach.get(word[n - 3 : n] if n > 2 else word[:n], 2)
-                start = start if start > 0 else 0
-                while True:
-                    token = letters[start:]
-                    if token in packed:
-                        fit = fits.get((path[start], token))
-                        if fit is None:
-                            fit = fits[path[start], token] = self.neighbours(path[start], token) if start else self.spine(token) is not None
-                        if fit:
-                            break
-                    start += 1
-                    if start == n:
-                        raise ValueError(f"the vocabulary can't encode {source!r}")
+            del path[shared + 1 :], ends[shared + 1 :]
+            ending = ends[shared]
+            for n, letter in enumerate([*word[shared:-1], word[-1] + end], shared + 1):
+                letters = ending + letter
+                known = endings.get(letters)
+                if known is None:
+                    known = endings[letters] = self.ending(letters)
+                ending, tokens = known
+                for token in tokens:
+                    last = path[n - token[0]][1]
+                    fit = token[2].get(last)
+                    if fit is None:
+                        fit = token[2][last] = self.neighbours(last, token[1])
+                    if fit:
+                        break
+                else:
+                    raise ValueError(f"the vocabulary can't encode {source!r}")
                 path.append(token)
-            tokens = [packed[path.pop()]]
+                ends.append(ending)
+            ends.pop()
+            length, _, _, packed = path.pop()
+            tokens, start = [packed], size - length
             while start:
-                token = path[start]
-                tokens.append(packed[token])
-                start -= len(token)
+                length, _, _, packed = path[start]
+                tokens.append(packed)
+                start -= length
             tokens.reverse()
             found[source] = b"".join(tokens)
             before = word[:-1]
         return found
 
     def _lower(self, text: str) -> str:
-        if not text.isascii() and self.lowers_otherwise(text):
-            text = text.translate(self.lower)
+        if not text.isascii():
+            text = normalize("NFC", text)
+            if not self.changed.isdisjoint(text):
+                text = text.translate(self.lower)
         return text.lower()
 
-    def _chunks(self, text: str) -> list[str]:
-        """What stands between white space. Python also splits at U+001C to U+001F, the library doesn't."""
-        text = self._lower(normalize("NFC", text))
-        return re.split(f"[{SPACE}]+", text) if re.search("[\x1c-\x1f]", text) else text.split()
+    def _prepare(self, text: str) -> str:
+        """The text in lower case, with special tokens as words in capitals."""
+        if not any(s in text for s in self.special):
+            return self._lower(text)
+        return " ".join(part.upper() if i % 2 else self._lower(part) for i, part in enumerate(self.cut(text)))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> pa.ListArray:
         if len(self.words) > STORED_WORDS:
-            self.words.clear()
-        if len(self.fits) > STORED_PAIRS:
+            self.words = dict(self.marks)
+        if len(self.endings) + sum(map(len, self.fits.values())) > STORED_PAIRS:
             self.fits.clear()
-        special = [any(s in text for s in self.special) for text in texts]
-        split = [self.cut(text) if has else [text] for text, has in zip(texts, special)]
-        split = [[p if i % 2 else self._chunks(p) for i, p in enumerate(parts)] for parts in split]
-        chunks = set(chain.from_iterable(p for parts in split for p in parts[::2]))
-        pieces = {c: self.plain_pieces(c) if c.isascii() else self.pieces(c) for c in chunks - self.words.keys()}
+            self.endings.clear()
+        chunks = pc.ascii_split_whitespace(pa.array(map(self._prepare, texts), pa.string()))
+        distinct = chunks.flatten().dictionary_encode()
+        names = distinct.dictionary.to_pylist()
+        pieces = {c: self.plain_pieces(c) if c.isascii() else self.pieces(c) for c in names if c not in self.words}
         self.words.update(self.encode_words(set(chain.from_iterable(pieces.values())) - self.words.keys()))
         tokens = self.words.__getitem__
         # A chunk of several pieces is stored like a word; as a word it would be cut in the same way.
         self.words.update((c, b"".join(map(tokens, p))) for c, p in pieces.items() if len(p) != 1)
-        marks = {s: np.int32(i).tobytes() for s, i in self.special.items()}
-        return [b"".join(marks[p] if i % 2 else b"".join(map(tokens, p)) for i, p in enumerate(parts)) for parts in split]
+        found = _lists(list(map(tokens, names))).take(distinct.indices)
+        return pa.ListArray.from_arrays(found.offsets.take(chunks.offsets), found.values)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text as 32-bit integers."""
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text."""
         found, step, size = [], [], 0
         for text in texts:
             step.append(text)
             size += len(text)
             if size > STEP_CHARACTERS:
-                found += self._encode(step)
+                found.append(self._encode(step))
                 step, size = [], 0
-        return found + self._encode(step)
+        return pa.concat_arrays([*found, self._encode(step)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of token ids: the tokens, joined by spaces."""
@@ -241,6 +267,12 @@ class WordTokenizer:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), " ")
 
 
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    """Lists of 32-bit integers from their bytes."""
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 @cache
 def _tokenizer(model: Model) -> WordTokenizer:
     return WordTokenizer(model)
@@ -251,9 +283,7 @@ def encode(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = _tokenizer(model).encode([x or "" for x in texts.to_pylist()])
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return _tokenizer(model).encode([x or "" for x in texts.to_pylist()])
 
     return encoded(text)
 

@@ -24,7 +24,7 @@ def own():
 
 def same(library, own, texts):
     want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    got = [list(memoryview(x).cast("i")) for x in own.encode(texts)]
+    got = own.encode(texts).to_pylist()
     assert next(((t, w, g) for t, w, g in zip(texts, want, got) if w != g), None) is None
     assert own.decode(pa.array(got, pa.list_(pa.int32()))).to_pylist() == [library.decode(x, skip_special_tokens=False) for x in got]
 
@@ -55,6 +55,6 @@ def test_columns(spark, own):
     data = spark.createDataFrame(rows, "doc_id long, text string")
     ids = data.select("doc_id", encode(data.text, model).alias("ids"))
     got = ids.select("ids", decode(ids.ids, model).alias("text")).collect()
-    hello = list(memoryview(own.encode(["hello world"])[0]).cast("i"))
+    hello = own.encode(["hello world"]).to_pylist()[0]
     assert sorted((r.ids, r.text) for r in got) == [([], ""), ([], ""), (hello, "hello</w> world</w>"), (hello, "hello</w> world</w>")]
     assert data.limit(0).select(encode(data.text, model)).count() == 0
