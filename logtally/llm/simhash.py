@@ -5,14 +5,16 @@ variant within half that distance of both, and two that share such a variant are
 further apart. So every fingerprint emits its ball of variants, and the fingerprints
 that meet at a variant are linked in a chain: exact links without any list of pairs.
 
-The variants are not sent one by one. A linear hash of 64 bits names the bucket of each
-variant, so a bucket's task can work out from a fingerprint which of its variants fall
-there. A fingerprint is sent once to each bucket; all buckets get the same share of the
-work however similar the fingerprints are.
+The variants are not sent one by one. The 64 bits are dealt to a few groups, and the
+parities of the groups name a variant's bucket. A variant changes few bits, so it stays in
+one of the few buckets whose parities differ as little, and a fingerprint is sent once to
+each of these. A bucket's task works out which variants fall there. More fingerprints get
+more groups: 12 groups make 4,096 buckets, of which each fingerprint reaches 79.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -28,9 +30,9 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 #: Variants that one step of a bucket's task holds in memory.
 STEP_VARIANTS = 4_000_000
-#: Variants of one bucket, worked through in steps.
-BUCKET_VARIANTS = 1_000_000_000
-MIN_BUCKETS = 64
+#: Fingerprints that a bucket gets on average, at most.
+BUCKET_PRINTS = 500_000
+LEAST_PARITIES = 6
 
 
 def fingerprint_of(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
@@ -62,10 +64,14 @@ def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
-def _codes(bits: int) -> np.ndarray:
-    """For each of the 64 positions, what it adds to the linear hash of a fingerprint."""
-    spread = [i | xxhash.xxh64_intdigest(bytes([i]), 1) << 6 for i in range(64)]
-    return np.array([x & ((1 << bits) - 1) for x in spread], np.uint64)
+def _parity_codes(parities: int) -> np.ndarray:
+    """For each of the 64 positions, the parity that it belongs to, as a bit."""
+    return np.uint64(1) << np.arange(64, dtype=np.uint64) % np.uint64(parities)
+
+
+def _step_codes(bits: int) -> np.ndarray:
+    """For each of the 64 positions, what it adds to the linear hash that names a step."""
+    return np.array([xxhash.xxh64_intdigest(bytes([i]), 1) & ((1 << bits) - 1) for i in range(64)], np.uint64)
 
 
 def _linear_hash(prints: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -75,6 +81,7 @@ def _linear_hash(prints: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return total
 
 
+@cache
 def _masks(radius: int) -> np.ndarray:
     """All 64-bit words with at most ``radius`` bits set."""
     return np.array([sum(1 << i for i in c) for n in range(radius + 1) for c in combinations(range(64), n)], np.uint64)
@@ -94,24 +101,29 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             return root
 
 
-def links_in_bucket(prints: np.ndarray, bucket: int, buckets: int, max_distance: int, steps: int) -> np.ndarray:
+def links_in_bucket(prints: np.ndarray, bucket: int, parities: int, max_distance: int, step_variants: int = STEP_VARIANTS) -> np.ndarray:
     """Links (fingerprint, smaller fingerprint) that the variants of one bucket prove.
 
-    ``prints`` are distinct. ``buckets`` and ``steps`` are powers of two.
+    ``prints`` are distinct. The variants are worked through in steps of about ``step_variants``.
     """
-    codes = _codes((buckets * steps).bit_length() - 1)
     prints = np.sort(prints)
-    names = _linear_hash(prints, codes)
-    order = np.argsort(names, kind="stable")
-    grouped = prints[order]
-    edges = np.searchsorted(names[order], np.arange(buckets * steps + 1, dtype=np.uint64))
     masks = _masks(max_distance // 2)
-    places = _linear_hash(masks, codes)
+    codes = _parity_codes(parities)
+    own, moves = _linear_hash(prints, codes), _linear_hash(masks, codes)
+    total = int(np.bincount(moves.astype(np.int64), minlength=1 << parities)[(own ^ np.uint64(bucket)).astype(np.int64)].sum())
+    bits = max(0, -(-total // step_variants) - 1).bit_length()
+    codes = _step_codes(bits)
+    # Fingerprints lie together by the parities they must change, then by their part in the steps.
+    names = (own ^ np.uint64(bucket)) << np.uint64(bits) | _linear_hash(prints, codes)
+    order = np.argsort(names, kind="stable")
+    grouped, names = prints[order], names[order]
+    places = moves << np.uint64(bits) | _linear_hash(masks, codes)
     root = np.arange(len(prints))
-    for step in range(steps):
-        wanted = (places ^ np.uint64(bucket * steps + step)).astype(np.int64)
-        full = edges[wanted + 1] > edges[wanted]
-        spans = list(zip(masks[full], edges[wanted[full]].tolist(), edges[wanted[full] + 1].tolist()))
+    for step in range(1 << bits):
+        wanted = places ^ np.uint64(step)
+        first, last = np.searchsorted(names, wanted), np.searchsorted(names, wanted, "right")
+        full = last > first
+        spans = list(zip(masks[full], first[full].tolist(), last[full].tolist()))
         if not spans:
             continue
         variants = np.concatenate([grouped[i:j] ^ mask for mask, i, j in spans])
@@ -128,49 +140,41 @@ def links_in_bucket(prints: np.ndarray, bucket: int, buckets: int, max_distance:
     return np.stack([prints[moved], prints[root[moved]]])
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_prints: int = BUCKET_PRINTS) -> DataFrame:
     """Links between the distinct fingerprints in the first column: ``(a, b)``.
 
     They connect exactly the fingerprints that a chain of steps of at most
     ``max_distance`` bits connects, but aren't all pairs. The number of buckets follows
-    the number of fingerprints; it has no influence on what is found.
+    the number of fingerprints, so that a bucket gets about ``bucket_prints`` of them; it
+    has no influence on what is found.
     """
     if max_distance % 2 or max_distance < 2:
         raise ValueError("max_distance must be even and positive: a ball has half its radius")
-    name = prints.columns[0]
-    ball = len(_masks(max_distance // 2))
-    total = prints.count() * ball
-    buckets = MIN_BUCKETS
-    while buckets * BUCKET_VARIANTS < total:
-        buckets *= 2
-    steps = 1
-    while buckets * steps * STEP_VARIANTS < total:
-        steps *= 2
-    places = _linear_hash(_masks(max_distance // 2), _codes((buckets * steps).bit_length() - 1)) // np.uint64(steps)
-    sent = F.sequence(F.lit(0), F.lit(buckets - 1))
-    if len(near := np.unique(places)) < buckets:  # only the buckets that get a variant
-        base = _bucket_of(F.col(name), buckets, steps)
-        sent = F.transform(F.lit([int(x) for x in near]), lambda place: base.bitwiseXOR(place))
+    name, total, parities = prints.columns[0], prints.count(), LEAST_PARITIES
+    while total * len(moves := _moves(max_distance, parities)) > bucket_prints << parities and parities < 30:
+        parities += 1
+    own = F.lit(0)
+    for parity in range(parities):
+        mask = sum(1 << i for i in range(parity, 64, parities))
+        ones = F.bit_count(F.col(name).bitwiseAND(F.lit(mask - (mask >> 63 << 64))))
+        own = own.bitwiseOR(F.shiftleft(ones.bitwiseAND(F.lit(1)), parity))
 
     def link(group: pa.Table) -> pa.Table:
-        own = group.column(name).to_numpy().view(np.uint64)
-        bucket = group.column("bucket")[0].as_py()
-        a, b = links_in_bucket(own, bucket, buckets, max_distance, steps).view(np.int64)
+        found = links_in_bucket(group.column(name).to_numpy().view(np.uint64), group.column("bucket")[0].as_py(), parities, max_distance)
+        a, b = found.view(np.int64)
         return pa.table({"a": a, "b": b})
 
     return (
-        prints.select(name, F.explode(sent).alias("bucket"))
+        prints.select(name, own.alias("own"))
+        .select(name, F.explode(F.transform(F.lit(moves), lambda move: F.col("own").bitwiseXOR(move))).alias("bucket"))
         .groupBy("bucket")
         .applyInArrow(link, "a long, b long")
     )
 
 
-def _bucket_of(prints: Column, buckets: int, steps: int) -> Column:
-    """The linear hash of a fingerprint without its last bits, in built-in functions."""
-    total = F.lit(0)
-    for i, code in enumerate(_codes((buckets * steps).bit_length() - 1) // np.uint64(steps)):
-        total = total.bitwiseXOR(F.shiftrightunsigned(prints, i).bitwiseAND(F.lit(1)).cast("int") * F.lit(int(code)))
-    return total
+def _moves(max_distance: int, parities: int) -> list[int]:
+    """What the variants of a fingerprint change in the name of its bucket."""
+    return np.unique(_linear_hash(_masks(max_distance // 2), _parity_codes(parities))).tolist()
 
 
 def near_duplicates(
@@ -207,7 +211,7 @@ def keep_one_of_each(
     texts; of rows that agree in both, one stays.
     """
     missing = F.col(id_col).isNull()
-    key = F.struct(missing.alias("missing"), F.coalesce(F.col(id_col), F.lit(0)).alias("id"), F.coalesce(F.xxhash64(text_col), F.lit(0)).alias("digest"))
+    key = F.struct(missing.alias("missing"), F.col(id_col).alias("id"), F.coalesce(F.xxhash64(text_col), F.lit(0)).alias("digest"))
     keyed = docs.withColumn("_key", key)
     first = near_duplicates(keyed, "_key", text_col, shingle, max_distance).where(F.col("_key") == F.col("component_id")).select("_key")
     return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -1,11 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import Row
 
 from logtally.llm.components import connected_components
-from logtally.llm.simhash import fingerprint_links, fingerprint_of, near_duplicates
+from logtally.llm.simhash import fingerprint_links, fingerprint_of, keep_one_of_each, links_in_bucket, near_duplicates
 
 
 def plain_fingerprint(text, shingle=4):
@@ -63,7 +64,8 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in got} == want
 
 
-def test_links_reach_exactly_the_maximum_distance(spark):
+@pytest.mark.parametrize("bucket_prints", [500_000, 2])
+def test_links_reach_exactly_the_maximum_distance(spark, bucket_prints):
     rng = random.Random(1)
     prints = [rng.getrandbits(64) for _ in range(40)]
     for base in prints[:40]:
@@ -72,7 +74,7 @@ def test_links_reach_exactly_the_maximum_distance(spark):
             flipped ^= 1 << bit
         prints.append(flipped)
     signed = [p - 2**64 if p >= 2**63 else p for p in prints]
-    links = fingerprint_links(spark.createDataFrame([(p,) for p in signed], "print long"))
+    links = fingerprint_links(spark.createDataFrame([(p,) for p in signed], "print long"), bucket_prints=bucket_prints)
     roots = {r.node: r.root for r in connected_components(links).collect()}
     joined = [roots.get(signed[i], signed[i]) == roots.get(signed[i + 40], signed[i + 40]) for i in range(40)]
     assert joined == [(prints[i] ^ prints[i + 40]).bit_count() <= 4 for i in range(40)]
@@ -90,3 +92,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.root for r in got} == {i: 0 if i <= 300 else 1000 for i in [*range(301), *range(1000, 1200)]}
     assert len(got) == 301 + 200
+
+
+def test_steps_of_a_bucket_find_the_same_links():
+    rng = random.Random(4)
+    base = [rng.getrandbits(64) for _ in range(30)]
+    prints = np.array(sorted({p ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for p in base * 20}), np.uint64)
+    at_once, in_steps = ([links_in_bucket(prints, b, 6, 4, size) for b in range(64)] for size in (10**9, 500))
+    assert sum(x.shape[1] for x in at_once) > 0
+    assert all((np.sort(x) == np.sort(y)).all() for x, y in zip(at_once, in_steps))
+
+
+def test_one_document_of_each_group_stays_also_with_text_ids(spark):
+    rows = [("b", "x y z"), ("a", "X y z"), (None, "x Y z"), ("c", "other words"), (None, "third text"), (None, "third text")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id or "", r.text) for r in kept) == [("", "third text"), ("a", "X y z"), ("c", "other words")]
