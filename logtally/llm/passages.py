@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from logtally.llm.align import steps_of
 from logtally.llm.components import connected_components
 from logtally.llm.toxicity import passages
+from logtally.operators.sizing import fits_broadcast
 from logtally.session import new_work_dir
+from logtally.sinks.tables import session_setting
 
 SHINGLE_WORDS = 5
 #: Words of the shortest passage.
@@ -275,6 +277,37 @@ def _across_borders(borders: DataFrame) -> DataFrame:
     )
 
 
+def _between_classes(windows: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of documents in different classes whose windows share enough signatures.
+
+    Copies of a text are in one class, so one of them stands for all. Signatures meet
+    class by class, so the members of a large class are never paired with each other.
+    """
+    group = ["by", "signature"]
+    # Windows of one text, or of texts in one class, leave nothing to compare.
+    shared = windows.groupBy(*group).agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high").select(*group).checkpoint()
+    some = windows.join(F.broadcast(shared) if fits_broadcast(shared, 1_000_000) else shared, group)
+    texts = some.groupBy(*group, "digest", "left", "at", "right").agg(F.min("id").alias("id")).drop("digest")
+    placed = texts.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).checkpoint()
+    present = placed.select(*group, "class_id").distinct()
+    apart = present.join(present.withColumnRenamed("class_id", "other_class"), group).where("class_id > other_class")
+    there = placed.selectExpr(*group, "class_id as other_class", "id as other", "left as o_left", "at as o_at", "right as o_right")
+    met = apart.join(placed, [*group, "class_id"]).join(there, [*group, "other_class"])
+    met = met.withColumn("before", F.expr("least(at - left, o_at - o_left)")).withColumn("after", F.expr("least(right - at, o_right - o_at)"))
+    return (
+        met.groupBy("id", "other")
+        .agg(
+            F.bit_or(F.expr("shiftleft(1, by)")).alias("agree"),
+            F.min(F.expr("at - before")).alias("left"),
+            F.max(F.expr("at + after")).alias("right"),
+            F.min(F.expr("o_at - before")).alias("other_left"),
+            F.max(F.expr("o_at + after")).alias("other_right"),
+        )
+        .where(F.bit_count("agree") >= ENOUGH)
+        .drop("agree")
+    )
+
+
 def run_hashes(own: np.ndarray, width: int) -> np.ndarray:
     """The hash of each run of ``width`` shingles."""
     powers = np.cumprod(np.full(len(own), RUN_MIXER, np.uint64))
@@ -392,9 +425,10 @@ def repeated_passages(
     were found, and from other documents only. A passage that a document repeats is given at its first
     place. Documents without a shared passage have no row, nor have rows with a null id or
     text. All exact passages are found. For near ones, windows with one signature are
-    sorted by id, and each is compared with the first and with the one before it, so a
-    group costs as much as it has members. A large group is spread over partitions; the
-    windows at their borders are compared as well.
+    sorted by id, and each is compared with the first and with the one before it. A large
+    group is spread over partitions; the windows at their borders are compared as well.
+    These links make most classes. Then all documents that share signatures but no class
+    are compared with each other, so no link between classes depends on the order.
     """
     width = least_words - SHINGLE_WORDS + 1
     spark = docs.sparkSession
@@ -445,14 +479,25 @@ def repeated_passages(
             rows.append([{"start": left + s, "end": left + e + SHINGLE_WORDS - 1} for s, e in found])
         return pa.array(rows, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
-    unsure = pairs.where("not copy")
-    others = unsure.join(known.withColumnRenamed("id", "other"), "other").select(
-        "id", "other", "left", "right", cut("text", "other_left", "other_right").alias("there")
-    )
-    own = others.join(known, "id").select("id", "other", "left", "there", cut("text", "left", "right").alias("here"))
-    verified = own.select("id", "other", compare("here", "left", "there").alias("spans")).where(F.size("spans") > 0).checkpoint()
+    def verify(unsure: DataFrame) -> DataFrame:
+        others = unsure.join(known.withColumnRenamed("id", "other"), "other").select(
+            "id", "other", "left", "right", cut("text", "other_left", "other_right").alias("there")
+        )
+        own = others.join(known, "id").select("id", "other", "left", "there", cut("text", "left", "right").alias("here"))
+        compared = own.select("id", "other", compare("here", "left", "there").alias("spans")).where(F.size("spans") > 0)
+        with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):  # rows hold whole texts
+            return compared.checkpoint()
+
+    def classes_of(links: DataFrame) -> DataFrame:
+        return connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("class_id"))
+
+    verified = verify(pairs.where("not copy"))
     exact = _exact_passages(known, windows, width)
     links = verified.select("id", "other").unionByName(exact.select("id", F.explode("others").alias("other")))
-    spans = verified.select("id", "spans").unionByName(exact.select("id", "spans")).groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
-    classes = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("class_id"))
+    classes = classes_of(links)
+    rest = verify(_between_classes(windows, classes))
+    if not rest.isEmpty():
+        classes = classes_of(classes.select("id", F.col("class_id").alias("other")).unionByName(rest.select("id", "other")))
+    spans = verified.select("id", "spans").unionByName(rest.select("id", "spans")).unionByName(exact.select("id", "spans"))
+    spans = spans.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
     return classes.join(spans, "id", "left").withColumnRenamed("id", id_col)

@@ -98,3 +98,16 @@ def test_a_frequent_phrase_inside_longer_passages_hides_none_of_them(spark):
     got = {r.doc_id: r for r in repeated_passages(docs).collect()}
     assert {i: r.class_id for i, r in got.items()} == {names[i]: min(names[i % 150], names[i % 150 + 150]) for i in range(300)}
     assert all([tuple(s) for s in r.spans] == [(30, 90)] for r in got.values())
+
+
+def test_near_passages_with_a_frequent_phrase_meet_whatever_stands_between_them(spark):
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(n)]
+    phrase = words(40)
+    texts = [words(6) + phrase + words(6) for _ in range(12)]
+    changed = [t[:26] + words(1) + t[27:] for t in texts]  # no 50 words in a row are the same
+    rows = [(i, " ".join(words(30) + t + words(30))) for i, t in enumerate(texts)]
+    rows += [(i, " ".join(words(30) + phrase + words(30))) for i in range(12, 100)]
+    rows += [(100 + i, " ".join(words(30) + t + words(30))) for i, t in enumerate(changed)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {k: i for i in range(12) for k in (i, 100 + i)}
