@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from logtally.operators.counts import count_words
 from logtally.operators.ledger import positions, ranges_of_batches
 from logtally.operators.messages import distinct_messages, lines, tokens
-from logtally.operators.sizing import fits_broadcast
+from logtally.operators.sizing import fits_broadcast, shuffle_partitions
 from logtally.plans.ledger import unread_after
 from logtally.schema import LEDGER_SCHEMA, MESSAGE_ID, PARTITION_ID
 from logtally.session import new_work_dir
 from logtally.sinks.offsets import commit_ranges, read_ranges
-from logtally.sinks.tables import read_written, write_batch_partition, write_capped
+from logtally.sinks.tables import read_written, session_setting, write_batch_partition, write_capped
 from logtally.sources.archive import read_messages, table_path
 
 
@@ -148,7 +148,10 @@ def backfill_job(
     if plan.isEmpty():
         write_capped(backlog(messages, restored_positions(spark, ledger_path)).coalesce(1), plan_dir, 1, mode="append")
         plan = read_written(spark, plan_dir, BACKLOG_SCHEMA)
-    first, final, batches = plan.agg(F.min("start"), F.max("start"), F.max(F.expr(f"(last - start) div {int(max_offsets)}")) + 1).first()
+    first, final, batches, size = plan.agg(
+        F.min("start"), F.max("start"), F.max(F.expr(f"(last - start) div {int(max_offsets)}")) + 1, F.sum(F.expr("last - start + 1"))
+    ).first()
+    partitions = str(shuffle_partitions(spark, size or 0))
     committed = read_written(spark, ledger_out, LEDGER_SCHEMA).where(F.col("run_id") == run_id)
     done = committed.select(F.max("batch_id")).first()[0]
     parts = F.broadcast(plan) if fits_broadcast(plan) else plan
@@ -162,7 +165,9 @@ def backfill_job(
         wave = wave.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi))
         values = distinct_messages(wave, ["batch_id", "value"])
         counts = count_words(tokens(lines(values, keep=["batch_id"]), keep=["batch_id"]), by=["batch_id"])
-        write_capped(counts, table_dir, max_files, hash_cols=["word"], partition_by=["batch_id"], mode="overwrite")
+        # More topic partitions make a group of batches larger, which must not make its tasks larger.
+        with session_setting(spark, "spark.sql.shuffle.partitions", partitions):
+            write_capped(counts, table_dir, max_files, hash_cols=["word"], partition_by=["batch_id"], mode="overwrite")
         if after_data_write is not None:
             after_data_write(lo)
         write_capped(_ledger_rows(wave, run_id), ledger_out, 1, hash_cols=["topic"], mode="append")

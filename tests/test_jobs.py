@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logtally.operators import sizing
 from logtally.plans import counts, ledger, legacy, logs, recovery, windows
 from logtally.sources.archive import read_messages
 from tests import brute
@@ -380,6 +381,23 @@ def test_backfill_stopped_anywhere_ends_with_the_full_result(spark, odd, tmp_pat
     assert have == want, diff(have, want)
 
 
+def test_backfill_deals_a_large_backlog_to_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [(b"k", b"a b", "t", p, i) for p in range(20) for i in range(5)]  # made-up messages
+    msgs = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    used, write = [], recovery.write_capped
+
+    def noted(*args, **kwargs):
+        used.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(sizing, "RECORDS_PER_TASK", 5)
+    monkeypatch.setattr(recovery, "write_capped", noted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = recovery.backfill_job(spark, msgs, str(tmp_path / "ledger"), str(tmp_path / "work"), 5)
+    assert spark_rows(got) == Counter([(0, "a", 100), (0, "b", 100)])
+    assert used == [before, "20", before] and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_repeated_resume_counts_once_and_moves_the_streams_positions(spark, tmp_path):
     rows = [(b"k", f"w{i} x".encode(), "t", 0, i) for i in range(5)]  # made-up messages
     msgs = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
