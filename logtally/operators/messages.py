@@ -15,7 +15,7 @@ from logtally.functions.text import decode_utf8, split_words
 from logtally.schema import MESSAGE_ID
 
 
-def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
     """One row per record, keeping ``columns`` (default: all), identity columns included.
 
     Because copies agree in every column, a plain ``distinct`` over the projected
@@ -24,12 +24,14 @@ def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None)
     included) spreads evenly however skewed topics, partitions or keys are. Callers
     project only what they need, and derive small per-record figures before calling,
     so that large values enter the shuffle only when the job reads their text.
+    ``partitions`` deals the records by identity to that many tasks.
     """
     cols = list(columns) if columns is not None else list(messages.columns)
     for c in reversed(MESSAGE_ID):
         if c not in cols:
             cols.insert(0, c)
-    return messages.select(*cols).distinct()
+    messages = messages.select(*cols)
+    return (messages.repartition(partitions, *MESSAGE_ID) if partitions else messages).distinct()
 
 
 def decode(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:

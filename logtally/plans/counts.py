@@ -9,6 +9,7 @@ from logtally.functions.text import decode_utf8, split_words
 from logtally.operators.counts import count_words
 from logtally.operators.messages import distinct_messages, lines, message_words, tokens
 from logtally.operators.sequence import previous_in_partition
+from logtally.operators.sizing import shuffle_partitions
 from logtally.operators.topk import by_count, top_k, top_k_per_group
 from logtally.schema import MESSAGE_ID, WORD_COUNT_SCHEMA
 from logtally.session import new_work_dir
@@ -89,17 +90,19 @@ def first_seen_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each word first appeared, in which topic, and in how many records.
 
     Each record contributes each of its words once (``array_distinct`` inside the record,
-    no shuffle), then one aggregate per word takes the earliest (time, topic) pair and
-    the number of records. Records without time are left out.
+    no shuffle). One aggregate per word and topic takes the earliest time and the number
+    of records, so that tokens are never sorted; the earliest topic is then found among
+    these few rows. Records without time are left out.
     """
-    msgs = distinct_messages(
-        read_messages(spark, tables_dir).where(F.col("timestampType").isin(0, 1)), ["timestamp", "value"]
-    )
+    log = read_messages(spark, tables_dir)
+    timed = log.where(F.col("timestampType").isin(0, 1))
+    msgs = distinct_messages(timed, ["timestamp", "value"], shuffle_partitions(spark, log.count()))
     per_msg = lines(msgs, keep=["topic", "timestamp"]).select(
         "topic", "timestamp", F.explode(F.array_distinct(split_words("line"))).alias("word")
     )
+    per_topic = per_msg.groupBy("word", "topic").agg(F.min("timestamp").alias("timestamp"), F.count(F.lit(1)).alias("messages"))
     first = F.min(F.struct("timestamp", "topic"))
-    return per_msg.groupBy("word").agg(first.alias("_first"), F.count(F.lit(1)).alias("messages")).select(
+    return per_topic.groupBy("word").agg(first.alias("_first"), F.sum("messages").alias("messages")).select(
         "word",
         F.col("_first.timestamp").alias("first_seen"),
         F.col("_first.topic").alias("first_topic"),

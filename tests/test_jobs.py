@@ -3,8 +3,11 @@ definitions on whole small tables (sf0.01 and the table copy with odd rows)."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import sizing
 from logtally.plans import counts, ledger, legacy, logs, recovery, windows
+from logtally.schema import MESSAGE_SCHEMA
 from logtally.sources.archive import read_messages
 from tests import brute
 from tests.compare import diff, norm, spark_rows
@@ -398,6 +402,20 @@ def test_backfill_deals_a_large_backlog_to_more_tasks(spark, tmp_path, monkeypat
     assert used == [before, "20", before] and spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_first_seen_words_sorts_no_tokens_and_deals_a_large_log_to_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [(None, b"a a b", t, 0, i, datetime(2024, 1, 1 + i), 0) for t in "yx" for i in range(20)]  # made-up messages
+    spark.createDataFrame(rows + rows[:5], MESSAGE_SCHEMA).write.parquet(str(tmp_path / "messages.parquet"))
+    monkeypatch.setattr(sizing, "RECORDS_PER_TASK", 3)
+    got = counts.first_seen_words(spark, str(tmp_path))
+    assert spark_rows(got) == Counter([(w, datetime(2024, 1, 1), "x", 40) for w in "ab"])
+    out = io.StringIO()
+    with redirect_stdout(out):
+        got.explain()
+    below = out.getvalue().split("Generate explode")[0]
+    assert below.count("SortAggregate") == 2 and "HashAggregate(keys=[word" in below
+    assert "15), REPARTITION_BY_NUM" in out.getvalue()
+
+
 def test_repeated_resume_counts_once_and_moves_the_streams_positions(spark, tmp_path):
     rows = [(b"k", f"w{i} x".encode(), "t", 0, i) for i in range(5)]  # made-up messages
     msgs = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
