@@ -1,9 +1,8 @@
 """Stateful streaming variants: running totals and record de-duplication.
 
 Both keep their state in the query's checkpoint (Spark's state store), so a restart
-continues where the last committed batch left off. For long-running queries over a
-large log, configure the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on disk.
+continues where the last committed batch left off. The ids of all records seen would
+outgrow the memory of the executors, so the state store is RocksDB, which works on disk.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logtally.operators.messages import lines, tokens
 from logtally.schema import MESSAGE_ID, MESSAGE_SCHEMA
-from logtally.sinks.tables import read_written, write_batch_partition
+from logtally.sinks.tables import read_written, session_setting, write_batch_partition
 from logtally.sources.subscription import select_topics
 
 TOTALS_SCHEMA = T.StructType(
@@ -28,6 +27,18 @@ TOTALS_SCHEMA = T.StructType(
     ]
 )
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream whose state is kept by RocksDB, unless the session names a state store.
+
+    A checkpoint that began with another state store goes on with that one.
+    """
+    with session_setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, None) or ROCKSDB):
+        return writer.start()
+
 
 def dedup_stream(stream: DataFrame) -> DataFrame:
     """Drop re-delivered copies of a record, however far apart they arrive.
@@ -78,7 +89,7 @@ def start_running_totals(
         .option("checkpointLocation", checkpoint_dir)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-    return w.start()
+    return start_with_state_on_disk(w, stream.sparkSession)
 
 
 def latest_totals(spark: SparkSession, changes_dir: str) -> DataFrame:

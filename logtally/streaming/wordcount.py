@@ -42,6 +42,7 @@ from logtally.sinks.tables import (
     write_batch_partition,
 )
 from logtally.sources.subscription import parse_topics, select_topics
+from logtally.streaming.stateful import start_with_state_on_disk
 
 log = logging.getLogger(__name__)
 
@@ -223,7 +224,7 @@ class WordCountStream:
         if query_name:
             writer = writer.queryName(query_name)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=self.interval)
-        return writer.start()
+        return start_with_state_on_disk(writer, spark)
 
     def _after_committed(self, spark: SparkSession, stream: DataFrame, run_id: str) -> DataFrame:
         """The records that no earlier run had committed when this run first started."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from logtally.operators.counts import count_words
 from logtally.operators.messages import lines, message_words, tokens
 from logtally.schema import MESSAGE_SCHEMA
+from logtally.sinks.tables import session_setting
+from logtally.streaming.stateful import ROCKSDB, STATE_STORE, latest_totals, start_running_totals, stream_archive
 from logtally.streaming.wordcount import WordCountStream, replay_archive
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
@@ -187,3 +190,38 @@ def test_blank_topic_list_fails_at_start(spark, tmp_path):
     with pytest.raises(ValueError):
         replay_archive(spark, landing, str(tmp_path / "work"), topics=" \t ")
     assert not (tmp_path / "work").exists()
+
+
+def _state_store(checkpoint):
+    last = max((checkpoint / "offsets").glob("[0-9]*"), key=lambda f: int(f.name))
+    return json.loads(last.read_text().splitlines()[1])["conf"][STATE_STORE]
+
+
+def test_state_of_all_streams_is_on_disk(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing)
+    replay_archive(spark, landing, str(tmp_path / "count"))
+    start_running_totals(
+        stream_archive(spark, landing), str(tmp_path / "changes"), str(tmp_path / "totals/checkpoint"), available_now=True
+    ).awaitTermination()
+    for name in ("count", "totals"):
+        assert _state_store(tmp_path / name / "checkpoint") == ROCKSDB
+    assert spark.conf.get(STATE_STORE, None) is None
+    assert {r.word: r.total for r in latest_totals(spark, str(tmp_path / "changes")).collect()} == {"a": 3, "b": 2, "c": 2, "": 2}
+
+
+def test_checkpoint_keeps_the_state_store_it_began_with(spark, tmp_path):
+    landing, changes, checkpoint = (str(tmp_path / n) for n in ("landing", "changes", "checkpoint"))
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+    def run():
+        start_running_totals(stream_archive(spark, landing), changes, checkpoint, available_now=True).awaitTermination()
+
+    _land(spark, landing)
+    with session_setting(spark, STATE_STORE, in_memory):
+        run()
+    _land(spark, landing)  # the same records again
+    spark.createDataFrame([_msg(0, 3, "a")], MESSAGE_SCHEMA).write.mode("append").parquet(landing)
+    run()
+    assert _state_store(tmp_path / "checkpoint") == in_memory
+    assert {r.word: r.total for r in latest_totals(spark, changes).collect()} == {"a": 4, "b": 2, "c": 2, "": 2}
