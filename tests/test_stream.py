@@ -13,7 +13,7 @@ from logtally.operators.counts import count_words
 from logtally.operators.messages import lines, message_words, tokens
 from logtally.schema import MESSAGE_SCHEMA
 from logtally.sinks.tables import session_setting
-from logtally.streaming.stateful import ROCKSDB, STATE_STORE, latest_totals, start_running_totals, stream_archive
+from logtally.streaming.stateful import ROCKSDB, STATE_STORE, latest_totals, start_dedup, start_running_totals, stream_archive
 from logtally.streaming.wordcount import WordCountStream, replay_archive
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
@@ -201,12 +201,14 @@ def test_state_of_all_streams_is_on_disk(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(spark, landing)
     replay_archive(spark, landing, str(tmp_path / "count"))
+    start_dedup(stream_archive(spark, landing), str(tmp_path / "out"), str(tmp_path / "dedup/checkpoint"), available_now=True).awaitTermination()
     start_running_totals(
         stream_archive(spark, landing), str(tmp_path / "changes"), str(tmp_path / "totals/checkpoint"), available_now=True
     ).awaitTermination()
-    for name in ("count", "totals"):
+    for name in ("count", "dedup", "totals"):
         assert _state_store(tmp_path / name / "checkpoint") == ROCKSDB
     assert spark.conf.get(STATE_STORE, None) is None
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
     assert {r.word: r.total for r in latest_totals(spark, str(tmp_path / "changes")).collect()} == {"a": 3, "b": 2, "c": 2, "": 2}
 
 
