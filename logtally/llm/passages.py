@@ -1,19 +1,19 @@
 """Passages that documents share, exactly or nearly, found by compact windows.
 
-A text is a sequence of hashed five-word shingles. Under one hash function the smallest
-shingle of a passage is its signature, and the Cartesian tree of the hashes groups all
-passages with the same smallest shingle into one window (left, smallest, right). Only
-windows wide enough for a passage are kept, about one per half passage. Windows of two
-documents that share a signature under enough hash functions make a candidate, whose
-texts are then compared.
-
-Exact passages don't depend on which windows are compared. Equality carries over from one
-document to the next, so every run of words that is as long as a passage is looked up by
-its hash. Runs whose signature is in one window only are left out, as they can't repeat.
+A text is a sequence of hashed five-word shingles. The smallest shingle of a passage is its
+signature, and the Cartesian tree of the hashes groups all passages with the same smallest
+shingle into one compact window. Similar passages always have some shingles in a row in
+common, so the windows are those of runs of that length. A run can only stand in two texts
+if both have its signature. Most signatures are in one text only, so few runs are looked up.
+
+Exact passages are found by their own runs. Equality carries over from one document to the
+next, so each is linked to the first one with the same run. For near passages, the texts
+around common runs are compared. Of texts that are copies, only the first is searched.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,11 +34,10 @@ SHINGLE_WORDS = 5
 #: Words of the shortest passage.
 LEAST_WORDS = 50
 SIMILARITY = 0.8
-HASHES = 4
-#: Hash functions that must agree on a candidate.
-ENOUGH = 2
 #: Bits of the map of repeated signatures. Where two share a bit, more runs are looked up than needed.
 MAP_BITS = 1 << 26
+#: What a shingle is multiplied with to pick signatures.
+SIGNATURE_MIXER = np.uint64(xxhash.xxh64_intdigest(b"\0", 3) | 1)
 _BLOCK_BITS = 1 << 15  # of one result of bitmap_construct_agg
 #: What the hash of a shingle is multiplied with, once for each place of a run.
 RUN_MIXER = xxhash.xxh64_intdigest(b"run", 5) & ~7 | 5
@@ -89,109 +88,37 @@ def compact_windows(hashes: np.ndarray, width: int) -> list[tuple[int, int, int]
     return [w for w in found if w[2] - w[0] + 1 >= width]
 
 
-def _mixed(own: np.ndarray, j: int) -> np.ndarray:
-    """The shingles under the hash function ``j``."""
-    mixed = own * np.uint64(xxhash.xxh64_intdigest(bytes([j]), 3) | 1)
+def _mixed(own: np.ndarray) -> np.ndarray:
+    """The shingles under the hash function that picks signatures."""
+    mixed = own * SIGNATURE_MIXER
     return mixed ^ mixed >> np.uint64(32)
 
 
-def _windows(known: DataFrame, hashes: int, width: int) -> DataFrame:
-    """The windows of all texts. A task holds those of a few texts at a time."""
+def common_run(width: int, similarity: float) -> int:
+    """Shingles in a row that two similar passages have in common at least.
 
-    def of_texts(texts: list[str]) -> tuple[np.ndarray, ...]:
-        row, by, signatures, places = [], [], [np.empty(0, np.int64)], [np.empty((0, 3), np.int32)]
-        for i, text in enumerate(texts):
-            own = shingles(text)
-            for j in range(hashes if len(own) >= width else 0):
-                mixed = _mixed(own, j)
-                found = np.array(compact_windows(mixed, width), np.int32)
-                row += [i] * len(found)
-                by += [j] * len(found)
-                signatures.append(mixed[found[:, 1]].view(np.int64))
-                places.append(found)
-        return np.array(row, np.int32), np.array(by, np.int32), np.concatenate(signatures), *map(np.ascontiguousarray, np.concatenate(places).T)
+    Each change parts the common shingles once more, and costs all shingles over its border.
+    """
+    least = width
+    for n in range(width, 4 * width):
+        common = math.ceil(2 * n * similarity / (1 + similarity) - 1e-9)
+        least = min(least, -(-common // ((n - common) // (SHINGLE_WORDS - 1) + 1)))
+    return least
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in steps_of(batch["text"]):
-                some = batch.slice(start, end - start)
-                row, *columns = of_texts(some["text"].to_pylist())
-                own = [some[c].take(pa.array(row)) for c in ("id", "digest")]
-                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, columns)], ["id", "digest", "by", "signature", "left", "at", "right"])
-
-    kind = known.schema["id"].dataType.simpleString()
-    digested = known.select("id", F.xxhash64("text").alias("digest"), "text")
-    return digested.mapInArrow(windows, f"id {kind}, digest long, by int, signature long, left int, at int, right int")
-
-
-def _meetings(rows: pa.Table, own: np.ndarray, other: np.ndarray) -> pa.Table:
-    """The pairs of windows at these rows that lie in different documents."""
-    a, b = rows.take(own), rows.take(other)
-    apart = pc.not_equal(a["id"], b["id"])
-    a, b = a.filter(apart), b.filter(apart)
-    (left, at, right), (other_left, other_at, other_right) = ([t[c].to_numpy() for c in ("left", "at", "right")] for t in (a, b))
-    before, after = np.minimum(at - left, other_at - other_left), np.minimum(right - at, other_right - other_at)
-    return pa.table(
-        {
-            "id": a["id"],
-            "other": b["id"],
-            "border": pa.nulls(len(at), pa.int64()),
-            "digest": a["digest"],
-            "copy": pc.equal(a["digest"], b["digest"]),
-            "agree": np.left_shift(np.int32(1), a["by"].to_numpy()),
-            "left": at - before,
-            "right": at + after,
-            "other_left": other_at - before,
-            "other_right": other_at + after,
-        }
-    )
 
+def _signatures(texts: DataFrame, run: int) -> DataFrame:
+    """The signatures of each text's compact windows, each once."""
 
-def _border(row: pa.Table) -> pa.Table:
-    """A window at the border of a partition. ``other_left`` has the place of its signature."""
-    return pa.table(
-        {
-            "id": row["id"],
-            "other": pa.nulls(1, row["id"].type),
-            "border": row["signature"],
-            "digest": row["digest"],
-            "copy": [False],
-            "agree": pa.array([0], pa.int32()),
-            "left": row["left"],
-            "right": row["right"],
-            "other_left": row["at"],
-            "other_right": row["at"],
-        }
-    )
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in steps_of(batch["text"]):
+                found = [np.empty(0, np.uint64)]
+                for text in batch["text"].slice(start, end - start).to_pylist():
+                    own = _mixed(shingles(text))
+                    found.append(np.unique(own[[at for _, at, _ in compact_windows(own, run)]]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["signature"])
 
-
-def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each window with the first one and with the one before it of the same signature.
-
-    The windows come sorted by signature and id. Only two of them are held from one
-    batch to the next. The first and the last window of the partition are passed on, as
-    their signature may go on in the next partition.
-    """
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch])
-        if held is None:
-            yield from _border(rows.slice(0, 1)).to_batches()
-            new = 0
-        else:
-            rows, new = pa.concat_tables([held, rows]).combine_chunks(), 2
-        signatures, place = rows["signature"].to_numpy(), np.arange(len(rows))
-        again = np.concatenate([[False], signatures[1:] == signatures[:-1]])
-        first = np.maximum.accumulate(np.where(again, 0, place))
-        later = place[again & (place >= new)]
-        yield from _meetings(rows, later, first[later]).to_batches()
-        later = later[later - 1 > first[later]]
-        yield from _meetings(rows, later, later - 1).to_batches()
-        held = rows.take([first[-1], len(rows) - 1])
-    if held is not None:
-        yield from _border(held.slice(1, 1)).to_batches()
+    return texts.select("text").mapInArrow(signatures, "signature long")
 
 
 def _common_segments(common: np.ndarray, similarity: float) -> list[tuple[int, int]]:
@@ -220,29 +147,75 @@ def _joined(places: np.ndarray, width: int, similarity: float) -> np.ndarray:
     return spans[(spans[:, 2] >= similarity * length) & (spans[:, 2] * (1 + similarity) >= similarity * (length + width))]
 
 
+def _repeats(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many values before each place, and before the end, occur more than once. ``order`` sorts the values."""
+    same = values[order[1:]] == values[order[:-1]]
+    repeated = np.zeros(len(values) + 1, np.int64)
+    repeated[order[1:][same] + 1] = repeated[order[:-1][same] + 1] = 1
+    return np.cumsum(repeated)
+
+
 def shared_segments(a: np.ndarray, b: np.ndarray, width: int, similarity: float) -> list[tuple[int, int]]:
     """Segments of ``a``, as (start, end), that are similar to a segment of ``b``.
 
     Both segments have ``width`` shingles or more. Where the common part is shorter, its
     neighbours fill it up and count as different.
     """
-    common = np.isin(a, b)
-    if min(len(a), len(b)) < width or common.sum() * (1 + similarity) < 2 * width * similarity:
+    if min(len(a), len(b)) < width:
+        return []
+    order = np.argsort(b, kind="stable")
+    ordered = b[order]
+    place = np.searchsorted(ordered, a)
+    common = ordered[np.minimum(place, len(b) - 1)] == a
+    if common.sum() * (1 + similarity) < 2 * width * similarity:
         return []
+    place = order[np.minimum(place, len(b) - 1)]
+    repeats, other_repeats = _repeats(a, np.argsort(a, kind="stable")), _repeats(b, order)
+
+    def straight(start: int, end: int) -> bool:
+        """Whether the segment is similar to what lies between the places of its ends in ``b``. Repeated shingles need a closer look."""
+        left, right = place[start], place[end - 1] + 1
+        if right <= left or repeats[end] > repeats[start] or other_repeats[right] > other_repeats[left]:
+            return False
+        there = place[start:end]
+        both = np.count_nonzero(common[start:end] & (there >= left) & (there < right))
+        return both >= similarity * (max(end - start, width) + max(right - left, width) - both)
+
+    places = np.flatnonzero(common)
+    there = place[places]
+    # Common shingles less those between them in ``b``, up to each place; steps back and repeated shingles are counted apart.
+    gain = np.arange(len(there)) * (1 + similarity) - similarity * there
+    unclear = np.cumsum(np.diff(repeats)[places] + np.diff(other_repeats)[there] + (np.diff(there, prepend=-1) < 0))
+
+    def apart(start: int, end: int) -> bool:
+        """Whether the segment is surely similar to none of ``b``, as too many other shingles lie between the common ones."""
+        first, last = np.searchsorted(places, (start, end))
+        if unclear[last - 1] > (unclear[first - 1] if first else 0):
+            return False
+        own = gain[first:last]
+        return own.max() - own.min() + 1 < similarity * max(end - start, width) - 1e-6
+
     found = []
     for start, end in _common_segments(common, similarity):
-        if end - start >= width:
+        if end - start >= width and straight(start, end):
+            found.append((start, end))
+        elif end - start >= width and not apart(start, end):
             own = np.unique(a[start:end])
             there = [s for s in _common_segments(np.isin(b, own), similarity) if s[1] - s[0] >= width * similarity]
             other = [np.unique(b[s:e]) for s, e in there]
             if any(len(np.intersect1d(own, o)) >= similarity * len(np.union1d(own, o)) for o in other):
                 found.append((start, end))
-    order = np.argsort(b, kind="stable")
-    ordered = b[order]
-    spans = _joined(np.flatnonzero(common), width, similarity)
+    spans = _joined(places, width, similarity)
     for start, end, _ in spans[np.argsort(spans[:, 0] - spans[:, 1], kind="stable")].tolist():
         if any(s <= start and end <= e for s, e in found):
             continue
+        size = max(end - start, width)
+        if straight(start, end):
+            start = max(0, min(start - (size - end + start) // 2, len(a) - size))
+            found.append((start, max(end, start + size)))
+            continue
+        if apart(start, end):
+            continue
         own = np.unique(a[start:end])
         low, high = np.searchsorted(ordered, own), np.searchsorted(ordered, own, "right")
         n = high - low
@@ -250,7 +223,6 @@ def shared_segments(a: np.ndarray, b: np.ndarray, width: int, similarity: float)
         others = _joined(there, width, similarity)
         if not len(others):
             continue
-        size = max(end - start, width)
         left, right, _ = others[np.argmax(others[:, 2] / (size + np.maximum(others[:, 1] - others[:, 0], width) - others[:, 2]))].tolist()
         other = np.unique(b[left:right])
         both = len(np.intersect1d(own, other))
@@ -261,50 +233,28 @@ def shared_segments(a: np.ndarray, b: np.ndarray, width: int, similarity: float)
     return sorted(set(found))
 
 
-def _across_borders(borders: DataFrame) -> DataFrame:
-    """Pairs of windows that one signature has in neighbouring partitions: at most two rows a partition."""
-    before = F.lag(F.struct("id", "digest", "left", "right", F.col("other_left").alias("at"))).over(Window.partitionBy("border").orderBy("id"))
-    met = borders.withColumn("at", F.col("other_left")).withColumn("o", before).where("id <> o.id")
-    met = met.withColumn("before", F.expr("least(at - left, o.at - o.left)")).withColumn("after", F.expr("least(right - at, o.right - o.at)"))
-    return met.selectExpr(
-        "id",
-        "o.id as other",
-        "digest = o.digest as copy",
-        "at - before as left",
-        "at + after as right",
-        "o.at - before as other_left",
-        "o.at + after as other_right",
-    )
+def _hinted(table: DataFrame) -> DataFrame:
+    """The table, to be broadcast if it proves to be small."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _between_classes(windows: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of documents in different classes whose windows share enough signatures.
+def _between_classes(runs: DataFrame, classes: DataFrame, run: int) -> DataFrame:
+    """All pairs of documents in different classes that have a run in common, with the places of these runs.
 
-    Copies of a text are in one class, so one of them stands for all. Signatures meet
-    class by class, so the members of a large class are never paired with each other.
+    Runs meet class by class, so the members of a large class are never paired with each other.
     """
-    group = ["by", "signature"]
-    # Windows of one text, or of texts in one class, leave nothing to compare.
-    shared = windows.groupBy(*group).agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high").select(*group).checkpoint()
-    some = windows.join(F.broadcast(shared) if fits_broadcast(shared, 1_000_000) else shared, group)
-    texts = some.groupBy(*group, "digest", "left", "at", "right").agg(F.min("id").alias("id")).drop("digest")
-    placed = texts.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).checkpoint()
-    present = placed.select(*group, "class_id").distinct()
-    apart = present.join(present.withColumnRenamed("class_id", "other_class"), group).where("class_id > other_class")
-    there = placed.selectExpr(*group, "class_id as other_class", "id as other", "left as o_left", "at as o_at", "right as o_right")
-    met = apart.join(placed, [*group, "class_id"]).join(there, [*group, "other_class"])
-    met = met.withColumn("before", F.expr("least(at - left, o_at - o_left)")).withColumn("after", F.expr("least(right - at, o_right - o_at)"))
-    return (
-        met.groupBy("id", "other")
-        .agg(
-            F.bit_or(F.expr("shiftleft(1, by)")).alias("agree"),
-            F.min(F.expr("at - before")).alias("left"),
-            F.max(F.expr("at + after")).alias("right"),
-            F.min(F.expr("o_at - before")).alias("other_left"),
-            F.max(F.expr("o_at + after")).alias("other_right"),
-        )
-        .where(F.bit_count("agree") >= ENOUGH)
-        .drop("agree")
+    placed = runs.join(_hinted(classes), "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    several = placed.groupBy("run").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high").select("run").checkpoint()
+    placed = placed.join(_hinted(several), "run").checkpoint()
+    present = placed.select("run", "class_id").distinct()
+    apart = present.join(present.withColumnRenamed("class_id", "other_class"), "run").where("class_id > other_class")
+    there = placed.selectExpr("run", "class_id as other_class", "id as other", "at as o_at")
+    met = apart.join(placed, ["run", "class_id"]).join(there, ["run", "other_class"])
+    return met.groupBy("id", "other").agg(
+        F.min("at").alias("left"),
+        (F.max("at") + run - 1).alias("right"),
+        F.min("o_at").alias("other_left"),
+        (F.max("o_at") + run - 1).alias("other_right"),
     )
 
 
@@ -316,9 +266,9 @@ def run_hashes(own: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:-width]) * inverse
 
 
-def _map_of_repeated(windows: DataFrame) -> np.ndarray:
-    """A bit for each signature that more than one window has. Its size doesn't depend on the data."""
-    repeated = windows.where("by = 0").groupBy("signature").count().where("count > 1")
+def _map_of_repeated(signatures: DataFrame) -> np.ndarray:
+    """A bit for each signature that more than one text has. Its size doesn't depend on the data."""
+    repeated = signatures.groupBy("signature").count().where("count > 1")
     bit = F.col("signature").bitwiseAND(F.lit(MAP_BITS - 1))
     blocks = repeated.groupBy(F.shiftright(bit, 15).alias("block")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(_BLOCK_BITS - 1))).alias("bits"))
     found = np.zeros((MAP_BITS // _BLOCK_BITS, _BLOCK_BITS // 8), np.uint8)
@@ -327,26 +277,33 @@ def _map_of_repeated(windows: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
-def _runs(text: Column, width: int, repeated: np.ndarray) -> Column:
-    """The runs that may stand in other documents too, each at its first place."""
+def _runs(text: Column, widths: list[int], run: int, repeated: np.ndarray | None = None) -> Column:
+    """The runs of so many shingles, each at its first place.
+
+    With a map of signatures, only those that may stand in other texts too: the signature
+    of every ``run`` shingles in them is repeated.
+    """
 
-    @F.arrow_udf("array<struct<run: long, at: int>>")
+    @F.arrow_udf("array<struct<run: long, at: int, width: int>>")
     def runs(texts: pa.Array) -> pa.Array:
-        ends, hashes, places = [0], [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+        ends, hashes, places, sizes = [0], [np.empty(0, np.uint64)], [np.empty(0, np.int32)], [np.empty(0, np.int32)]
         for text in texts.to_pylist():
-            own, at = shingles(text or ""), np.empty(0, np.int64)
-            if len(own) >= width:
-                bit = _run_extremes(_mixed(own, 0), width, np.minimum) & np.uint64(MAP_BITS - 1)
-                at = np.flatnonzero(repeated[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-            if len(at):
-                found, first = np.unique(run_hashes(own, width)[at], return_index=True)
-                hashes.append(found)
-                places.append(at[first].astype(np.int32))
-                ends.append(ends[-1] + len(found))
-            else:
-                ends.append(ends[-1])
-        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places))], ["run", "at"])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+            own, end = shingles(text or ""), ends[-1]
+            known = np.ones(max(len(own) - run + 1, 0), np.uint8)
+            if len(known) and repeated is not None:
+                bit = _run_extremes(_mixed(own), run, np.minimum) & np.uint64(MAP_BITS - 1)
+                known = repeated[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+            for width in widths if known.any() else []:
+                at = np.flatnonzero(_run_extremes(known, width - run + 1, np.minimum)) if len(own) >= width else known[:0]
+                if len(at):
+                    found, first = np.unique(run_hashes(own, width)[at], return_index=True)
+                    hashes.append(found)
+                    places.append(at[first].astype(np.int32))
+                    sizes.append(np.full(len(found), width, np.int32))
+                    end += len(found)
+            ends.append(end)
+        rows = [np.concatenate(hashes).view(np.int64), np.concatenate(places), np.concatenate(sizes)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([*map(pa.array, rows)], ["run", "at", "width"]))
 
     return runs(text)
 
@@ -355,7 +312,7 @@ def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each run that other documents have too, with the first one of them or, for that one, the next.
 
     The runs come sorted by hash and id, and a document has each only once. The first and
-    the last run of the partition are passed on, as in ``meet``.
+    the last run of the partition are passed on, as their hash may go on in the next one.
     """
 
     def border(row: pa.Table) -> pa.Table:
@@ -389,17 +346,21 @@ def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from border(held.slice(len(held) - 1)).to_batches()
 
 
-def _exact_passages(known: DataFrame, windows: DataFrame, width: int) -> DataFrame:
-    """All documents with a run of ``width`` shingles that another one has: ``(id, others, spans)``."""
-    runs = known.select("id", F.explode(_runs(F.col("text"), width, _map_of_repeated(windows))).alias("r")).select("id", "r.*")
-    order, kind = ["run", "id"], known.schema["id"].dataType.simpleString()
-    dealt = runs.repartitionByRange(int(known.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+def _matched(runs: DataFrame) -> DataFrame:
+    """All documents with a run that another one has: ``(id, others, at)``. A document may have several rows."""
+    order, kind = ["run", "id"], runs.schema["id"].dataType.simpleString()
+    # With a given number of partitions none are merged or split later on, so a run's parts stay neighbours.
+    dealt = runs.repartitionByRange(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
     matched = dealt.mapInArrow(match, f"id {kind}, other {kind}, at int, border long")
     found = matched.groupBy("id", "border").agg(F.collect_set("other").alias("others"), F.collect_list("at").alias("at")).checkpoint()
     group = Window.partitionBy("border").orderBy("id")
     near = F.coalesce(F.lag("id").over(group), F.lead("id").over(group))
     across = found.where("border is not null").withColumn("near", near).where("near is not null").select("id", F.array("near").alias("others"), "at")
-    every = found.where("border is null").select("id", "others", "at").unionByName(across)
+    return found.where("border is null").select("id", "others", "at").unionByName(across)
+
+
+def _exact_passages(matched: DataFrame, width: int) -> DataFrame:
+    """The spans of all runs of ``width`` shingles that were matched: ``(id, others, spans)``."""
 
     @F.arrow_udf("array<struct<start: int, end: int>>")
     def spans(places: pa.Array) -> pa.Array:
@@ -411,7 +372,7 @@ def _exact_passages(known: DataFrame, windows: DataFrame, width: int) -> DataFra
             rows.append([{"start": s, "end": e} for s, e in zip(starts.tolist(), ends.tolist())])
         return pa.array(rows, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
-    merged = every.groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("others", "at")))
+    merged = matched.groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("others", "at")))
     return merged.select("id", F.array_distinct("others").alias("others"), spans("at").alias("spans")).checkpoint()
 
 
@@ -424,42 +385,25 @@ def repeated_passages(
     passages as (start, end) in words, end exclusive; it is null where only near passages
     were found, and from other documents only. A passage that a document repeats is given at its first
     place. Documents without a shared passage have no row, nor have rows with a null id or
-    text. All exact passages are found. For near ones, windows with one signature are
-    sorted by id, and each is compared with the first and with the one before it. A large
-    group is spread over partitions; the windows at their borders are compared as well.
-    These links make most classes. Then all documents that share signatures but no class
-    are compared with each other, so no link between classes depends on the order.
+    text. All exact passages are found. For near ones, each document is compared with the
+    first one that has the same run. These links make most classes. Then all documents that
+    share a run but no class are compared around it, so no link depends on the order.
     """
     width = least_words - SHINGLE_WORDS + 1
+    run = common_run(width, similarity)
     spark = docs.sparkSession
-    folder = new_work_dir(spark, "passages")
     known = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    _windows(known, HASHES, width).write.parquet(folder)
-    windows = spark.read.parquet(folder)
-    order = ["signature", "id", "left"]
-    # With a given number of partitions none are merged or split later on, so a group's parts stay neighbours.
-    dealt = windows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
-    kind = known.schema["id"].dataType.simpleString()
-    met = dealt.mapInArrow(
-        meet,
-        f"id {kind}, other {kind}, border long, digest long, copy boolean, agree int, left int, right int, other_left int, other_right int",
-    )
-    found = (
-        met.groupBy("id", "other", "border")
-        .agg(
-            F.max("copy").alias("copy"),
-            F.bit_or("agree").alias("agree"),
-            F.max("digest").alias("digest"),
-            *(F.min(c).alias(c) for c in ("left", "other_left")),
-            *(F.max(c).alias(c) for c in ("right", "other_right")),
-        )
-        .where((F.bit_count("agree") >= ENOUGH) | F.col("border").isNotNull())
-        .checkpoint()
-    )
-    pairs = found.where("border is null").select("id", "other", "copy", "left", "right", "other_left", "other_right")
-    pairs = pairs.unionByName(_across_borders(found.where("border is not null")))
+    known = known.withColumn("digest", F.xxhash64("text"))
+    copied = known.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").drop("last").checkpoint()
+    copies = known.select("id", "digest").join(_hinted(copied), "digest").where("id <> first").distinct().checkpoint()
+    texts = known.join(_hinted(copies.select("id", "digest")), ["id", "digest"], "left_anti")
+    repeated = _map_of_repeated(_signatures(texts, run))
 
-    around = width // 4  # inserted words move a passage's ends against the other text
+    folder = new_work_dir(spark, "passages")
+    texts.select("id", F.explode(_runs(F.col("text"), [width, run], run, repeated)).alias("r")).select("id", "r.*").write.parquet(folder)
+    runs = spark.read.parquet(folder)
+    long_runs, runs = (runs.where(F.col("width") == n).drop("width") for n in (width, run))
+    around = 2 * width - run  # a longer similar passage has a shorter one in it
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -480,24 +424,33 @@ def repeated_passages(
         return pa.array(rows, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
     def verify(unsure: DataFrame) -> DataFrame:
-        others = unsure.join(known.withColumnRenamed("id", "other"), "other").select(
+        unsure = unsure.checkpoint()
+        here, there = (texts.join(_hinted(unsure.select(F.col(c).alias("id")).distinct()), "id", "left_semi").select("id", "text") for c in ("id", "other"))
+        others = unsure.join(there.withColumnRenamed("id", "other"), "other").select(
             "id", "other", "left", "right", cut("text", "other_left", "other_right").alias("there")
         )
-        own = others.join(known, "id").select("id", "other", "left", "there", cut("text", "left", "right").alias("here"))
-        compared = own.select("id", "other", compare("here", "left", "there").alias("spans")).where(F.size("spans") > 0)
+        own = others.join(here, "id").select("id", "other", "left", "there", cut("text", "left", "right").alias("here"))
+        compared = own.select("id", "other", compare("here", "left", "there").alias("spans"))
         with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):  # rows hold whole texts
-            return compared.checkpoint()
+            return compared.checkpoint().where(F.size("spans") > 0)
 
     def classes_of(links: DataFrame) -> DataFrame:
         return connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("class_id"))
 
-    verified = verify(pairs.where("not copy"))
-    exact = _exact_passages(known, windows, width)
+    # A text with copies is a passage as a whole.
+    whole = texts.join(_hinted(copied.withColumnRenamed("first", "id")), ["id", "digest"], "left_semi")
+    whole = whole.select("id", F.array("id").alias("others"), _runs(F.col("text"), [width], run)["at"].alias("at")).checkpoint().where(F.size("at") > 0)
+    exact = _exact_passages(_matched(long_runs).unionByName(whole), width)
+    everywhere = {"left": F.lit(0), "right": F.lit(1 << 30), "other_left": F.lit(0), "other_right": F.lit(1 << 30)}
+    pairs = _matched(runs).select("id", F.explode("others").alias("other")).where("id <> other").distinct().withColumns(everywhere)
+    verified = verify(pairs)
     links = verified.select("id", "other").unionByName(exact.select("id", F.explode("others").alias("other")))
+    links = links.unionByName(copies.join(whole.select(F.col("id").alias("first")), "first").select("id", F.col("first").alias("other")))
     classes = classes_of(links)
-    rest = verify(_between_classes(windows, classes))
+    rest = verify(_between_classes(runs, classes, run))
     if not rest.isEmpty():
         classes = classes_of(classes.select("id", F.col("class_id").alias("other")).unionByName(rest.select("id", "other")))
     spans = verified.select("id", "spans").unionByName(rest.select("id", "spans")).unionByName(exact.select("id", "spans"))
+    spans = spans.unionByName(copies.join(exact.withColumnRenamed("id", "first"), "first").select("id", "spans"))
     spans = spans.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
     return classes.join(spans, "id", "left").withColumnRenamed("id", id_col)

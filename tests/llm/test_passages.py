@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from logtally.llm.passages import compact_windows, repeated_passages, shared_segments, shingles
+from logtally.llm import passages
+from logtally.llm.passages import common_run, compact_windows, repeated_passages, shared_segments, shingles
 
 
 def test_compact_windows_match_their_definition():
@@ -111,3 +112,32 @@ def test_near_passages_with_a_frequent_phrase_meet_whatever_stands_between_them(
     rows += [(100 + i, " ".join(words(30) + t + words(30))) for i, t in enumerate(changed)]
     got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == {k: i for i in range(12) for k in (i, 100 + i)}
+
+
+def test_similar_passages_have_a_common_run():
+    assert common_run(46, 0.8) == 21
+    rng, similar = random.Random(7), 0
+    for _ in range(2000):
+        a = list(range(rng.randint(50, 200)))
+        b = list(a)
+        for _ in range(rng.randint(1, 5)):
+            place = rng.randrange(len(b))
+            b[place : place + rng.randint(0, 1)] = [1000 + rng.randrange(1000)] * rng.randint(0, 1)
+        one, other = (shingles(" ".join(map(str, words))) for words in (a, b))
+        common = np.isin(one, other)
+        if min(len(one), len(other)) >= 46 and common.sum() >= 0.8 * len(np.union1d(one, other)):
+            similar += 1
+            assert max(map(len, "".join("x" if c else " " for c in common).split())) >= 21
+    assert similar > 500
+
+
+def test_only_runs_that_may_be_shared_are_written(spark, tmp_path, monkeypatch):
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(n)]
+    phrase = words(20)  # frequent, but too short for a similar passage
+    rows = [(i, " ".join(words(100) + phrase + words(100))) for i in range(100)]
+    rows += [(100 + i, text) for i, text in rows]
+    monkeypatch.setattr(passages, "new_work_dir", lambda spark, name: str(tmp_path / name))
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, [tuple(s) for s in r.spans]) for r in got} == {i: (i % 100, [(0, 220)]) for i in range(200)}
+    assert sum(spark.read.parquet(str(f)).count() for f in tmp_path.iterdir()) < 2000
