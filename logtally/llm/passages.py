@@ -397,29 +397,32 @@ def repeated_passages(
     copied = known.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").drop("last").checkpoint()
     copies = known.select("id", "digest").join(_hinted(copied), "digest").where("id <> first").distinct().checkpoint()
     texts = known.join(_hinted(copies.select("id", "digest")), ["id", "digest"], "left_anti")
-    repeated = _map_of_repeated(_signatures(texts, run))
-
+    small_batches = "spark.sql.execution.arrow.maxRecordsPerBatch", "500"  # rows hold whole texts
     folder = new_work_dir(spark, "passages")
-    texts.select("id", F.explode(_runs(F.col("text"), [width, run], run, repeated)).alias("r")).select("id", "r.*").write.parquet(folder)
+    with session_setting(spark, *small_batches):
+        repeated = _map_of_repeated(_signatures(texts, run))
+        texts.select("id", F.explode(_runs(F.col("text"), [width, run], run, repeated)).alias("r")).select("id", "r.*").write.parquet(folder)
     runs = spark.read.parquet(folder)
     long_runs, runs = (runs.where(F.col("width") == n).drop("width") for n in (width, run))
     around = 2 * width - run  # a longer similar passage has a shorter one in it
 
-    @F.arrow_udf("binary")
-    def cut(texts: pa.Array, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        rows, last, own = [], None, np.empty(0, np.uint64)
+    def cuts(texts: pa.Array, lefts: pa.Array, rights: pa.Array) -> Iterator[np.ndarray]:
+        last, own = None, np.empty(0, np.uint64)
         for text, a, b in zip(texts, lefts.to_pylist(), rights.to_pylist()):
             if (text := text.as_py()) != last:  # a document's pairs follow each other
                 last, own = text, shingles(text)
-            rows.append(own[max(a - around, 0) : b + 1 + around].tobytes())
-        return pa.array(rows, pa.binary())
+            yield own[max(a - around, 0) : b + 1 + around]
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return pa.array([own.tobytes() for own in cuts(texts, lefts, rights)], pa.binary())
 
     @F.arrow_udf("array<struct<start: int, end: int>>")
-    def compare(own: pa.Array, lefts: pa.Array, others: pa.Array) -> pa.Array:
+    def compare(texts: pa.Array, lefts: pa.Array, rights: pa.Array, others: pa.Array) -> pa.Array:
         rows = []
-        for a, left, b in zip(own, lefts.to_pylist(), others):
+        for own, left, b in zip(cuts(texts, lefts, rights), lefts.to_pylist(), others):
             left = max(left - around, 0)
-            found = shared_segments(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), width, similarity)
+            found = shared_segments(own, np.frombuffer(b.as_py(), np.uint64), width, similarity)
             rows.append([{"start": left + s, "end": left + e + SHINGLE_WORDS - 1} for s, e in found])
         return pa.array(rows, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
@@ -429,9 +432,8 @@ def repeated_passages(
         others = unsure.join(there.withColumnRenamed("id", "other"), "other").select(
             "id", "other", "left", "right", cut("text", "other_left", "other_right").alias("there")
         )
-        own = others.join(here, "id").select("id", "other", "left", "there", cut("text", "left", "right").alias("here"))
-        compared = own.select("id", "other", compare("here", "left", "there").alias("spans"))
-        with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):  # rows hold whole texts
+        compared = others.join(here, "id").select("id", "other", compare("text", "left", "right", "there").alias("spans"))
+        with session_setting(spark, *small_batches):
             return compared.checkpoint().where(F.size("spans") > 0)
 
     def classes_of(links: DataFrame) -> DataFrame:
